@@ -139,3 +139,242 @@ FROM readings r
 LEFT JOIN cars c ON c.car_id = r.car_id
 LEFT JOIN car_models m ON m.model_id = c.model_id
 LEFT JOIN car_colors k ON k.color_id = c.color_id"""
+
+_FLAGGED = f"WITH {ENRICHED_CTE}, f AS (SELECT *, overspeed OR gear_mismatch OR over_rev AS is_alert FROM flagged)"
+
+ALERTS_PER_CAR_SQL = _FLAGGED + """
+SELECT car_id, count(*) AS readings, count(*) FILTER (WHERE is_alert) AS alerts,
+       count(*) FILTER (WHERE overspeed) AS overspeed, count(*) FILTER (WHERE gear_mismatch) AS gear_mismatch,
+       count(*) FILTER (WHERE over_rev) AS over_rev, max(speed) AS max_speed
+FROM f GROUP BY car_id"""
+
+ALERTS_PER_DRIVER_SQL = _FLAGGED + """
+SELECT driver_id, count(DISTINCT car_id) AS cars, count(*) AS readings,
+       count(*) FILTER (WHERE is_alert) AS alerts,
+       (count(*) FILTER (WHERE is_alert)) / count(*) AS alert_share
+FROM f GROUP BY driver_id"""
+
+ALERT_RATE_BY_MODEL_SQL = _FLAGGED + """
+SELECT model_id, brand_name, model_name, count(DISTINCT car_id) AS cars, count(*) AS readings,
+       count(*) FILTER (WHERE is_alert) AS alerts,
+       (count(*) FILTER (WHERE is_alert)) / count(*) AS alert_share
+FROM f GROUP BY model_id, brand_name, model_name"""
+
+ALERT_RATE_BY_BRAND_SQL = _FLAGGED + """
+SELECT lower(trim(brand_name)) AS brand_key, count(DISTINCT model_id) AS models,
+       count(DISTINCT car_id) AS cars, count(*) AS readings,
+       count(*) FILTER (WHERE is_alert) AS alerts,
+       (count(*) FILTER (WHERE is_alert)) / count(*) AS alert_share
+FROM f GROUP BY 1"""
+
+ALERT_RATE_BY_COLOR_SQL = _FLAGGED + """
+SELECT color_id, color_name, count(DISTINCT car_id) AS cars, count(*) AS readings,
+       count(*) FILTER (WHERE is_alert) AS alerts,
+       (count(*) FILTER (WHERE is_alert)) / count(*) AS alert_share
+FROM f GROUP BY color_id, color_name"""
+
+TOP_SPEEDING_CARS_SQL = _FLAGGED + """
+, per_car AS (SELECT car_id, count(*) FILTER (WHERE overspeed) AS overspeed_count, max(speed) AS max_speed
+              FROM f GROUP BY car_id)
+SELECT CAST(row_number() OVER (ORDER BY overspeed_count DESC, car_id) AS INTEGER) AS rank,
+       car_id, overspeed_count, max_speed
+FROM per_car WHERE overspeed_count > 0
+ORDER BY overspeed_count DESC, car_id LIMIT 10"""
+
+DAILY_FLEET_SUMMARY_SQL = _FLAGGED + """
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS readings, count(DISTINCT car_id) AS active_cars,
+       count(*) FILTER (WHERE is_alert) AS alerts, max(speed) AS max_speed
+FROM f WHERE event_time IS NOT NULL GROUP BY 1"""
+
+HOURLY_ALERT_PROFILE_SQL = _FLAGGED + """
+SELECT CAST(hour(event_time) AS INTEGER) AS hour, count(*) AS readings,
+       count(*) FILTER (WHERE is_alert) AS alerts,
+       count(*) FILTER (WHERE overspeed) AS overspeed, count(*) FILTER (WHERE gear_mismatch) AS gear_mismatch,
+       count(*) FILTER (WHERE over_rev) AS over_rev
+FROM f WHERE event_time IS NOT NULL GROUP BY 1"""
+
+GEAR_SPEED_MATRIX_SQL = f"WITH {ENRICHED_CTE} SELECT gear, " + ", ".join(
+    f"count(*) FILTER (WHERE expected_gear = {k}) AS exp_{k}" for k in range(8)) + \
+    ", count(*) FILTER (WHERE expected_gear IS NULL) AS exp_null FROM enriched GROUP BY gear"
+
+SPEED_HISTOGRAM_BY_MODEL_SQL = f"""WITH {ENRICHED_CTE}
+SELECT model_id, CAST(floor(speed / 10) * 10 AS INTEGER) AS bucket_low, count(*) AS readings
+FROM enriched WHERE speed IS NOT NULL GROUP BY 1, 2"""
+
+LEARN_SPEED_PER_GEAR_SQL = f"""WITH {ENRICHED_CTE},
+rows AS (SELECT model_id, speed, gear FROM enriched WHERE speed IS NOT NULL AND gear IS NOT NULL),
+scored AS (
+  SELECT model_id, d, count(*) FILTER (WHERE round(speed / d) = gear) AS m, count(*) AS n
+  FROM rows, range(20, 41) t(d) GROUP BY model_id, d
+),
+best AS (
+  SELECT *, row_number() OVER (PARTITION BY model_id ORDER BY m DESC, d) AS rk FROM scored
+)
+SELECT model_id, CAST(d AS INTEGER) AS speed_per_gear, m / n AS match_share, n AS readings
+FROM best WHERE rk = 1"""
+
+RPM_ZSCORE_OUTLIERS_SQL = f"""WITH {ENRICHED_CTE},
+rows AS (SELECT * FROM enriched WHERE gear IS NOT NULL AND rpm IS NOT NULL),
+stats AS (SELECT gear, avg(rpm) AS rpm_mean, stddev_pop(rpm) AS rpm_std FROM rows GROUP BY gear)
+SELECT r.event_id, r.car_id, r.event_time, r.gear, r.rpm, s.rpm_mean, s.rpm_std,
+       (r.rpm - s.rpm_mean) / s.rpm_std AS zscore
+FROM rows r JOIN stats s USING (gear)
+WHERE s.rpm_std > 0 AND abs((r.rpm - s.rpm_mean) / s.rpm_std) > 3"""
+
+QUARANTINE_BAD_MESSAGES_SQL = f"""WITH {READINGS_CTE},
+joined AS (
+  SELECT t.topic_partition, t.topic_offset, t.arrival_time, t.payload, t.j, r.*
+  FROM typed t JOIN readings r USING (topic_partition, topic_offset)
+)
+SELECT topic_partition, topic_offset, arrival_time, payload,
+  CASE WHEN payload IS NULL THEN 'null_payload'
+       WHEN j IS NULL THEN 'not_object'
+       WHEN json_type(j, '$.event_id') IS NULL OR json_type(j, '$.event_id') = 'NULL'
+         OR json_type(j, '$.event_time') IS NULL OR json_type(j, '$.event_time') = 'NULL'
+         OR json_type(j, '$.car_id') IS NULL OR json_type(j, '$.car_id') = 'NULL'
+         OR json_type(j, '$.speed') IS NULL OR json_type(j, '$.speed') = 'NULL'
+         OR json_type(j, '$.rpm') IS NULL OR json_type(j, '$.rpm') = 'NULL'
+         OR json_type(j, '$.gear') IS NULL OR json_type(j, '$.gear') = 'NULL' THEN 'missing_field'
+       ELSE 'bad_type' END AS reason
+FROM joined
+WHERE event_id IS NULL OR event_time IS NULL OR car_id IS NULL OR speed IS NULL OR rpm IS NULL OR gear IS NULL"""
+
+VALIDATE_READING_RANGES_SQL = f"""WITH {READINGS_CTE},
+v AS (
+  SELECT *, coalesce(speed < 0 OR speed > 199, false) AS bad_speed,
+            coalesce(rpm < 0 OR rpm > 7999, false) AS bad_rpm,
+            coalesce(gear < 0 OR gear > 6, false) AS bad_gear
+  FROM readings
+)
+SELECT topic_partition, topic_offset, event_id, car_id, speed, rpm, gear, bad_speed, bad_rpm, bad_gear
+FROM v WHERE bad_speed OR bad_rpm OR bad_gear"""
+
+_DELAY = "(epoch_us(arrival_time) - epoch_us(event_time)) / 1e6"
+
+CLOCK_SKEW_READINGS_SQL = f"""WITH {READINGS_CTE}
+SELECT topic_partition, topic_offset, car_id, event_id, event_time, arrival_time, {_DELAY} AS skew_seconds
+FROM readings WHERE event_time IS NOT NULL AND ({_DELAY} < 0 OR {_DELAY} > 86400)"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""WITH {READINGS_CTE}
+SELECT CAST(event_time AS DATE) AS event_date, count(*) AS readings,
+       count(*) FILTER (WHERE {_DELAY} > 900) AS late_readings, max({_DELAY}) AS max_delay_seconds
+FROM readings WHERE event_time IS NOT NULL GROUP BY 1"""
+
+TOPIC_PARTITION_STATS_SQL = f"""WITH {READINGS_CTE}
+SELECT topic_partition, count(*) AS messages, min(topic_offset) AS min_offset, max(topic_offset) AS max_offset,
+       min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival,
+       count(*) FILTER (WHERE event_id IS NULL OR event_time IS NULL OR car_id IS NULL
+                        OR speed IS NULL OR rpm IS NULL OR gear IS NULL) AS bad_messages
+FROM readings GROUP BY topic_partition"""
+
+DUPLICATE_EVENT_REPORT_SQL = f"""WITH {READINGS_CTE}
+SELECT event_id, count(*) AS copies,
+       count(DISTINCT (event_time, car_id, speed, rpm, gear)) AS distinct_readings,
+       min(arrival_time) AS first_arrival, max(arrival_time) AS last_arrival
+FROM readings WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) >= 2"""
+
+_FIRST_DELIVERED = READINGS_CTE + """,
+deduped AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY arrival_time, topic_partition, topic_offset) AS rk
+    FROM readings WHERE event_id IS NOT NULL) WHERE rk = 1
+  UNION ALL
+  SELECT * FROM readings WHERE event_id IS NULL
+)"""
+
+DEDUP_READINGS_SQL = f"WITH {_FIRST_DELIVERED} SELECT * FROM deduped"
+
+HEAVY_HITTER_CARS_SQL = f"""WITH {READINGS_CTE},
+per_car AS (SELECT car_id, count(*) AS approx_readings FROM readings WHERE car_id IS NOT NULL GROUP BY car_id)
+SELECT car_id, approx_readings FROM per_car
+WHERE approx_readings >= 0.01 * (SELECT sum(approx_readings) FROM per_car)"""
+
+_BUCKET = "time_bucket(INTERVAL 15 MINUTE, event_time)"
+
+WINDOW_ALERTS_BY_COLOR_SQL = f"""WITH {ENRICHED_CTE}
+SELECT {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 15 MINUTE AS window_end,
+       lower(color_name) AS color_key, count(*) AS num_of_rows
+FROM alerts WHERE event_time IS NOT NULL GROUP BY 1, 2, 3"""
+
+WINDOW_ALERT_SHARE_SQL = _FLAGGED + f"""
+SELECT {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 15 MINUTE AS window_end, count(*) AS readings,
+       count(*) FILTER (WHERE is_alert) AS alerts, (count(*) FILTER (WHERE is_alert)) / count(*) AS alert_share
+FROM f WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+ALERT_RULE_MIX_PER_WINDOW_SQL = _FLAGGED + f"""
+SELECT {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 15 MINUTE AS window_end, count(*) AS alerts,
+       count(*) FILTER (WHERE overspeed) AS overspeed, count(*) FILTER (WHERE gear_mismatch) AS gear_mismatch,
+       count(*) FILTER (WHERE over_rev) AS over_rev,
+       count(*) FILTER (WHERE CAST(overspeed AS INT) + CAST(gear_mismatch AS INT) + CAST(over_rev AS INT) >= 2) AS multi_rule
+FROM f WHERE is_alert AND event_time IS NOT NULL GROUP BY 1, 2"""
+
+DISTINCT_CARS_PER_WINDOW_SQL = f"""WITH {ENRICHED_CTE}
+SELECT {_BUCKET} AS window_start, {_BUCKET} + INTERVAL 15 MINUTE AS window_end, count(*) AS readings,
+       count(DISTINCT car_id) AS distinct_cars
+FROM enriched WHERE event_time IS NOT NULL GROUP BY 1, 2"""
+
+TOP_ALERT_WINDOWS_SQL = f"""WITH {ENRICHED_CTE}, s AS ({_summary("alerts", _BUCKET)})
+SELECT CAST(row_number() OVER (ORDER BY num_of_rows DESC, window_start) AS INTEGER) AS rank,
+       window_start, window_end, num_of_rows, maximum_speed
+FROM s ORDER BY num_of_rows DESC, window_start LIMIT 20"""
+
+SUMMARY_OF_FIRST_DELIVERIES_SQL = "WITH " + _FIRST_DELIVERED + """,
+e AS (
+  SELECT r.*, c.driver_id, k.color_name, round(r.speed / 30) AS expected_gear
+  FROM deduped r JOIN cars c ON c.car_id = r.car_id
+  JOIN car_models m ON m.model_id = c.model_id
+  JOIN car_colors k ON k.color_id = c.color_id
+),
+alerts AS (SELECT * FROM e WHERE speed > 120 OR expected_gear <> gear OR rpm > 6000)
+""" + _summary("alerts", _BUCKET)
+
+READING_GAPS_SQL = f"""WITH {READINGS_CTE},
+t AS (SELECT DISTINCT car_id, event_time FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL),
+p AS (SELECT car_id, lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time) AS gap_start,
+             event_time AS gap_end FROM t)
+SELECT car_id, gap_start, gap_end, (epoch_us(gap_end) - epoch_us(gap_start)) / 1e6 AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND epoch_us(gap_end) - epoch_us(gap_start) > 600000000"""
+
+TRIP_SESSIONS_SQL = f"""WITH {READINGS_CTE},
+t AS (SELECT car_id, event_time, speed,
+             lag(event_time) OVER (PARTITION BY car_id ORDER BY event_time) AS prev
+      FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL),
+s AS (SELECT *, sum(CASE WHEN prev IS NULL OR epoch_us(event_time) - epoch_us(prev) >= 600000000
+                         THEN 1 ELSE 0 END) OVER (PARTITION BY car_id ORDER BY event_time
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS trip
+      FROM t)
+SELECT car_id, min(event_time) AS trip_start, max(event_time) AS trip_end, count(*) AS readings,
+       max(speed) AS max_speed, avg(speed) AS avg_speed
+FROM s GROUP BY car_id, trip"""
+
+ALERT_STREAKS_SQL = _FLAGGED + """,
+o AS (SELECT car_id, event_time, is_alert,
+             row_number() OVER (PARTITION BY car_id ORDER BY event_time, topic_partition, topic_offset, event_id) AS rn
+      FROM f WHERE event_time IS NOT NULL),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY car_id, is_alert ORDER BY rn) AS grp FROM o)
+SELECT car_id, min(event_time) AS streak_start, max(event_time) AS streak_end, count(*) AS length
+FROM g WHERE is_alert GROUP BY car_id, grp HAVING count(*) >= 3"""
+
+ROLLING_CAR_SPEED_AVERAGE_SQL = f"""WITH {ENRICHED_CTE},
+r AS (SELECT car_id, event_id, event_time, speed FROM enriched WHERE event_time IS NOT NULL)
+SELECT a.car_id, a.event_id, a.event_time, a.speed,
+       (SELECT count(*) FROM r b WHERE b.car_id = a.car_id AND b.event_time BETWEEN a.event_time - INTERVAL 5 MINUTE AND a.event_time) AS readings_5m,
+       (SELECT avg(speed) FROM r b WHERE b.car_id = a.car_id AND b.event_time BETWEEN a.event_time - INTERVAL 5 MINUTE AND a.event_time) AS avg_speed_5m
+FROM r a"""
+
+FLEET_COMPOSITION_ROLLUP_SQL = """
+WITH named AS (SELECT c.car_id, m.car_brand, m.car_model FROM cars c LEFT JOIN car_models m ON m.model_id = c.model_id)
+SELECT 'model' AS level, car_brand, car_model, count(DISTINCT car_id) AS cars FROM named GROUP BY car_brand, car_model
+UNION ALL
+SELECT 'brand', car_brand, NULL, count(DISTINCT car_id) FROM named GROUP BY car_brand
+UNION ALL
+SELECT 'all', NULL, NULL, count(DISTINCT car_id) FROM named"""
+
+SILENT_CARS_SQL = f"""WITH {READINGS_CTE}
+SELECT DISTINCT car_id FROM cars
+WHERE car_id NOT IN (SELECT car_id FROM readings WHERE car_id IS NOT NULL)"""
+
+CAR_ACTIVITY_SPAN_SQL = f"""WITH {READINGS_CTE}
+SELECT car_id, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
+       count(*) AS readings, count(DISTINCT CAST(event_time AS DATE)) AS active_days
+FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL GROUP BY car_id"""
