@@ -378,3 +378,26 @@ CAR_ACTIVITY_SPAN_SQL = f"""WITH {READINGS_CTE}
 SELECT car_id, min(event_time) AS first_event_time, max(event_time) AS last_event_time,
        count(*) AS readings, count(DISTINCT CAST(event_time AS DATE)) AS active_days
 FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL GROUP BY car_id"""
+
+# Generated readings for the check parameters: 60 ticks, seed 42, start 2024-03-04 00:00:00 UTC.
+_DRAW = "CAST(CAST(concat('0x', substr(md5('42:{field}:' || key), 1, 15)) AS BIGINT) % {width} AS INTEGER)"
+
+GENERATED_READINGS_SQL = f"""
+WITH c AS (SELECT DISTINCT car_id FROM cars WHERE car_id IS NOT NULL),
+k AS (SELECT car_id, t, CAST(car_id AS VARCHAR) || ':' || CAST(t AS VARCHAR) AS key
+      FROM c, range(60) r(t)),
+h AS (SELECT *, md5('42:event_id:' || key) AS d FROM k)
+SELECT substr(d, 1, 8) || '-' || substr(d, 9, 4) || '-' || substr(d, 13, 4) || '-' || substr(d, 17, 4)
+         || '-' || substr(d, 21, 12) AS event_id,
+       TIMESTAMP '2024-03-04 00:00:00' + t * INTERVAL 1 SECOND AS event_time,
+       car_id,
+       {_DRAW.format(field='speed', width=200)} AS speed,
+       {_DRAW.format(field='rpm', width=8000)} AS rpm,
+       {_DRAW.format(field='gear', width=7)} AS gear
+FROM h"""
+
+REPLAYED_ENRICHED_SQL = (f"WITH {ENRICHED_CTE} SELECT {ENRICHED_COLUMNS} FROM enriched "
+                         "WHERE topic_offset >= 1000")
+
+CAR_MODELS_SQL = "SELECT model_id, car_brand, car_model FROM car_models"
+CAR_COLORS_SQL = "SELECT color_id, color_name FROM car_colors"
