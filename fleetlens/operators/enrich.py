@@ -51,8 +51,25 @@ def enrich(readings: DataFrame, cars: DataFrame, models: DataFrame, colors: Data
     reading columns (such as the topic position) to carry after the
     enriched columns.
     """
+    fleet = lookup_fleet(cars, models, colors, keep_unmatched, fleet_broadcast_max_rows)
+    return enrich_with_fleet(readings, fleet, speed_per_gear, keep_unmatched, keep)
+
+
+def lookup_fleet(cars: DataFrame, models: DataFrame, colors: DataFrame,
+                 keep_unmatched: bool = False,
+                 fleet_broadcast_max_rows: int = FLEET_BROADCAST_MAX_ROWS) -> DataFrame:
+    """The fleet view, hinted for broadcast when the fleet is small enough.
+
+    Build it once and pass it to :func:`enrich_with_fleet` when enriching
+    several slices of readings against the same fleet.
+    """
     fleet = fleet_view(cars, models, colors, keep_unmatched)
-    fleet = maybe_broadcast(fleet, fleet_broadcast_max_rows, size_probe=cars)
+    return maybe_broadcast(fleet, fleet_broadcast_max_rows, size_probe=cars)
+
+
+def enrich_with_fleet(readings: DataFrame, fleet: DataFrame, speed_per_gear: int = SPEED_PER_GEAR,
+                      keep_unmatched: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Enrich readings against a prepared fleet view (see :func:`enrich`)."""
     joined = readings.join(fleet, "car_id", "left" if keep_unmatched else "inner")
     return joined.select(
         *[c for c in ENRICHED_COLUMNS if c != "expected_gear"],

@@ -401,3 +401,17 @@ REPLAYED_ENRICHED_SQL = (f"WITH {ENRICHED_CTE} SELECT {ENRICHED_COLUMNS} FROM en
 
 CAR_MODELS_SQL = "SELECT model_id, car_brand, car_model FROM car_models"
 CAR_COLORS_SQL = "SELECT color_id, color_name FROM car_colors"
+
+LIVE_CAR_STATUS_SQL = f"""WITH {READINGS_CTE},
+r AS (SELECT * FROM readings WHERE car_id IS NOT NULL AND event_time IS NOT NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY car_id ORDER BY event_time DESC, arrival_time DESC,
+                                topic_partition DESC, topic_offset DESC) AS rk,
+         count(*) OVER (PARTITION BY car_id) AS readings_seen
+  FROM r)
+SELECT car_id, event_id, event_time, speed, rpm, gear, arrival_time, readings_seen
+FROM ranked WHERE rk = 1"""
+
+LANDED_READINGS_SQL = f"""WITH {READINGS_CTE}
+SELECT *, CAST(event_time AS DATE) AS event_date FROM readings
+WHERE event_id IS NOT NULL AND event_time IS NOT NULL AND car_id IS NOT NULL"""
