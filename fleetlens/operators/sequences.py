@@ -42,7 +42,10 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_micros: int,
     when ``value_col`` is given, ``max_value``, ``sum_value`` and ``n_value``
     over its non-null values.  Rows with a null key or time take no part.
     """
-    gap = _seconds_interval(F.lit(gap_micros))
+    # Spark keeps rows exactly one gap apart in one session, so a new session
+    # "at least gap_micros later" means a Spark gap one microsecond shorter.
+    spark_gap = gap_micros - 1
+    gap = _seconds_interval(F.lit(spark_gap))
     value = F.col(value_col) if value_col else F.lit(None).cast("long")
     base = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
             .select(F.col(key).alias("k"), F.col(time_col).alias("t"), value.alias("v"),
@@ -55,7 +58,7 @@ def sessions(df: DataFrame, key: str, time_col: str, gap_micros: int,
     # Level 2: a sub-session [first, last] reaches ``gap`` past its last row, so
     # sub-sessions closer than the gap merge into one session.
     reach = _seconds_interval(F.unix_micros(F.col("last_time")) - F.unix_micros(F.col("first_time"))
-                              + F.lit(gap_micros))
+                              + F.lit(spark_gap))
     level2 = (level1.groupBy("k", F.session_window("first_time", reach).alias("s"))
               .agg(F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time"),
                    F.sum("rows").alias("rows"), F.max("max_value").alias("max_value"),

@@ -43,22 +43,26 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def scratch_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints, topics and stored tables.
 
     The cluster names it in ``spark.checkpoint.dir``.  When the setting is
-    absent and Spark runs in local mode (tests, laptops) a fresh temporary
-    folder is created and recorded in the session; on a cluster the setting is
-    required, because a machine-local folder would not survive a lost executor.
+    absent and Spark runs in local mode (tests, laptops), one temporary folder
+    per application is used instead; on a cluster the setting is required,
+    because a machine-local folder would not survive a lost executor.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir must name a shared folder on a cluster")
-        root = tempfile.mkdtemp(prefix="fleetlens-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        sc = spark.sparkContext
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
+        root = _LOCAL_ROOTS.get(sc.applicationId)
+        if root is None:
+            root = tempfile.mkdtemp(prefix="fleetlens-")
+            _LOCAL_ROOTS[sc.applicationId] = root
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root
@@ -66,5 +70,20 @@ def scratch_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, uniquely named folder under the scratch root for one run."""
-    path = os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
-    return path
+    return os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def read_if_present(spark: SparkSession, path: str, schema=None):
+    """``spark.read.parquet(path)``, or ``None`` when nothing is stored there.
+
+    Works on any file system Spark reads, not only local disks.
+    """
+    from pyspark.errors import AnalysisException
+
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    try:
+        return reader.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise

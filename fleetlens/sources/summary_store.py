@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetlens.session import read_if_present
+
 COUNT_COLUMNS = ("num_of_rows", "num_of_black", "num_of_white", "num_of_silver")
 MAX_COLUMNS = ("maximum_speed", "maximum_gear", "maximum_rpm")
 KEY = ("window_start", "window_end")
@@ -57,12 +59,9 @@ class SummaryStore:
         """Merged slices and the versions they produced (one small row per
         slice), read once and then kept up to date by :meth:`merge`."""
         if self._entries is None:
-            if not os.path.isdir(self._ledger):
-                self._entries = []
-            else:
-                rows = self.spark.read.schema(LEDGER_SCHEMA).parquet(self._ledger).collect()
-                self._entries = sorted(((r["slice"], r["version"]) for r in rows),
-                                       key=lambda r: r[1])
+            stored = read_if_present(self.spark, self._ledger, LEDGER_SCHEMA)
+            rows = [] if stored is None else stored.collect()
+            self._entries = sorted(((r["slice"], r["version"]) for r in rows), key=lambda r: r[1])
         return list(self._entries)
 
     def merged_slices(self) -> set[str]:

@@ -13,7 +13,6 @@ def spark(tmp_path_factory):
                                    "spark.sql.streaming.stateStore.providerClass":
                                        "org.apache.spark.sql.execution.streaming.state."
                                        "HDFSBackedStateStoreProvider"})
-    session.conf.set("spark.checkpoint.dir", str(scratch))
     yield session
     session.stop()
 
