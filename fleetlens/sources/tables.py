@@ -23,11 +23,27 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def sensor_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+def spread_few_files(df: DataFrame, spark: SparkSession) -> DataFrame:
+    """Spread a scan of fewer files than the default parallelism over all cores.
+
+    A Parquet row group is read by one task, so a table stored as a handful of
+    files with one row group each would be decoded by a handful of tasks.
+    When the scan lists fewer files than ``defaultParallelism`` the rows are
+    dealt round-robin to that many partitions.  Large tables span many files
+    and are left alone, so they pay no extra shuffle.
+    """
+    parallelism = spark.sparkContext.defaultParallelism
+    if len(df.inputFiles()) < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def sensor_messages(spark: SparkSession, data_dir: str, spread: bool = True) -> DataFrame:
     """Raw sensor topic messages: position, arrival time and payload text."""
     use_utc(spark)
-    return read_table(spark, data_dir, "sensor_messages").select(
+    df = read_table(spark, data_dir, "sensor_messages").select(
         *[f.name for f in schemas.SENSOR_MESSAGES.fields])
+    return spread_few_files(df, spark) if spread else df
 
 
 def cars(spark: SparkSession, data_dir: str) -> DataFrame:
