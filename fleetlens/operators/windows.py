@@ -67,3 +67,25 @@ def windowed_counts(df: DataFrame, *measures: Column, keys: tuple[str, ...] = ()
            .groupBy(event_window("event_time", size).alias("window"), *keys)
            .agg(*measures))
     return flatten_window(agg, *keys, *[c for c in agg.columns if c not in ("window", *keys)])
+
+
+def alert_summary_rollup(flagged: DataFrame, fleet: DataFrame, size: str = WINDOW,
+                         slide: str | None = None,
+                         colors: tuple[str, ...] = SUMMARY_COLORS) -> DataFrame:
+    """The alert summary from flagged readings and the fleet, aggregating
+    alerts per car and window before the fleet join (see ``rollups``)."""
+    from fleetlens.operators.rollups import counted_if, fleet_rollup, greatest_of, total
+
+    alerts = flagged.where(F.col("is_alert") & F.col("event_time").isNotNull())
+    agg = fleet_rollup(
+        alerts, fleet, {"window": event_window("event_time", size, slide)},
+        {"num_of_rows": F.count(F.lit(1)), "maximum_speed": F.max("speed"),
+         "maximum_gear": F.max("gear"), "maximum_rpm": F.max("rpm")},
+        ["window"],
+        [total("num_of_rows"),
+         *[counted_if("num_of_rows", F.lower(F.col("color_name")) == F.lit(c)).alias(f"num_of_{c}")
+           for c in colors],
+         greatest_of("maximum_speed"), greatest_of("maximum_gear"), greatest_of("maximum_rpm")])
+    names = ["num_of_rows", *[f"num_of_{c}" for c in colors],
+             "maximum_speed", "maximum_gear", "maximum_rpm"]
+    return flatten_window(agg, *names)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.operators import alerts as alert_ops
 from fleetlens.operators.enrich import unmatched
-from fleetlens.operators.windows import sort_by_window, summarize_alerts as summarize
+from fleetlens.operators.windows import alert_summary_rollup, sort_by_window
 from fleetlens.plans import base
 from fleetlens.sources.tables import FleetTables
 
@@ -61,10 +61,16 @@ def alert_rule_flags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summarize_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 15-minute alert summary, sorted by window start."""
-    return sort_by_window(summarize(base.alerts(spark, data_dir)))
+    """The 15-minute alert summary, sorted by window start.
+
+    Alerts are counted per car and window before the fleet join; the result
+    equals summarising the enriched alerts row by row.
+    """
+    return sort_by_window(alert_summary_rollup(base.flagged(spark, data_dir),
+                                               base.fleet(spark, data_dir)))
 
 
 def rolling_alert_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The alert summary over 15-minute windows sliding every 5 minutes."""
-    return sort_by_window(summarize(base.alerts(spark, data_dir), slide="5 minutes"))
+    return sort_by_window(alert_summary_rollup(base.flagged(spark, data_dir),
+                                               base.fleet(spark, data_dir), slide="5 minutes"))

@@ -12,46 +12,56 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import expected_gear
 from fleetlens.functions.timecols import utc_date, utc_hour
-from fleetlens.operators.alerts import with_rule_flags
+from fleetlens.operators.rollups import counted_if, fleet_rollup, greatest_of, total
 from fleetlens.plans import base
 
 
-def _flagged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_rule_flags(base.enriched(spark, data_dir))
+def _rollup(spark: SparkSession, data_dir: str, reading_keys: dict, partial: dict,
+            final_keys: list, final: list) -> DataFrame:
+    return fleet_rollup(base.flagged(spark, data_dir), base.fleet(spark, data_dir),
+                        reading_keys, partial, final_keys, final)
 
 
-def _rate_measures() -> list[Column]:
-    return [F.count(F.lit(1)).alias("readings"), F.count_if("is_alert").alias("alerts")]
+# Partial measures per car (and reading key) over flagged readings.
+def counts() -> dict[str, Column]:
+    return {"readings": F.count(F.lit(1)), "alerts": F.count_if("is_alert")}
 
 
-def _share(df: DataFrame) -> DataFrame:
-    return df.withColumn("alert_share", F.col("alerts") / F.col("readings"))
+def rule_counts() -> dict[str, Column]:
+    return {"overspeed": F.count_if("overspeed"), "gear_mismatch": F.count_if("gear_mismatch"),
+            "over_rev": F.count_if("over_rev")}
+
+
+def peak_speed() -> dict[str, Column]:
+    return {"max_speed": F.max("speed")}
 
 
-def _rule_counts() -> list[Column]:
-    return [F.count_if("overspeed").alias("overspeed"),
-            F.count_if("gear_mismatch").alias("gear_mismatch"),
-            F.count_if("over_rev").alias("over_rev")]
+COUNTS = ("readings", "alerts")
+RULE_COUNTS = ("overspeed", "gear_mismatch", "over_rev")
+
+
+def _share(df: DataFrame) -> DataFrame:
+    return df.withColumn("alert_share", F.col("alerts") / F.col("readings"))
 
 
 def alerts_per_car(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car: readings, alerts, per-rule counts and peak speed."""
-    return (_flagged(spark, data_dir).groupBy("car_id")
-            .agg(*_rate_measures(), *_rule_counts(), F.max("speed").alias("max_speed")))
+    return _rollup(spark, data_dir, {}, {**counts(), **rule_counts(), **peak_speed()}, ["car_id"],
+                   [total(c) for c in (*COUNTS, *RULE_COUNTS)] + [greatest_of("max_speed")])
 
 
 def alerts_per_driver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per driver, across all their cars: cars, readings, alerts and alert share."""
-    agg = (_flagged(spark, data_dir).groupBy("driver_id")
-           .agg(F.count_distinct("car_id").alias("cars"), *_rate_measures()))
-    return _share(agg)
+    return _share(_rollup(spark, data_dir, {}, counts(), ["driver_id"],
+                          [F.count_distinct("car_id").alias("cars"), total("readings"),
+                           total("alerts")]))
 
 
 def alert_rate_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model id (names unchanged): cars, readings, alerts and alert share."""
-    agg = (_flagged(spark, data_dir).groupBy("model_id", "brand_name", "model_name")
-           .agg(F.count_distinct("car_id").alias("cars"), *_rate_measures()))
-    return _share(agg)
+    return _share(_rollup(spark, data_dir, {}, counts(), ["model_id", "brand_name", "model_name"],
+                          [F.count_distinct("car_id").alias("cars"), total("readings"),
+                           total("alerts")]))
 
 
 def brand_key(brand: Column) -> Column:
@@ -61,25 +71,25 @@ def brand_key(brand: Column) -> Column:
 
 def alert_rate_by_brand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per brand, spellings differing only in case or surrounding blanks merged."""
-    agg = (_flagged(spark, data_dir).groupBy(brand_key(F.col("brand_name")).alias("brand_key"))
-           .agg(F.count_distinct("model_id").alias("models"),
-                F.count_distinct("car_id").alias("cars"), *_rate_measures()))
-    return _share(agg)
+    return _share(_rollup(spark, data_dir, {}, counts(),
+                          [brand_key(F.col("brand_name")).alias("brand_key")],
+                          [F.count_distinct("model_id").alias("models"),
+                           F.count_distinct("car_id").alias("cars"), total("readings"),
+                           total("alerts")]))
 
 
 def alert_rate_by_color(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per registered colour id (names unchanged): cars, readings, alerts, share."""
-    agg = (_flagged(spark, data_dir).groupBy("color_id", "color_name")
-           .agg(F.count_distinct("car_id").alias("cars"), *_rate_measures()))
-    return _share(agg)
+    return _share(_rollup(spark, data_dir, {}, counts(), ["color_id", "color_name"],
+                          [F.count_distinct("car_id").alias("cars"), total("readings"),
+                           total("alerts")]))
 
 
 def top_speeding_cars(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
     """The ``top`` cars with the most readings above the speed limit."""
-    per_car = (_flagged(spark, data_dir).groupBy("car_id")
-               .agg(F.count_if("overspeed").alias("overspeed_count"),
-                    F.max("speed").alias("max_speed"))
-               .where(F.col("overspeed_count") > 0))
+    per_car = _rollup(spark, data_dir, {}, {"overspeed_count": F.count_if("overspeed"), **peak_speed()},
+                      ["car_id"], [total("overspeed_count"), greatest_of("max_speed")])
+    per_car = per_car.where(F.col("overspeed_count") > 0)
     ranked = per_car.orderBy(F.col("overspeed_count").desc(), F.col("car_id")).limit(top)
     order = Window.orderBy(F.col("overspeed_count").desc(), F.col("car_id"))
     return ranked.select(F.row_number().over(order).cast("int").alias("rank"),
@@ -88,19 +98,20 @@ def top_speeding_cars(spark: SparkSession, data_dir: str, top: int = 10) -> Data
 
 def daily_fleet_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC event day: readings, active cars, alerts and peak speed."""
-    return (_flagged(spark, data_dir).where(F.col("event_time").isNotNull())
-            .groupBy(utc_date(F.col("event_time")).alias("event_date"))
-            .agg(F.count(F.lit(1)).alias("readings"),
-                 F.count_distinct("car_id").alias("active_cars"),
-                 F.count_if("is_alert").alias("alerts"),
-                 F.max("speed").alias("max_speed")))
+    f = base.flagged(spark, data_dir).where(F.col("event_time").isNotNull())
+    return fleet_rollup(f, base.fleet(spark, data_dir),
+                        {"event_date": utc_date(F.col("event_time"))}, {**counts(), **peak_speed()},
+                        ["event_date"],
+                        [total("readings"), F.count_distinct("car_id").alias("active_cars"),
+                         total("alerts"), greatest_of("max_speed")])
 
 
 def hourly_alert_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC hour of day: readings, alerts and per-rule counts."""
-    return (_flagged(spark, data_dir).where(F.col("event_time").isNotNull())
-            .groupBy(utc_hour(F.col("event_time")).alias("hour"))
-            .agg(*_rate_measures(), *_rule_counts()))
+    f = base.flagged(spark, data_dir).where(F.col("event_time").isNotNull())
+    return fleet_rollup(f, base.fleet(spark, data_dir), {"hour": utc_hour(F.col("event_time"))},
+                        {**counts(), **rule_counts()}, ["hour"],
+                        [total(c) for c in (*COUNTS, *RULE_COUNTS)])
 
 
 EXPECTED_GEAR_RANGE = range(0, 8)
@@ -109,17 +120,19 @@ EXPECTED_GEAR_RANGE = range(0, 8)
 def gear_speed_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual gear against expected gear 0..7 (and null), as counts."""
     e = F.col("expected_gear")
-    return (base.enriched(spark, data_dir).groupBy("gear")
-            .agg(*[F.count_if(e == F.lit(float(k))).alias(f"exp_{k}") for k in EXPECTED_GEAR_RANGE],
-                 F.count_if(e.isNull()).alias("exp_null")))
+    return _rollup(spark, data_dir, {"gear": F.col("gear"), "expected_gear": e},
+                   {"n": F.count(F.lit(1))}, ["gear"],
+                   [counted_if("n", e == F.lit(float(k))).alias(f"exp_{k}") for k in EXPECTED_GEAR_RANGE]
+                   + [counted_if("n", e.isNull()).alias("exp_null")])
 
 
 def speed_histogram_by_model(spark: SparkSession, data_dir: str, width: int = 10) -> DataFrame:
     """Readings per model and ``width`` km/h speed bucket (bucket_low rounded down)."""
     bucket = (F.floor(F.col("speed") / F.lit(width)) * F.lit(width)).cast("int")
-    return (base.enriched(spark, data_dir).where(F.col("speed").isNotNull())
-            .groupBy("model_id", bucket.alias("bucket_low"))
-            .agg(F.count(F.lit(1)).alias("readings")))
+    f = base.flagged(spark, data_dir).where(F.col("speed").isNotNull())
+    return fleet_rollup(f, base.fleet(spark, data_dir), {"bucket_low": bucket},
+                        {"readings": F.count(F.lit(1))}, ["model_id", "bucket_low"],
+                        [total("readings")])
 
 
 # Rank accuracy of the percentile sketch: 1 / 10_000 of a model's rows.
@@ -142,14 +155,16 @@ def learn_speed_per_gear(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model, the whole speed-per-gear divisor (20..40) whose expected gear
     matches the used gear most often; ties go to the smaller divisor.
 
-    One pass: a conditional count per candidate divisor, then the best
+    Readings are first counted per car, speed and gear (a small domain), then
+    one conditional sum per candidate divisor is taken per model and the best
     candidate is picked with ``greatest`` over (matches, -divisor).
     """
-    rows = base.enriched(spark, data_dir).where(
-        F.col("speed").isNotNull() & F.col("gear").isNotNull())
-    counts = [F.count_if(expected_gear(F.col("speed"), d) == F.col("gear")).alias(f"m{d}")
-              for d in DIVISOR_RANGE]
-    agg = rows.groupBy("model_id").agg(F.count(F.lit(1)).alias("readings"), *counts)
+    f = base.flagged(spark, data_dir).where(F.col("speed").isNotNull() & F.col("gear").isNotNull())
+    matches = [counted_if("n", expected_gear(F.col("speed"), d) == F.col("gear")).alias(f"m{d}")
+               for d in DIVISOR_RANGE]
+    agg = fleet_rollup(f, base.fleet(spark, data_dir), {"speed": F.col("speed"), "gear": F.col("gear")},
+                       {"n": F.count(F.lit(1))}, ["model_id"],
+                       [F.sum("n").alias("readings"), *matches])
     best = F.greatest(*[F.struct(F.col(f"m{d}").alias("m"), F.lit(-d).alias("neg_d"))
                         for d in DIVISOR_RANGE])
     return agg.select("model_id", (-best["neg_d"]).cast("int").alias("speed_per_gear"),
