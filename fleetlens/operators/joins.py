@@ -9,6 +9,8 @@ join shuffles on its key, and adaptive execution splits skewed key partitions
 
 from __future__ import annotations
 
+from collections import OrderedDict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +20,29 @@ FLEET_BROADCAST_MAX_ROWS = 2_000_000
 DIMENSION_BROADCAST_MAX_ROWS = 100_000
 
 
+# Outcomes of recent size checks, keyed by plan and input files, so jobs that
+# join the same stored dimensions do not count them again.  Rewriting a table
+# gives it new file names and therefore a fresh check.
+_CHECKED: OrderedDict = OrderedDict()
+_CHECKED_LIMIT = 256
+
+
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows.
 
     Reads at most ``max_rows + 1`` rows, so the check stays cheap however large
-    the table is.
+    the table is.  The outcome is remembered per plan and input file listing.
     """
-    return df.limit(max_rows + 1).count() <= max_rows
+    key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
+           hash(tuple(sorted(df.inputFiles()))), max_rows)
+    if key in _CHECKED:
+        _CHECKED.move_to_end(key)
+        return _CHECKED[key]
+    small = df.limit(max_rows + 1).count() <= max_rows
+    _CHECKED[key] = small
+    while len(_CHECKED) > _CHECKED_LIMIT:
+        _CHECKED.popitem(last=False)
+    return small
 
 
 def maybe_broadcast(side: DataFrame, max_rows: int, size_probe: DataFrame | None = None) -> DataFrame:

@@ -93,7 +93,9 @@ class SensorTopic:
 
     On Kafka the position and broker time come from the record metadata;
     offline they are columns of a Parquet export.  ``path_glob`` picks the
-    export's files inside a shared folder.
+    export's files inside a shared folder.  ``min_partitions`` spreads each
+    read over at least that many tasks: Kafka splits offset ranges itself
+    (``minPartitions``); a folder of few large files is dealt round-robin.
     """
 
     name: str = "sensors-sample"
@@ -101,6 +103,7 @@ class SensorTopic:
     path_glob: str | None = None
     bootstrap_servers: str | None = None
     options: dict = field(default_factory=dict)
+    min_partitions: int | None = None
 
     @property
     def on_kafka(self) -> bool:
@@ -108,7 +111,10 @@ class SensorTopic:
 
     def _kafka(self, reader, starting_offsets):
         t = Topic(self.name, bootstrap_servers=self.bootstrap_servers, options=self.options)
-        raw = reader.format("kafka").options(**t.kafka_read_options(starting_offsets)).load()
+        reader = reader.format("kafka").options(**t.kafka_read_options(starting_offsets))
+        if self.min_partitions:
+            reader = reader.option("minPartitions", self.min_partitions)
+        raw = reader.load()
         return raw.select(F.col("partition").alias("topic_partition"),
                           F.col("offset").alias("topic_offset"),
                           F.col("timestamp").alias("arrival_time"),
@@ -118,7 +124,8 @@ class SensorTopic:
         reader = reader.schema(schemas.SENSOR_MESSAGES)
         if self.path_glob:
             reader = reader.option("pathGlobFilter", self.path_glob)
-        return reader.parquet(self.path).select(*[f.name for f in schemas.SENSOR_MESSAGES.fields])
+        df = reader.parquet(self.path).select(*[f.name for f in schemas.SENSOR_MESSAGES.fields])
+        return df.repartition(self.min_partitions) if self.min_partitions else df
 
     def read_stream(self, spark: SparkSession, starting_offsets: str | dict = "earliest",
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -150,6 +157,13 @@ def from_offsets(messages: DataFrame, starting_offsets: str | dict) -> DataFrame
     return messages.where(F.col("topic_offset") >= start)
 
 
-def sensor_topic_of(data_dir: str) -> SensorTopic:
+def sensor_topic_of(data_dir: str, min_partitions: int | None = None) -> SensorTopic:
     """The offline sensor topic export stored as ``sensor_messages.parquet``."""
-    return SensorTopic(path=data_dir, path_glob="sensor_messages.parquet")
+    return SensorTopic(path=data_dir, path_glob="sensor_messages.parquet",
+                       min_partitions=min_partitions)
+
+
+def export_topic(spark: SparkSession, data_dir: str) -> SensorTopic:
+    """The topic export of ``data_dir`` as a stream source, spread over all
+    cores (an export is a single file)."""
+    return sensor_topic_of(data_dir, spark.sparkContext.defaultParallelism)

@@ -17,7 +17,7 @@ from fleetlens.functions.encode import decode_rows
 from fleetlens.operators.windows import sort_by_window
 from fleetlens.session import new_run_dir, use_utc
 from fleetlens.sources.tables import FleetTables
-from fleetlens.sources.topics import SensorTopic, Topic, sensor_topic_of
+from fleetlens.sources.topics import SensorTopic, Topic, export_topic
 from fleetlens.streaming import stages
 from fleetlens.streaming.sinks import ResultTable
 from fleetlens.streaming.stages import DRAIN, FleetDimensions, Trigger
@@ -90,7 +90,7 @@ def alert_flow_staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return the final window summary."""
     use_utc(spark)
     flow = StagedFlow(new_run_dir(spark, "alert-flow-staged"))
-    flow.run_all(spark, sensor_topic_of(data_dir), dimensions_of(spark, data_dir))
+    flow.run_all(spark, export_topic(spark, data_dir), dimensions_of(spark, data_dir))
     return flow.summary_rows(spark)
 
 
@@ -99,7 +99,7 @@ def alert_flow_fused(spark: SparkSession, data_dir: str) -> DataFrame:
     use_utc(spark)
     root = new_run_dir(spark, "alert-flow-fused")
     result = ResultTable(os.path.join(root, "summary"))
-    stages.run(stages.start_fused(spark, sensor_topic_of(data_dir), dimensions_of(spark, data_dir),
+    stages.run(stages.start_fused(spark, export_topic(spark, data_dir), dimensions_of(spark, data_dir),
                                   result, os.path.join(root, "checkpoint")))
     return sort_by_window(result.read(spark))
 
@@ -114,6 +114,6 @@ def replay_from_offsets(spark: SparkSession, data_dir: str,
     use_utc(spark)
     offsets = REPLAY_CHECK_OFFSETS if starting_offsets is None else starting_offsets
     flow = StagedFlow(new_run_dir(spark, "replay"))
-    stages.run(flow.run_enrichment(spark, sensor_topic_of(data_dir), dimensions_of(spark, data_dir),
+    stages.run(flow.run_enrichment(spark, export_topic(spark, data_dir), dimensions_of(spark, data_dir),
                                    starting_offsets=offsets))
     return flow.enriched_rows(spark)

@@ -12,7 +12,7 @@ from fleetlens.plans import base, pipeline
 from fleetlens.session import new_run_dir
 from fleetlens.sources.fleet_versions import load_fleet_version, publish_fleet_version, versions
 from fleetlens.sources.tables import FleetTables
-from fleetlens.sources.topics import SensorTopic, Topic, from_offsets
+from fleetlens.sources.topics import SensorTopic, Topic, export_topic, from_offsets
 from fleetlens.streaming import flows, stages, stateful
 from fleetlens.streaming.sinks import ResultTable
 from tests.compare import assert_same_rows, data_dir, rows_of_spark
@@ -39,7 +39,7 @@ def test_fused_and_staged_flows_equal_batch_summary(spark):
 def test_staged_topics_hold_enriched_rows_and_alerts_once(spark):
     d = data_dir("sf0.001")
     flow = flows.StagedFlow(new_run_dir(spark, "staged-test"))
-    flow.run_all(spark, flows.sensor_topic_of(d), flows.dimensions_of(spark, d))
+    flow.run_all(spark, export_topic(spark, d), flows.dimensions_of(spark, d))
     assert_same_rows(rows_of_spark(flow.enriched_rows(spark)), rows_of_spark(pipeline.enrich_readings(spark, d)))
     assert_same_rows(rows_of_spark(flow.alert_rows(spark)), rows_of_spark(pipeline.detect_alerts(spark, d)))
     # Event times keep their microseconds in the topics.
@@ -103,7 +103,7 @@ def test_replay_starts_from_given_offsets(spark):
 def test_landing_splits_every_message_exactly_once(spark):
     d = data_dir("odd")
     landing = stateful.Landing(new_run_dir(spark, "landing-test"))
-    for q in landing.start(spark, flows.sensor_topic_of(d)):
+    for q in landing.start(spark, export_topic(spark, d)):
         stages.run(q)
     landed = landing.readings(spark).select("topic_partition", "topic_offset")
     quarantined = landing.quarantine(spark).select("topic_partition", "topic_offset")
