@@ -8,7 +8,10 @@ therefore work in two levels:
    spread over many tasks;
 2. the few per-bucket results of each car are stitched together.
 
-The bucket size never changes a result, only the balance of the work.
+The bucket size never changes a result, only the balance of the work: small
+buckets bound the rows one task orders (a car sending a third of all rows is
+split into one task per minute of its readings), while the stitching step
+sees at most one row per car and bucket.
 """
 
 from __future__ import annotations
@@ -18,7 +21,8 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import MICROS_PER_SECOND
 
-DEFAULT_BUCKET_MICROS = 15 * 60 * MICROS_PER_SECOND
+DEFAULT_BUCKET_MICROS = 60 * MICROS_PER_SECOND
+TRAILING_BUCKET_MICROS = 15 * 60 * MICROS_PER_SECOND
 
 
 def _bucket(time_col: str, bucket_micros: int) -> Column:
@@ -114,7 +118,7 @@ def runs_of_flag(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
 
 
 def trailing_window(df: DataFrame, key: str, time_col: str, span_micros: int,
-                    measures: dict[str, Column], bucket_micros: int = 3_600 * MICROS_PER_SECOND
+                    measures: dict[str, Column], bucket_micros: int = TRAILING_BUCKET_MICROS
                     ) -> DataFrame:
     """Add ``measures`` computed over each row's trailing frame: rows of the same
     key with time in ``[time - span, time]``, ends included, ties included.
@@ -122,7 +126,8 @@ def trailing_window(df: DataFrame, key: str, time_col: str, span_micros: int,
     Each row also travels, as context only, into the next bucket when it lies
     within ``span_micros`` of that bucket's start, so every frame is complete
     inside one (key, bucket) partition.  ``span_micros`` must not exceed the
-    bucket size.
+    bucket size; the copies add ``span / bucket`` of the rows (a third for a
+    five-minute span in fifteen-minute buckets).
     """
     if span_micros > bucket_micros:
         raise ValueError("span must not exceed the bucket size")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlens.functions.decode import decode_payload_columns
 from fleetlens.functions.encode import encode_rows
-from fleetlens.operators.generate import DEFAULT_SEED, DEFAULT_START, generate_readings as generate
+from fleetlens.operators.generate import (DEFAULT_SEED, DEFAULT_START, fleet_car_ids,
+                                          generate_cars as generate_fleet,
+                                          generate_readings as generate)
 from fleetlens.session import new_run_dir, scratch_root, use_utc
 from fleetlens.sources import dimensions
 from fleetlens.sources.tables import FleetTables
@@ -34,6 +36,16 @@ def build_car_colors(spark: SparkSession, data_dir: str, target: str | None = No
     return dimensions.build_car_colors(spark, target, FleetTables(spark, data_dir).colors)
 
 
+def generate_cars(spark: SparkSession, data_dir: str, n: int | None = None,
+                  seed: int = DEFAULT_SEED) -> DataFrame:
+    """A synthetic fleet of ``n`` cars (default: as many as the stored fleet
+    has distinct car ids), with ids from 1,000,000 up and hashed drivers,
+    models and colours."""
+    use_utc(spark)
+    count = n if n is not None else fleet_car_ids(FleetTables(spark, data_dir).cars).count()
+    return generate_fleet(spark, count, seed)
+
+
 def generate_readings(spark: SparkSession, data_dir: str, ticks: int = CHECK_TICKS,
                       seed: int = DEFAULT_SEED, start: dt.datetime = DEFAULT_START) -> DataFrame:
     """One reading per fleet car and one-second tick, drawn from a keyed hash."""

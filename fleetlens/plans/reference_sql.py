@@ -415,3 +415,15 @@ FROM ranked WHERE rk = 1"""
 LANDED_READINGS_SQL = f"""WITH {READINGS_CTE}
 SELECT *, CAST(event_time AS DATE) AS event_date FROM readings
 WHERE event_id IS NOT NULL AND event_time IS NOT NULL AND car_id IS NOT NULL"""
+
+# A generated fleet as large as the stored one (seed 42).
+_CAR_DRAW = "CAST(concat('0x', substr(md5('42:{field}:' || CAST(id AS VARCHAR)), 1, 15)) AS BIGINT) % {width}"
+
+GENERATED_CARS_SQL = f"""
+WITH ids AS (SELECT row_number() OVER () - 1 AS id
+             FROM (SELECT DISTINCT car_id FROM cars WHERE car_id IS NOT NULL))
+SELECT 1000000 + id AS car_id,
+       100000000 + {_CAR_DRAW.format(field='driver_id', width=900000000)} AS driver_id,
+       1 + {_CAR_DRAW.format(field='model_id', width=7)} AS model_id,
+       1 + {_CAR_DRAW.format(field='color_id', width=7)} AS color_id
+FROM ids"""
