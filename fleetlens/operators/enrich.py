@@ -7,12 +7,13 @@ the readings then take a single lookup join on ``car_id``.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import SPEED_PER_GEAR, expected_gear
 from fleetlens.operators.joins import (DIMENSION_BROADCAST_MAX_ROWS,
-                                       FLEET_BROADCAST_MAX_ROWS, maybe_broadcast)
+                                       FLEET_BROADCAST_MAX_ROWS, has_at_most, maybe_broadcast)
 from fleetlens.schemas import ENRICHED_COLUMNS
 
 FLEET_COLUMNS = ("car_id", "driver_id", "model_id", "color_id",
@@ -67,6 +68,24 @@ def lookup_fleet(cars: DataFrame, models: DataFrame, colors: DataFrame,
     return maybe_broadcast(fleet, fleet_broadcast_max_rows, size_probe=cars)
 
 
+def streaming_fleet(cars: DataFrame, models: DataFrame, colors: DataFrame,
+                    keep_unmatched: bool = False,
+                    fleet_broadcast_max_rows: int = FLEET_BROADCAST_MAX_ROWS) -> DataFrame:
+    """The fleet view as the static side of a stream-static join.
+
+    A stream re-plans its static side on every micro-batch.  A small fleet is
+    broadcast; a large one is hash-partitioned on ``car_id`` once, with the
+    session's shuffle partition count, and kept (memory, spilling to disk), so
+    each micro-batch shuffles only its own readings to meet it.  A lost cached
+    partition is rebuilt from the stored tables.
+    """
+    fleet = fleet_view(cars, models, colors, keep_unmatched)
+    if has_at_most(cars, fleet_broadcast_max_rows):
+        return F.broadcast(fleet)
+    partitions = int(cars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return fleet.repartition(partitions, "car_id").persist(StorageLevel.MEMORY_AND_DISK)
+
+
 def enrich_with_fleet(readings: DataFrame, fleet: DataFrame, speed_per_gear: int = SPEED_PER_GEAR,
                       keep_unmatched: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Enrich readings against a prepared fleet view (see :func:`enrich`)."""

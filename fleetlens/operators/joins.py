@@ -14,9 +14,10 @@ from collections import OrderedDict
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bounds under which a side is shipped to every task.  A fleet row is a
-# few ids and three short names, so two million rows stay well under 256 MB.
-FLEET_BROADCAST_MAX_ROWS = 2_000_000
+# Row bounds under which a side is shipped to every executor.  A fleet row is
+# four ids and three names (the longest registered model name is under 200
+# characters), so half a million rows stay within about 100 MB even unpruned.
+FLEET_BROADCAST_MAX_ROWS = 500_000
 DIMENSION_BROADCAST_MAX_ROWS = 100_000
 
 

@@ -26,7 +26,7 @@ from fleetlens import schemas
 from fleetlens.functions.decode import decode_messages
 from fleetlens.functions.encode import decode_rows, encode_rows
 from fleetlens.operators.alerts import detect_alerts
-from fleetlens.operators.enrich import enrich
+from fleetlens.operators.enrich import enrich_with_fleet, streaming_fleet
 from fleetlens.operators.windows import LATENESS, WINDOW, sort_by_window, summarize_alerts
 from fleetlens.sources.topics import SensorTopic, Topic
 from fleetlens.streaming.sinks import ResultTable, console_writer
@@ -63,8 +63,8 @@ class FleetDimensions:
 
 def enriched_stream(messages: DataFrame, dims: FleetDimensions, keep_unmatched: bool = False
                     ) -> DataFrame:
-    return enrich(decode_messages(messages), dims.cars, dims.models, dims.colors,
-                  keep_unmatched=keep_unmatched)
+    fleet = streaming_fleet(dims.cars, dims.models, dims.colors, keep_unmatched)
+    return enrich_with_fleet(decode_messages(messages), fleet, keep_unmatched=keep_unmatched)
 
 
 def start_enrichment(spark: SparkSession, source: SensorTopic, dims: FleetDimensions,

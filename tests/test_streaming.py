@@ -174,3 +174,15 @@ def test_kafka_binding_builds_options_without_a_broker():
     assert t.kafka_write_options()["topic"] == "alert-data"
     with pytest.raises(ValueError):
         Topic("x")
+
+
+def test_large_fleet_is_cached_by_car_for_streams(spark):
+    from fleetlens.operators.enrich import streaming_fleet
+    from tests.planview import plan_text
+    t = FleetTables(spark, data_dir("sf0.001"))
+    fleet = streaming_fleet(t.cars, t.models, t.colors, fleet_broadcast_max_rows=1)
+    try:
+        assert fleet.is_cached
+        assert "hashpartitioning(car_id" in plan_text(fleet, "simple")
+    finally:
+        fleet.unpersist()
