@@ -108,3 +108,35 @@ def heavy_hitter_cars(spark: SparkSession, data_dir: str,
                .groupBy("car_id").agg(F.count(F.lit(1)).alias("approx_readings")))
     total = per_car.agg(F.sum("approx_readings")).scalar()
     return per_car.where(F.col("approx_readings") >= F.lit(share) * total)
+
+
+def sender_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per car id that appears in readings: whether the fleet knows it, how many
+    readings it sent, and how many were incomplete, out of sensor range,
+    stamped with an impossible clock, or later than the allowed lateness;
+    ``suspect_share`` is the share with any of the first three problems.
+
+    Counting is partial on every task; the fleet lookup joins one row per car.
+    """
+    r = base.readings(spark, data_dir).where(F.col("car_id").isNotNull())
+    incomplete = (F.col("event_id").isNull() | F.col("event_time").isNull() | F.col("speed").isNull()
+                  | F.col("rpm").isNull() | F.col("gear").isNull())
+
+    def outside(col: str, bounds: tuple[int, int]):
+        return F.coalesce((F.col(col) < bounds[0]) | (F.col(col) > bounds[1]), F.lit(False))
+
+    out_of_range = outside("speed", SPEED_RANGE) | outside("rpm", RPM_RANGE) | outside("gear", GEAR_RANGE)
+    delay = seconds_between(F.col("arrival_time"), F.col("event_time"))
+    skewed = F.coalesce((delay < 0) | (delay > MAX_SKEW_SECONDS), F.lit(False))
+    late = F.coalesce(delay > ALLOWED_LATENESS_SECONDS, F.lit(False))
+    per_car = r.groupBy("car_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(incomplete).alias("incomplete"),
+        F.count_if(out_of_range).alias("out_of_range"), F.count_if(skewed).alias("clock_skewed"),
+        F.count_if(late).alias("late"),
+        F.count_if(incomplete | out_of_range | skewed).alias("suspect"))
+    known = (FleetTables(spark, data_dir).cars.where(F.col("car_id").isNotNull())
+             .select("car_id").distinct().withColumn("known_car", F.lit(True)))
+    return (per_car.join(known, "car_id", "left")
+            .select("car_id", F.coalesce(F.col("known_car"), F.lit(False)).alias("known_car"),
+                    "messages", "incomplete", "out_of_range", "clock_skewed", "late",
+                    (F.col("suspect") / F.col("messages")).alias("suspect_share")))

@@ -427,3 +427,20 @@ SELECT 1000000 + id AS car_id,
        1 + {_CAR_DRAW.format(field='model_id', width=7)} AS model_id,
        1 + {_CAR_DRAW.format(field='color_id', width=7)} AS color_id
 FROM ids"""
+
+SENDER_QUALITY_REPORT_SQL = f"""WITH {READINGS_CTE},
+r AS (
+  SELECT car_id,
+    (event_id IS NULL OR event_time IS NULL OR speed IS NULL OR rpm IS NULL OR gear IS NULL) AS incomplete,
+    coalesce(speed < 0 OR speed > 199, false) OR coalesce(rpm < 0 OR rpm > 7999, false)
+      OR coalesce(gear < 0 OR gear > 6, false) AS out_of_range,
+    coalesce({_DELAY} < 0 OR {_DELAY} > 86400, false) AS skewed,
+    coalesce({_DELAY} > 900, false) AS late
+  FROM readings WHERE car_id IS NOT NULL
+)
+SELECT car_id, car_id IN (SELECT car_id FROM cars WHERE car_id IS NOT NULL) AS known_car,
+       count(*) AS messages, count(*) FILTER (WHERE incomplete) AS incomplete,
+       count(*) FILTER (WHERE out_of_range) AS out_of_range, count(*) FILTER (WHERE skewed) AS clock_skewed,
+       count(*) FILTER (WHERE late) AS late,
+       (count(*) FILTER (WHERE incomplete OR out_of_range OR skewed)) / count(*) AS suspect_share
+FROM r GROUP BY car_id"""
