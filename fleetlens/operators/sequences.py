@@ -88,33 +88,51 @@ def runs_of_flag(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
     """Maximal runs of consecutive rows with ``flag_col`` true, per key.
 
     Rows are ordered by ``order_cols`` (the first of which is ``time_col``);
-    rows equal on all of them sort together.  A run is identified by the
-    ordering key of the last unflagged row before it, found first within
-    each (key, bucket) and then carried over from earlier buckets.
-    Returns ``run_start``, ``run_end`` (times of the first and last row) and
-    ``length``.
+    rows equal on all of them sort together.  Inside each (key, bucket) a
+    running count of unflagged rows splits the rows into groups: group ``i``
+    holds the ``i``-th unflagged row and the flagged rows after it.  Runs
+    strictly inside a bucket are final.  Each bucket then contributes at most
+    three boundary atoms - its opening run, one break if it has any unflagged
+    row, and its closing run (or one whole-bucket run) - and runs crossing
+    buckets are stitched from those atoms per key.  Returns ``run_start``,
+    ``run_end`` (times of the first and last row) and ``length``.
     """
     order_key = F.struct(*[F.col(c) for c in order_cols])
     base = (df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-            .select(F.col(key).alias("k"), F.col(time_col).alias("t"),
-                    order_key.alias("ok"), F.col(flag_col).alias("flag"),
+            .select(F.col(key).alias("k"), F.col(time_col).alias("t"), order_key.alias("ok"),
+                    F.coalesce(F.col(flag_col), F.lit(False)).alias("flag"),
                     _bucket(time_col, bucket_micros).alias("bucket")))
-    breaker = F.when(~F.col("flag"), F.col("ok"))
+    unflagged = F.when(F.col("flag"), 0).otherwise(1)
     in_bucket = Window.partitionBy("k", "bucket").orderBy("ok").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    marked = base.withColumn("last_break", F.max(breaker).over(in_bucket))
-    # Carry the last unflagged key of earlier buckets of the same car.
-    per_bucket = base.groupBy("k", "bucket").agg(F.max(breaker).alias("bucket_break"))
-    earlier = Window.partitionBy("k").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_bucket.select("k", "bucket", F.max("bucket_break").over(earlier).alias("carried"))
-    runs = (marked.where("flag").join(carried, ["k", "bucket"], "left")
-            .withColumn("run_id", F.coalesce("last_break", "carried")))
-    # A null run id means the run starts at the key's first row; as a group
-    # key a null is one value, which is what that run needs.
-    return (runs.groupBy("k", "run_id")
-            .agg(F.min("t").alias("run_start"), F.max("t").alias("run_end"),
-                 F.count(F.lit(1)).alias("length"))
-            .select(F.col("k").alias(key), "run_start", "run_end", "length"))
+    marked = base.withColumns({"grp": F.sum(unflagged).over(in_bucket),
+                               "breaks": F.sum(unflagged).over(Window.partitionBy("k", "bucket"))})
+    flagged_t = F.when(F.col("flag"), F.col("t"))
+    groups = (marked.groupBy("k", "bucket", "grp")
+              .agg(F.count_if("flag").alias("n"), F.min(flagged_t).alias("first_t"),
+                   F.max(flagged_t).alias("last_t"), F.first("breaks").alias("breaks")))
+    interior = (groups.where((F.col("grp") > 0) & (F.col("grp") < F.col("breaks")) & (F.col("n") > 0))
+                .select("k", "first_t", "last_t", "n"))
+    # Boundary atoms: position 0 opens the bucket, 1 is its break, 2 closes it.
+    opening = groups.where((F.col("grp") == 0) & (F.col("n") > 0)).select(
+        "k", "bucket", F.lit(0).alias("pos"), F.lit(False).alias("is_break"), "first_t", "last_t", "n")
+    last = groups.where((F.col("grp") == F.col("breaks")) & (F.col("breaks") > 0))
+    breaks = last.select("k", "bucket", F.lit(1).alias("pos"), F.lit(True).alias("is_break"),
+                         F.lit(None).cast("timestamp").alias("first_t"),
+                         F.lit(None).cast("timestamp").alias("last_t"), F.lit(0).cast("long").alias("n"))
+    closing = last.where(F.col("n") > 0).select(
+        "k", "bucket", F.lit(2).alias("pos"), F.lit(False).alias("is_break"), "first_t", "last_t", "n")
+    atoms = opening.unionByName(breaks).unionByName(closing)
+    by_key = Window.partitionBy("k").orderBy("bucket", "pos").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    stitched = (atoms.withColumn("run_id", F.sum(F.col("is_break").cast("int")).over(by_key))
+                .where(~F.col("is_break")).groupBy("k", "run_id")
+                .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
+                     F.sum("n").alias("n"))
+                .select("k", "first_t", "last_t", "n"))
+    return (interior.unionByName(stitched)
+            .select(F.col("k").alias(key), F.col("first_t").alias("run_start"),
+                    F.col("last_t").alias("run_end"), F.col("n").alias("length")))
 
 
 def trailing_window(df: DataFrame, key: str, time_col: str, span_micros: int,
