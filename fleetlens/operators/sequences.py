@@ -111,28 +111,34 @@ def runs_of_flag(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
     groups = (marked.groupBy("k", "bucket", "grp")
               .agg(F.count_if("flag").alias("n"), F.min(flagged_t).alias("first_t"),
                    F.max(flagged_t).alias("last_t"), F.first("breaks").alias("breaks")))
-    interior = (groups.where((F.col("grp") > 0) & (F.col("grp") < F.col("breaks")) & (F.col("n") > 0))
-                .select("k", "first_t", "last_t", "n"))
-    # Boundary atoms: position 0 opens the bucket, 1 is its break, 2 closes it.
-    opening = groups.where((F.col("grp") == 0) & (F.col("n") > 0)).select(
-        "k", "bucket", F.lit(0).alias("pos"), F.lit(False).alias("is_break"), "first_t", "last_t", "n")
-    last = groups.where((F.col("grp") == F.col("breaks")) & (F.col("breaks") > 0))
-    breaks = last.select("k", "bucket", F.lit(1).alias("pos"), F.lit(True).alias("is_break"),
-                         F.lit(None).cast("timestamp").alias("first_t"),
-                         F.lit(None).cast("timestamp").alias("last_t"), F.lit(0).cast("long").alias("n"))
-    closing = last.where(F.col("n") > 0).select(
-        "k", "bucket", F.lit(2).alias("pos"), F.lit(False).alias("is_break"), "first_t", "last_t", "n")
-    atoms = opening.unionByName(breaks).unionByName(closing)
-    by_key = Window.partitionBy("k").orderBy("bucket", "pos").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow)
-    stitched = (atoms.withColumn("run_id", F.sum(F.col("is_break").cast("int")).over(by_key))
-                .where(~F.col("is_break")).groupBy("k", "run_id")
-                .agg(F.min("first_t").alias("first_t"), F.max("last_t").alias("last_t"),
-                     F.sum("n").alias("n"))
-                .select("k", "first_t", "last_t", "n"))
-    return (interior.unionByName(stitched)
-            .select(F.col("k").alias(key), F.col("first_t").alias("run_start"),
-                    F.col("last_t").alias("run_end"), F.col("n").alias("length")))
+    # Each group yields its interior run, or boundary atoms: position 0 opens
+    # the bucket, 1 is its break, 2 closes it.  One pass, no branches.
+    inner = (F.col("grp") > 0) & (F.col("grp") < F.col("breaks")) & (F.col("n") > 0)
+    last = (F.col("grp") == F.col("breaks")) & (F.col("breaks") > 0)
+
+    def item(cond, atom: bool, pos: int, is_break: bool):
+        return F.when(cond, F.struct(F.lit(atom).alias("atom"), F.lit(pos).alias("pos"),
+                                     F.lit(is_break).alias("is_break")))
+
+    items = F.array_compact(F.array(
+        item(inner, False, -1, False),
+        item((F.col("grp") == 0) & (F.col("n") > 0), True, 0, False),
+        item(last, True, 1, True),
+        item(last & (F.col("n") > 0), True, 2, False)))
+    rows = groups.select("k", "bucket", "grp", "n", "first_t", "last_t",
+                         F.inline(items))
+    # Interior runs stay spread by bucket; only the few atoms of a key meet.
+    part = F.when(F.col("atom"), F.lit(0)).otherwise(F.col("bucket"))
+    by_key = (Window.partitionBy("k", "atom", part).orderBy("bucket", "pos")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    rows = rows.withColumn("run_id", F.sum(F.col("is_break").cast("long")).over(by_key))
+    run_a = F.when(F.col("atom"), F.lit(0)).otherwise(F.col("bucket"))
+    run_b = F.when(F.col("atom"), F.col("run_id")).otherwise(F.col("grp"))
+    runs = (rows.where(~F.col("is_break"))
+            .groupBy("k", "atom", run_a.alias("run_a"), run_b.alias("run_b"))
+            .agg(F.min("first_t").alias("run_start"), F.max("last_t").alias("run_end"),
+                 F.sum("n").alias("length")))
+    return runs.select(F.col("k").alias(key), "run_start", "run_end", "length")
 
 
 def trailing_window(df: DataFrame, key: str, time_col: str, span_micros: int,
