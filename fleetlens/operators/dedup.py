@@ -14,16 +14,22 @@ DELIVERY_ORDER = ("arrival_time", "topic_partition", "topic_offset")
 
 
 def first_delivered(readings: DataFrame, key: str = "event_id",
-                    order: tuple[str, ...] = DELIVERY_ORDER) -> DataFrame:
+                    order: tuple[str, ...] = DELIVERY_ORDER,
+                    position: tuple[str, ...] = ("topic_partition", "topic_offset")) -> DataFrame:
     """Keep, per non-null ``key``, the row that sorts first on ``order``;
-    rows with a null key are all kept.  Columns are unchanged."""
+    rows with a null key are all kept.  Columns are unchanged.
+
+    A row with a null key is grouped by its own message ``position`` instead,
+    so one aggregation over one pass of the input keeps it alone.
+    """
     cols = readings.columns
     rest = [c for c in cols if c not in order and c != key]
-    keyed = readings.where(F.col(key).isNotNull())
-    first = (keyed.groupBy(key)
-             .agg(F.min(F.struct(*[F.col(c) for c in (*order, *rest)])).alias("first"))
-             .select(key, "first.*").select(*cols))
-    return first.unionByName(readings.where(F.col(key).isNull()))
+    unkeyed = F.col(key).isNull()
+    group = F.struct(F.col(key).alias("k"),
+                     *[F.when(unkeyed, F.col(c)).alias(c) for c in position]).alias("_group")
+    return (readings.groupBy(group)
+            .agg(F.min(F.struct(*[F.col(c) for c in (key, *order, *rest)])).alias("first"))
+            .select("first.*").select(*cols))
 
 
 def duplicate_report(readings: DataFrame, key: str = "event_id") -> DataFrame:

@@ -68,19 +68,23 @@ def late_alert_drops(spark: SparkSession, data_dir: str, trigger_micros: int = T
     interval of arrival time.  Entering a batch, the watermark is the greatest
     event time among alerts of earlier batches minus the lateness; an alert is
     discarded when its window has already closed, that is when the window end
-    is at or before that watermark.  Batches are summarised first (one row per
-    trigger interval), so the running maximum runs over a small table.
+    is at or before that watermark.  All alerts of one batch and window share
+    that fate, so alerts are counted per (batch, window) in one pass, and the
+    running maximum runs over one row per trigger interval.
     """
     a = base.alerts(spark, data_dir, keep=("arrival_time",)).where(F.col("event_time").isNotNull())
-    a = a.withColumn("batch", F.floor(F.unix_micros("arrival_time") / F.lit(trigger_micros)))
-    per_batch = a.groupBy("batch").agg(F.max(F.unix_micros("event_time")).alias("max_event"))
+    batch = F.floor(F.unix_micros("arrival_time") / F.lit(trigger_micros))
+    cells = (a.groupBy(batch.alias("batch"), event_window("event_time").alias("window"))
+             .agg(F.count(F.lit(1)).alias("alerts"),
+                  F.max(F.unix_micros("event_time")).alias("max_event")))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_batch.select("batch", (F.max("max_event").over(earlier) - F.lit(lateness_micros))
-                             .alias("watermark"))
-    flagged = a.join(marks, "batch", "left").withColumn("window", event_window("event_time"))
+    marks = (cells.groupBy("batch").agg(F.max("max_event").alias("max_event"))
+             .select("batch", (F.max("max_event").over(earlier) - F.lit(lateness_micros))
+                     .alias("watermark")))
     late = F.coalesce(F.unix_micros(F.col("window.end")) <= F.col("watermark"), F.lit(False))
-    return (flagged.groupBy("window")
-            .agg(F.count(F.lit(1)).alias("alerts"), F.count_if(late).alias("late_alerts"))
+    return (cells.join(marks, "batch", "left").groupBy("window")
+            .agg(F.sum("alerts").alias("alerts"),
+                 F.coalesce(F.sum(F.when(late, F.col("alerts"))), F.lit(0)).alias("late_alerts"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "alerts", "late_alerts")
             .orderBy("window_start"))

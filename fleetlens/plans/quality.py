@@ -10,6 +10,7 @@ from fleetlens.functions.decode import any_field_null, decode_payload_columns, q
 from fleetlens.functions.timecols import seconds_between, utc_date
 from fleetlens.operators.dedup import duplicate_report, first_delivered
 from fleetlens.plans import base
+from fleetlens.session import scratch_root
 from fleetlens.sources.tables import FleetTables
 
 POSITION = ("topic_partition", "topic_offset", "arrival_time")
@@ -101,11 +102,13 @@ def heavy_hitter_cars(spark: SparkSession, data_dir: str,
     """Car ids sending at least ``share`` of all readings with a car id.
 
     Counts are aggregated partially on every task, so a hot sender adds one
-    row per task to the shuffle; the total is a scalar subquery over the same
-    per-car counts.
+    row per task to the shuffle.  The per-car counts (one row per car) are
+    checkpointed to the shared folder, so the total and the filter both read
+    them instead of decoding the topic twice.
     """
+    scratch_root(spark)
     per_car = (base.readings(spark, data_dir).where(F.col("car_id").isNotNull())
-               .groupBy("car_id").agg(F.count(F.lit(1)).alias("approx_readings")))
+               .groupBy("car_id").agg(F.count(F.lit(1)).alias("approx_readings"))).checkpoint()
     total = per_car.agg(F.sum("approx_readings")).scalar()
     return per_car.where(F.col("approx_readings") >= F.lit(share) * total)
 
