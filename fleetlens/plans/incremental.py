@@ -77,12 +77,12 @@ def late_alert_drops(spark: SparkSession, data_dir: str, trigger_micros: int = T
     cells = (a.groupBy(batch.alias("batch"), event_window("event_time").alias("window"))
              .agg(F.count(F.lit(1)).alias("alerts"),
                   F.max(F.unix_micros("event_time")).alias("max_event")))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
-    marks = (cells.groupBy("batch").agg(F.max("max_event").alias("max_event"))
-             .select("batch", (F.max("max_event").over(earlier) - F.lit(lateness_micros))
-                     .alias("watermark")))
+    # Cells number at most (trigger intervals x windows per interval), a bound
+    # set by the arrival span, so one ordered pass over them is cheap.
+    earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
+    marked = cells.withColumn("watermark", F.max("max_event").over(earlier) - F.lit(lateness_micros))
     late = F.coalesce(F.unix_micros(F.col("window.end")) <= F.col("watermark"), F.lit(False))
-    return (cells.join(marks, "batch", "left").groupBy("window")
+    return (marked.groupBy("window")
             .agg(F.sum("alerts").alias("alerts"),
                  F.coalesce(F.sum(F.when(late, F.col("alerts"))), F.lit(0)).alias("late_alerts"))
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),

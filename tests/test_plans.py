@@ -52,3 +52,37 @@ def test_no_python_in_the_hot_path(spark):
                sequences.trip_sessions(spark, d), sequences.alert_streaks(spark, d)):
         plan = plan_text(df, "simple")
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+SINGLE_PASS = ["decode_sensor_messages", "enrich_readings", "summarize_alerts", "alerts_per_car",
+               "window_alert_share", "trip_sessions", "reading_gaps", "alert_streaks",
+               "rolling_car_speed_average", "dedup_readings", "duplicate_event_report",
+               "heavy_hitter_cars", "late_alert_drops", "summarize_alerts_distinct_events",
+               "sender_quality_report"]
+
+
+def test_jobs_read_the_topic_once(spark):
+    from fleetlens.plans import quality, window_reports
+    jobs = {
+        "decode_sensor_messages": pipeline.decode_sensor_messages,
+        "enrich_readings": pipeline.enrich_readings,
+        "summarize_alerts": pipeline.summarize_alerts,
+        "alerts_per_car": reports.alerts_per_car,
+        "window_alert_share": window_reports.window_alert_share,
+        "trip_sessions": sequences.trip_sessions,
+        "reading_gaps": sequences.reading_gaps,
+        "alert_streaks": sequences.alert_streaks,
+        "rolling_car_speed_average": sequences.rolling_car_speed_average,
+        "dedup_readings": quality.dedup_readings,
+        "duplicate_event_report": quality.duplicate_event_report,
+        "heavy_hitter_cars": quality.heavy_hitter_cars,
+        "late_alert_drops": incremental.late_alert_drops,
+        "summarize_alerts_distinct_events": window_reports.summarize_alerts_distinct_events,
+        "sender_quality_report": quality.sender_quality_report,
+    }
+    assert sorted(jobs) == sorted(SINGLE_PASS)
+    for name, job in jobs.items():
+        df = job(spark, data_dir("sf0.001"))
+        df.write.format("noop").mode("overwrite").save()
+        final = plan_text(df, "simple").split("== Initial Plan ==")[0]
+        assert final.count("sensor_messages.parquet") <= 1, name
