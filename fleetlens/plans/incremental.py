@@ -60,25 +60,24 @@ TRIGGER_MICROS = 60 * MICROS_PER_SECOND
 LATENESS_MICROS = 15 * 60 * MICROS_PER_SECOND
 
 
-def late_alert_drops(spark: SparkSession, data_dir: str, trigger_micros: int = TRIGGER_MICROS,
-                     lateness_micros: int = LATENESS_MICROS) -> DataFrame:
-    """Per 15-minute window: alerts, and alerts a 15-minute watermark discards.
-
-    The stream is replayed in arrival order as micro-batches of one trigger
-    interval of arrival time.  Entering a batch, the watermark is the greatest
-    event time among alerts of earlier batches minus the lateness; an alert is
-    discarded when its window has already closed, that is when the window end
-    is at or before that watermark.  All alerts of one batch and window share
-    that fate, so alerts are counted per (batch, window) in one pass, and the
-    running maximum runs over one row per trigger interval.
+def late_drops(alerts: DataFrame, trigger_micros: int = TRIGGER_MICROS,
+               lateness_micros: int = LATENESS_MICROS) -> DataFrame:
+    """Per 15-minute window of ``alerts`` (which carry ``arrival_time``): all
+    alerts, and those a watermark of ``lateness_micros`` discards when the
+    stream is processed in micro-batches of ``trigger_micros`` of arrival time.
+
+    Entering a batch, the watermark is the greatest event time among alerts of
+    earlier batches minus the lateness; an alert is discarded when its window
+    has already closed, that is when the window end is at or before that
+    watermark.  All alerts of one batch and window share that fate, so alerts
+    are counted per (batch, window) in one pass, and the running maximum runs
+    over those cells, whose number is bounded by the arrival span.
     """
-    a = base.alerts(spark, data_dir, keep=("arrival_time",)).where(F.col("event_time").isNotNull())
+    a = alerts.where(F.col("event_time").isNotNull())
     batch = F.floor(F.unix_micros("arrival_time") / F.lit(trigger_micros))
     cells = (a.groupBy(batch.alias("batch"), event_window("event_time").alias("window"))
              .agg(F.count(F.lit(1)).alias("alerts"),
                   F.max(F.unix_micros("event_time")).alias("max_event")))
-    # Cells number at most (trigger intervals x windows per interval), a bound
-    # set by the arrival span, so one ordered pass over them is cheap.
     earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
     marked = cells.withColumn("watermark", F.max("max_event").over(earlier) - F.lit(lateness_micros))
     late = F.coalesce(F.unix_micros(F.col("window.end")) <= F.col("watermark"), F.lit(False))
@@ -88,3 +87,11 @@ def late_alert_drops(spark: SparkSession, data_dir: str, trigger_micros: int = T
             .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
                     "alerts", "late_alerts")
             .orderBy("window_start"))
+
+
+def late_alert_drops(spark: SparkSession, data_dir: str, trigger_micros: int = TRIGGER_MICROS,
+                     lateness_micros: int = LATENESS_MICROS) -> DataFrame:
+    """Per 15-minute window: alerts, and alerts a 15-minute watermark would
+    discard when the topic is processed one minute of arrivals at a time."""
+    return late_drops(base.alerts(spark, data_dir, keep=("arrival_time",)),
+                      trigger_micros, lateness_micros)
