@@ -37,7 +37,9 @@ def trip_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of three or more consecutive alerting readings of one car."""
     f = with_rule_flags(base.enriched(spark, data_dir, keep=("topic_partition", "topic_offset")))
-    runs = runs_of_flag(f, "car_id", ["event_time", "topic_partition", "topic_offset", "event_id"],
+    # Rows are ordered by event time, then message position; a position names
+    # one message, so the event id would never break a remaining tie.
+    runs = runs_of_flag(f, "car_id", ["event_time", "topic_partition", "topic_offset"],
                         "is_alert", "event_time")
     return (runs.where(F.col("length") >= MIN_STREAK)
             .select("car_id", F.col("run_start").alias("streak_start"),
