@@ -15,13 +15,13 @@ from pyspark.sql import types as T
 
 from fleetlens import schemas
 
-# Model rows the original producer registers: (model_id, car_brand, car_model).
+# Default model rows of the literal model dimension: (model_id, car_brand, car_model).
 DEFAULT_CAR_MODELS = [
     (1, "Mazda", "3"), (2, "Mazda", "6"), (3, "Toyota", "Corolla"), (4, "Hyundai", "i20"),
     (5, "Kia", "Sportage"), (6, "Kia", "Rio"), (7, "Kia", "Picanto"),
 ]
 
-# Colour rows the original producer registers: (color_id, color_name).
+# Default colour rows of the literal colour dimension: (color_id, color_name).
 DEFAULT_CAR_COLORS = [
     (1, "Black"), (2, "Red"), (3, "Gray"), (4, "White"), (5, "Green"), (6, "Blue"), (7, "Pink"),
 ]

@@ -1,4 +1,4 @@
-"""Learned profiles and the gear classifier, judged on held-out rows."""
+"""Learned profiles and the gear classifier, measured on held-out rows."""
 
 from pyspark.sql import functions as F
 
