@@ -5,7 +5,6 @@ import os
 import re
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlens.operators.generate import generate_cars, generate_readings
 from fleetlens.plans import producers
