@@ -173,12 +173,24 @@ def learn_speed_per_gear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rpm_zscore_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0) -> DataFrame:
     """Readings whose rpm lies more than ``limit`` population standard
-    deviations from the mean rpm of their gear."""
-    rows = base.enriched(spark, data_dir).where(F.col("gear").isNotNull() & F.col("rpm").isNotNull())
-    stats = rows.groupBy("gear").agg(F.avg("rpm").alias("rpm_mean"),
-                                     F.stddev_pop("rpm").alias("rpm_std"))
+    deviations from the mean rpm of their gear.
+
+    The per-gear statistics come from per-car partial sums (count, sum and sum
+    of squares, as doubles) joined to the fleet for row multiplicity, so only
+    the final listing joins readings row by row.
+    """
+    usable = F.col("gear").isNotNull() & F.col("rpm").isNotNull()
+    rpm = F.col("rpm").cast("double")
+    parts = fleet_rollup(base.flagged(spark, data_dir).where(usable), base.fleet(spark, data_dir),
+                         {"gear": F.col("gear")},
+                         {"n": F.count(F.lit(1)).cast("double"), "s1": F.sum(rpm), "s2": F.sum(rpm * rpm)},
+                         ["gear"], [F.sum("n").alias("n"), F.sum("s1").alias("s1"), F.sum("s2").alias("s2")])
+    mean = F.col("s1") / F.col("n")
+    variance = F.greatest(F.col("s2") / F.col("n") - mean * mean, F.lit(0.0))
+    stats = parts.select("gear", mean.alias("rpm_mean"), F.sqrt(variance).alias("rpm_std"))
     # The per-gear statistics are small; adaptive execution broadcasts them
     # at run time once their real size is known.
+    rows = base.enriched(spark, data_dir).where(usable)
     z = (F.col("rpm") - F.col("rpm_mean")) / F.col("rpm_std")
     return (rows.join(stats, "gear").where(F.col("rpm_std") > 0)
             .select("event_id", "car_id", "event_time", "gear", "rpm", "rpm_mean", "rpm_std",
