@@ -41,19 +41,22 @@ def bound(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
-def shingles(text: Column, size: int) -> Column:
+def runs(tokens: Column, size: int) -> Column:
     """64-bit hashes of all runs of ``size`` words, in order.
 
-    A shorter text counts as one run of all its words; no words give no runs.
+    Fewer words count as one run; no words give no runs.  ``tokens`` is read once
+    per position and should be bound.
     """
-    def runs(tokens: Column) -> Column:
-        return (F.when(F.size(tokens) >= size, F.transform(
-                    F.sequence(F.lit(0), F.size(tokens) - size),
-                    lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(size)])))
-                .when(F.size(tokens) > 0, F.array(F.xxhash64(tokens)))
-                .otherwise(F.array().cast("array<bigint>")))
-
-    return bound(words(text), runs)
+    return (F.when(F.size(tokens) >= size, F.transform(
+                F.sequence(F.lit(0), F.size(tokens) - size),
+                lambda i: F.xxhash64(*[F.get(tokens, i + k) for k in range(size)])))
+            .when(F.size(tokens) > 0, F.array(F.xxhash64(tokens)))
+            .otherwise(F.array().cast("array<bigint>")))
+
+
+def shingles(text: Column, size: int) -> Column:
+    """Hashes of all runs of ``size`` words of a text."""
+    return bound(words(text), lambda tokens: runs(tokens, size))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

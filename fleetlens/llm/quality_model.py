@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import stored
+from fleetlens.llm.common import field, packed, stored
 from fleetlens.llm.quality_rules import UPPER_BOUNDS, text_figures
 
 TRAINING_ROWS = 20_000
@@ -117,8 +117,8 @@ def scored(docs: DataFrame, labels: DataFrame, threshold: float = 0.3, training_
     ``training_rows`` labelled others, those with the smallest hashes; all documents are scored.  The score
     reads the text alone.  Without usable labels every score is one half.  Null text counts as empty.
     """
-    columns = [F.col("row.doc_id").alias("doc_id"), *[F.col(k).cast("double").alias(k) for k in FIGURES]]
-    figures = stored(text_figures(docs).select(columns), "text-figures")
+    figures = packed(docs).select(field("doc_id").alias("doc_id"), text_figures(field("text")).alias("f"))
+    figures = stored(figures.select("doc_id", *[F.col("f")[k].cast("double").alias(k) for k in FIGURES]), "text-figures")
     known = labels.select(F.col("doc_id").alias("labelled"), F.col("quality").cast("double").alias("label")).dropna()
     rows = (figures.where(remainder(5) != 0).join(known, F.col("doc_id") == F.col("labelled"))
             .orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(training_rows).select("label", *FIGURES).collect())

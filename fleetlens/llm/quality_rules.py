@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import bound, field, packed, shingles, words
+from fleetlens.llm.common import bound, field, packed, runs, stored, words
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
@@ -37,6 +37,11 @@ UPPER_BOUNDS = {
 }
 
 
+# Least and greatest accuracy of a rule's votes on good and on bad documents.  No rule can
+# find most bad documents, because each looks for one kind of fault.
+RIGHT_ON_GOOD, RIGHT_ON_BAD = (0.995, 0.9999), (0.02, 0.6)
+
+
 @dataclass(frozen=True)
 class RuleModel:
     """Share of good documents, and each rule's chance to be right about either kind."""
@@ -46,41 +51,52 @@ class RuleModel:
     right_on_bad: dict[str, float]
 
 
-def text_figures(docs: DataFrame) -> DataFrame:
-    """Add the figures that the rules read, next to the packed input row.
-
-    Null text counts as empty: all figures are 0 and ``base_failed`` is true.
-    """
-    text = F.coalesce(field("text"), F.lit(""))
-    tokens = F.col("tokens")
-    df = packed(docs).select(
-        "row", words(field("text")).alias("tokens"),
-        F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
-        (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).cast("long").alias("n_symbols"),
-        F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_capitals"),
-        (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).alias("n_exclamations"))
-    df = df.select(
-        "row", "n_symbols", "n_capitals", "n_exclamations",
-        F.size("tokens").cast("long").alias("n_words"),
-        F.length(F.array_join("tokens", "")).cast("long").alias("word_chars"),
-        F.size("lines").alias("n_lines"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-        F.size(F.filter(tokens, lambda w, i: w == F.get(tokens, i - 1))).alias("n_same_word"),
-        shingles(field("text"), WINDOW).alias("runs"))
-    return df.withColumn("n_repeat_words", words_in_repeated_runs(df)).select(
-        "row", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        ((F.col("n_words") < MIN_WORDS)
-         | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))).alias("base_failed"),
-        *[figure.alias(name) for name, figure in rule_figures().items()])
-
-
-def words_in_repeated_runs(df: DataFrame) -> Column:
+def text_figures(text: Column) -> Column:
+    """The figures that the rules read, as one struct; null text counts as empty."""
+    def parts(text: Column) -> Column:
+        return F.struct(
+            words(text).alias("tokens"),
+            F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")).alias("lines"),
+            (F.length(text) - F.length(F.regexp_replace(text, SYMBOLS, ""))).alias("n_symbols"),
+            F.length(F.regexp_replace(text, r"\P{Lu}+", "")).alias("n_capitals"),
+            (F.length(text) - F.length(F.replace(text, F.lit("!"), F.lit("")))).alias("n_exclamations"))
+
+    def counts(p: Column) -> Column:
+        tokens, lines = p["tokens"], p["lines"]
+        return F.struct(
+            F.size(tokens).cast("long").alias("n_words"),
+            F.length(F.array_join(tokens, "")).cast("long").alias("word_chars"),
+            p["n_symbols"].cast("long").alias("n_symbols"),
+            (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines"),
+            F.when(F.size(tokens) < WINDOW, F.lit(0).cast("long")).otherwise(
+                bound(runs(tokens, WINDOW), words_in_repeated_runs)).alias("n_repeat_words"),
+            F.size(F.filter(tokens, lambda w, i: w == F.get(tokens, i - 1))).alias("n_same_word"),
+            F.size(lines).alias("n_lines"), p["n_capitals"], p["n_exclamations"])
+
+    def shares(c: Column) -> Column:
+        chars, count = F.greatest(c["word_chars"], F.lit(1)), F.greatest(c["n_words"], F.lit(1))
+        return F.struct(
+            *[c[k].alias(k) for k in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
+            ((c["n_words"] < MIN_WORDS)
+             | (100 * c["n_repeat_words"] > MAX_REPEATED_PERCENT * c["n_words"])).alias("base_failed"),
+            (c["n_symbols"] / chars).alias("symbols"),
+            (c["n_capitals"] / chars).alias("capitals"),
+            (c["n_exclamations"] / chars).alias("exclamations"),
+            (c["n_repeat_words"] / count).alias("repeated_words"),
+            (c["n_dup_lines"] / F.greatest(c["n_lines"], F.lit(1))).alias("repeated_lines"),
+            (c["word_chars"] / count).alias("word_length"),
+            (c["n_same_word"] / count).alias("same_word"))
+
+    return bound(bound(bound(F.coalesce(text, F.lit("")), parts), counts), shares)
+
+
+def words_in_repeated_runs(found: Column) -> Column:
     """Words covered by five-word runs that occur twice or more in the text.
 
     Sorting (hash, position) pairs brings equal runs together; most texts repeat
     nothing and skip the sort.
     """
-    pairs = F.sort_array(F.transform(F.col("runs"), lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
+    pairs = F.sort_array(F.transform(found, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
 
     def starts(ordered: Column) -> Column:
         repeated = F.filter(ordered, lambda x, k: x["h"].eqNullSafe(F.get(ordered, k - 1)["h"])
@@ -93,55 +109,43 @@ def words_in_repeated_runs(df: DataFrame) -> Column:
                                                  i.alias("last")),
                            lambda s: s["n"])
 
-    has_repeats = F.size(F.array_distinct("runs")) < F.size("runs")
-    return F.when(has_repeats, bound(pairs, lambda x: covered(starts(x)))).otherwise(0).cast("long")
-
+    return F.when(F.size(F.array_distinct(found)) == F.size(found), 0).otherwise(
+        bound(pairs, lambda ordered: covered(starts(ordered)))).cast("long")
 
-def rule_figures() -> dict[str, Column]:
-    chars, count = F.greatest("word_chars", F.lit(1)), F.greatest("n_words", F.lit(1))
-    return {
-        "symbols": F.col("n_symbols") / chars,
-        "capitals": F.col("n_capitals") / chars,
-        "exclamations": F.col("n_exclamations") / chars,
-        "repeated_words": F.col("n_repeat_words") / count,
-        "repeated_lines": F.col("n_dup_lines") / F.greatest("n_lines", F.lit(1)),
-        "word_length": F.col("word_chars") / count,
-        "same_word": F.col("n_same_word") / count,
-    }
 
-
-def vote(rule: str) -> Column:
+def vote(figures: Column, rule: str) -> Column:
     good_to, bad_from = UPPER_BOUNDS[rule]
-    return F.when(F.col(rule) <= good_to, 1).when(F.col(rule) >= bad_from, -1).otherwise(0)
+    return F.when(figures[rule] <= good_to, 1).when(figures[rule] >= bad_from, -1).otherwise(0)
 
 
 def fit_rules(figures: DataFrame, rounds: int = 200) -> RuleModel:
     """Estimate the rules' accuracies by expectation-maximisation over all vote patterns.
 
-    Both kinds start as equally trusted rules, right four times in five; a weak
-    prior keeps accuracies off 0 and 1, and a rule never counts as worse than chance, which
-    also settles which of the two classes is the good one.
+    Each rule looks for one kind of fault, so it may well call a text with another fault
+    good, but its limits are set so that it hardly ever calls a good text bad.  That is what the bounds say;
+    they also settle which of the two classes is the good one.
     """
     rules = list(UPPER_BOUNDS)
     patterns = [(tuple(r[k] for k in rules), r["count"]) for r in
-                figures.groupBy(*[vote(k).alias(k) for k in rules]).count().collect()]
-    share, on_good, on_bad = 0.5, dict.fromkeys(rules, 0.8), dict.fromkeys(rules, 0.8)
+                figures.groupBy(*[vote(F.col("f"), k).alias(k) for k in rules]).count().collect()]
+    share, on_good, on_bad = 0.8, dict.fromkeys(rules, RIGHT_ON_GOOD[0]), dict.fromkeys(rules, 0.3)
     for _ in range(rounds):
         model = RuleModel(share, on_good, on_bad)
         weighted = [(votes, n, _posterior(model, rules, votes)) for votes, n in patterns]
         total = sum(n for _, n, _ in weighted)
         new_share = (1 + sum(n * p for _, n, p in weighted)) / (2 + total)
-        on_good = {k: _accuracy([(v[i], n * p) for v, n, p in weighted], 1) for i, k in enumerate(rules)}
-        on_bad = {k: _accuracy([(v[i], n * (1 - p)) for v, n, p in weighted], -1) for i, k in enumerate(rules)}
+        on_good = {k: _accuracy([(v[i], n * p) for v, n, p in weighted], 1, RIGHT_ON_GOOD) for i, k in enumerate(rules)}
+        on_bad = {k: _accuracy([(v[i], n * (1 - p)) for v, n, p in weighted], -1, RIGHT_ON_BAD)
+                  for i, k in enumerate(rules)}
         done, share = abs(new_share - share) < 1e-9, new_share
         if done:
             break
     return RuleModel(share, on_good, on_bad)
 
 
-def _accuracy(votes: list[tuple[int, float]], right: int) -> float:
-    hit = 4 + sum(w for v, w in votes if v == right)
-    return min(0.999, max(0.5, hit / (5 + sum(w for v, w in votes if v))))
+def _accuracy(votes: list[tuple[int, float]], right: int, bounds: tuple[float, float]) -> float:
+    hit = 1 + sum(w for v, w in votes if v == right)
+    return min(bounds[1], max(bounds[0], hit / (2 + sum(w for v, w in votes if v))))
 
 
 def _weights(model: RuleModel, rule: str) -> tuple[float, float]:
@@ -157,34 +161,30 @@ def _posterior(model: RuleModel, rules: list[str], votes: tuple[int, ...]) -> fl
     return 1 / (1 + math.exp(-max(-500.0, min(500.0, odds))))
 
 
-def quality_probability(model: RuleModel) -> Column:
-    """Posterior probability that a document with these figures is good."""
+def verdict(figures: Column, model: RuleModel) -> Column:
+    """Posterior probability that a document with these figures is good, and whether it is kept."""
     odds = F.lit(math.log(model.good_share / (1 - model.good_share)))
     for rule in UPPER_BOUNDS:
         good, bad = _weights(model, rule)
-        odds = odds + F.when(vote(rule) == 1, good).when(vote(rule) == -1, bad).otherwise(0.0)
-    return 1 / (1 + F.exp(-odds))
+        odds = odds + F.when(vote(figures, rule) == 1, good).when(vote(figures, rule) == -1, bad).otherwise(0.0)
+    return F.struct((1 / (1 + F.exp(-odds))).alias("quality"), (~figures["base_failed"] & (odds >= 0)).alias("kept"))
 
 
-def judged(docs: DataFrame) -> DataFrame:
-    """The packed rows of ``docs`` with figures, ``quality`` (0 to 1) and ``kept``.
+def keep_good(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, with their own columns.
 
-    Repeated rows are judged alike and all returned; an empty table gives an
-    empty result.  Documents with under ten words, or with over a fifth of
-    their words in repeated runs, are never kept.
+    Repeated rows are judged alike and all returned; an empty table gives an empty result.  Documents with under
+    ten words, or with over a fifth of their words in repeated runs, are never kept.
     """
-    figures = text_figures(docs)
-    scored = figures.withColumn("quality", quality_probability(fit_rules(figures)))
-    return scored.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= 0.5))
-
-
-def keep_good(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, with their own columns."""
-    return judged(docs).where("kept").select("row.*")
+    figures = packed(docs).select("row", text_figures(field("text")).alias("f"))
+    model = fit_rules(figures)
+    return figures.where(bound(F.col("f"), lambda f: verdict(f, model))["kept"]).select("row.*")
 
 
 def rule_report(docs: DataFrame) -> DataFrame:
-    """One row per document: its figures, whether a base limit failed, and the verdict."""
-    return judged(docs).select(
-        field("doc_id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        "base_failed", "kept", "quality")
+    """One row per document: its figures, whether a base limit failed, and the verdict as in ``keep_good``."""
+    figures = stored(packed(docs).select(field("doc_id").alias("doc_id"), text_figures(field("text")).alias("f")),
+                     "text-figures")
+    return figures.select(
+        "doc_id", "f.n_words", "f.word_chars", "f.n_symbols", "f.n_dup_lines", "f.n_repeat_words", "f.base_failed",
+        verdict(F.col("f"), fit_rules(figures)).alias("v")).select("*", "v.kept", "v.quality").drop("v")
