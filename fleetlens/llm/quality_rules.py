@@ -39,7 +39,7 @@ UPPER_BOUNDS = {
 
 # Least and greatest accuracy of a rule's votes on good and on bad documents.  No rule can
 # find most bad documents, because each looks for one kind of fault.
-RIGHT_ON_GOOD, RIGHT_ON_BAD = (0.995, 0.9999), (0.02, 0.6)
+RIGHT_ON_GOOD, RIGHT_ON_BAD = (0.998, 0.9999), (0.02, 0.6)
 
 
 @dataclass(frozen=True)
