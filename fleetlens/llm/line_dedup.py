@@ -47,6 +47,18 @@ def match_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
+def shared_start(a: str, b: str) -> int:
+    """Length of the common prefix, by halving."""
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if a[low:middle] == b[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
 def edits_within(a: str, b: str, most: int) -> bool:
     """Whether at most ``most`` edits turn ``a`` into ``b``.
 
@@ -55,10 +67,10 @@ def edits_within(a: str, b: str, most: int) -> bool:
     """
     if abs(len(a) - len(b)) > most:
         return False
-    head = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
-    a, b = a[head:], b[head:]
-    tail = next((i for i, (x, y) in enumerate(zip(reversed(a), reversed(b))) if x != y), min(len(a), len(b)))
-    a, b = a[:len(a) - tail], b[:len(b) - tail]
+    head = shared_start(a, b)
+    a, b = a[head:][::-1], b[head:][::-1]
+    tail = shared_start(a, b)
+    a, b = a[tail:], b[tail:]
     band = (1 << 2 * most + 1) - 1
     reach = [((1 << e + 1) - 1) << most for e in range(most + 1)]
     for i, char in enumerate(a):
