@@ -19,6 +19,7 @@ from fleetlens.llm.pairs import Joined, blocks, components
 EDITS = 2
 MIN_CHARS = 20
 CELL_ROWS = 500
+NO_CHARACTER = "\ud800"  # half a surrogate pair, which no text holds
 
 
 def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
@@ -73,8 +74,10 @@ def edits_within(a: str, b: str, most: int) -> bool:
     a, b = a[tail:], b[tail:]
     band = (1 << 2 * most + 1) - 1
     reach = [((1 << e + 1) - 1) << most for e in range(most + 1)]
+    padded = NO_CHARACTER * most + b + NO_CHARACTER * (len(a) + most)
     for i, char in enumerate(a):
-        equal = sum(1 << d for d in range(2 * most + 1) if 0 <= i + d - most < len(b) and b[i + d - most] == char)
+        window = padded[i:i + 2 * most + 1]
+        equal = sum(1 << d for d, other in enumerate(window) if other == char) if char in window else 0
         fresh = [reach[0] & equal]
         for e in range(1, most + 1):
             fresh.append((reach[e] & equal | reach[e - 1] | reach[e - 1] >> 1 | fresh[e - 1] << 1) & band)
