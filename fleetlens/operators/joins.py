@@ -2,7 +2,7 @@
 
 Model and colour dimensions are literal lists and stay tiny; the fleet grows
 with the data (about one car per hundred messages).  A dimension is broadcast
-only after counting at most ``max_rows + 1`` of its rows; beyond the bound the
+only after its rows were counted; beyond the bound the
 join shuffles on its key, and adaptive execution splits skewed key partitions
 (a single test-rig car can send a large share of all readings).
 """
@@ -31,15 +31,14 @@ _CHECKED_LIMIT = 256
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
     """True when ``df`` holds no more than ``max_rows`` rows.
 
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap however large
-    the table is.  The outcome is remembered per plan and input file listing.
+    A plain count moves one number per task and reads no columns.  The outcome is remembered per plan and input file listing.
     """
     key = (df.sparkSession.sparkContext.applicationId, df.semanticHash(),
            hash(tuple(sorted(df.inputFiles()))), max_rows)
     if key in _CHECKED:
         _CHECKED.move_to_end(key)
         return _CHECKED[key]
-    small = df.limit(max_rows + 1).count() <= max_rows
+    small = df.count() <= max_rows
     _CHECKED[key] = small
     while len(_CHECKED) > _CHECKED_LIMIT:
         _CHECKED.popitem(last=False)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
+from fleetlens.session import new_run_dir
 
 # Default model rows of the literal model dimension: (model_id, car_brand, car_model).
 DEFAULT_CAR_MODELS = [
@@ -43,8 +44,14 @@ def reject_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def store_dimension(df: DataFrame, path: str, required: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing the previous version."""
-    reject_nulls(df, required).write.mode("overwrite").parquet(path)
+    """Write ``df`` to ``path`` as Parquet, replacing the previous version.
+
+    The new rows are computed, checked and stored aside first, so a null or a failing source leaves
+    the previous version as it was.
+    """
+    aside = new_run_dir(df.sparkSession, "dimension")
+    reject_nulls(df, required).write.parquet(aside)
+    df.sparkSession.read.schema(df.schema).parquet(aside).write.mode("overwrite").parquet(path)
 
 
 def read_dimension(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

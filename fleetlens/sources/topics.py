@@ -158,9 +158,12 @@ def from_offsets(messages: DataFrame, starting_offsets: str | dict) -> DataFrame
 
 
 def sensor_topic_of(data_dir: str, min_partitions: int | None = None) -> SensorTopic:
-    """The offline sensor topic export stored as ``sensor_messages.parquet``."""
-    return SensorTopic(path=data_dir, path_glob="sensor_messages.parquet",
-                       min_partitions=min_partitions)
+    """The offline sensor topic export stored as ``sensor_messages.parquet``, one file or a folder of them.
+
+    A stream source takes a folder or a pattern, not one file, so the name is written as a pattern
+    that matches itself alone.
+    """
+    return SensorTopic(path=f"{data_dir}/sensor_messages.parque[t]", min_partitions=min_partitions)
 
 
 def export_topic(spark: SparkSession, data_dir: str) -> SensorTopic:

@@ -54,5 +54,5 @@ class ResultTable:
 def console_writer(stream: DataFrame, mode: str, checkpoint: str | None = None) -> DataStreamWriter:
     """Print the whole result, untruncated, on every trigger."""
     w = (stream.writeStream.outputMode(mode).format("console")
-         .option("truncate", False).option("numRows", 1_000_000))
+         .option("truncate", False).option("numRows", 2**31 - 1))
     return w.option("checkpointLocation", checkpoint) if checkpoint else w

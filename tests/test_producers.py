@@ -80,3 +80,11 @@ def test_tick_stream_matches_batch_generator_across_restarts(spark):
     gen.run_to_end(spark, cars)                     # a finished stream adds nothing
     got = producers.decode_published(gen.messages(spark))
     assert_same_rows(rows_of_spark(got), rows_of_spark(generate_readings(cars, 25)))
+
+
+def test_failed_build_keeps_the_stored_dimension(spark, tmp_path):
+    path = str(tmp_path / "colors")
+    before = dimensions.build_car_colors(spark, path).count()
+    with pytest.raises(Exception, match="null value"):
+        dimensions.build_car_colors(spark, path, [(1, "Black"), (2, None)])
+    assert spark.read.parquet(path).count() == before

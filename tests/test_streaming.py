@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlens import schemas
+from fleetlens.functions.decode import decode_messages
 from fleetlens.functions.encode import encode_rows
 from fleetlens.plans import base, pipeline
 from fleetlens.session import new_run_dir
@@ -186,3 +187,31 @@ def test_large_fleet_is_cached_by_car_for_streams(spark):
         assert "hashpartitioning(car_id" in plan_text(fleet, "simple")
     finally:
         fleet.unpersist()
+
+
+def test_jobs_read_a_topic_stored_as_a_folder_of_files(spark, data_root, tmp_path):
+    source = os.path.join(data_root, "sf0.001")
+    for name in ("cars", "car_models", "car_colors"):
+        os.symlink(os.path.join(source, f"{name}.parquet"), tmp_path / f"{name}.parquet")
+    spark.read.parquet(os.path.join(source, "sensor_messages.parquet")).repartition(6).write.parquet(
+        str(tmp_path / "sensor_messages.parquet"))
+    for job in (flows.alert_flow_fused, stateful.live_car_status, stateful.land_sensor_topic):
+        one, many = job(spark, source), job(spark, str(tmp_path))
+        assert sorted(map(str, one.collect())) == sorted(map(str, many.collect())) != []
+
+
+def test_stream_dedup_loses_no_event_over_several_batches(spark, data_root, tmp_path):
+    messages = spark.read.parquet(os.path.join(data_root, "sf0.001", "sensor_messages.parquet"))
+    times = [r[0] for r in messages.select("arrival_time").orderBy("arrival_time").collect()]
+    bounds = [times[i * len(times) // 6] for i in range(6)] + [None]
+    for low, high in zip(bounds, bounds[1:]):
+        lot = messages.where(F.col("arrival_time") >= low)
+        (lot.where(F.col("arrival_time") < high) if high else lot).coalesce(1).write.mode("append").parquet(
+            str(tmp_path / "topic"))
+    source = SensorTopic(path=str(tmp_path / "topic"))
+    readings = decode_messages(source.read_stream(spark, max_files_per_trigger=1))
+    (stateful.deduplicated_stream(readings).writeStream.format("parquet").option("path", str(tmp_path / "out"))
+     .option("checkpointLocation", str(tmp_path / "checkpoint")).trigger(availableNow=True).start().awaitTermination())
+    events = {r[0] for r in decode_messages(messages).select("event_id").collect()}
+    rows = [r[0] for r in spark.read.parquet(str(tmp_path / "out")).select("event_id").collect()]
+    assert set(rows) == events and len(rows) < messages.count()
