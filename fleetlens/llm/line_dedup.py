@@ -9,12 +9,15 @@ such a key are compared, with a banded bit-parallel edit distance.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import field, packed, shipped_if_small, stored
-from fleetlens.llm.pairs import Joined, blocks, components
+from fleetlens.llm.pairs import Joined, blocks, components, whole_cells
 
 EDITS = 2
 MIN_CHARS = 20
@@ -87,19 +90,32 @@ def edits_within(a: str, b: str, most: int) -> bool:
     return bool(reach[most] >> len(b) - len(a) + most & 1)
 
 
-def link_lines(cell: pd.DataFrame, edits: int) -> pd.DataFrame:
-    """Links that connect the cell's similar lines; pairs already connected are not compared."""
-    ids, lines, own = cell["line_id"].tolist(), cell["line"].tolist(), cell["own"].tolist()
-    segments = cell["own_segment"].tolist()
+def letter_counts(lines: list[str]) -> np.ndarray:
+    """How often each line has characters of each of 32 kinds (code point modulo 32)."""
+    points = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32) % 32
+    rows = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
+    counts = np.bincount(rows * 32 + points, minlength=len(lines) * 32).reshape(-1, 32)
+    return np.minimum(counts, 2**14).astype(np.int16)
+
+
+def link_lines(cell: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
+    """Links that connect the cell's similar lines; pairs already connected are not compared.
+
+    One edit changes the letter counts by two at most, which rules out most other pairs at once.
+    """
+    ids, lines, own, segments = (cell[c].to_numpy() for c in ("line_id", "line", "own", "own_segment"))
     across = cell["cell_a"].iat[0] != cell["cell_b"].iat[0]
+    letters = letter_counts(lines.tolist())
     joined, links = Joined(len(ids)), []
-    for i in range(len(ids)):
-        for j in range(i):
-            if ((segments[i] or segments[j]) and (not across or own[i] != own[j])
-                    and joined.root(i) != joined.root(j) and edits_within(lines[i], lines[j], edits)):
+    for i in range(1, len(ids)):
+        near = (segments[:i] | segments[i]) & (np.abs(letters[:i] - letters[i]).sum(axis=1) <= 2 * edits)
+        if across:
+            near &= own[:i] != own[i]
+        for j in np.flatnonzero(near).tolist():
+            if joined.root(i) != joined.root(j) and edits_within(lines[i], lines[j], edits):
                 joined.join(i, j)
                 links.append((ids[i], ids[j]))
-    return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+    return links
 
 
 def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
@@ -111,7 +127,7 @@ def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
                                 .alias("line_no", "line"))
             .where(F.col("doc_id").isNotNull() & (F.length("line") >= min_chars)
                    & F.col("line").rlike(r"[^\x20\x09-\x0D]"))
-            .withColumn("line_id", F.xxhash64("line")))
+            .withColumns({"line_id": F.xxhash64("line"), "n_chars": F.length("line")}))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:
@@ -123,7 +139,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     lines; rows that repeat a document id count as one document.
     """
     lines = long_lines(docs, min_chars)
-    keyed = lines.select("line_id", "line", F.explode(match_keys(F.col("line"), F.length("line"), edits)).alias("k")
+    keyed = lines.select("line_id", "line", F.explode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias("k")
                          ).select("line_id", "line", "k.key", "k.own_segment")
     shared = stored(keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                              F.max("own_segment").alias("found"))
@@ -131,11 +147,16 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     members = stored(keyed.join(shipped_if_small(shared, 1_000_000), "key").groupBy("key", "line_id").agg(
         F.max("own_segment").alias("own_segment"), F.first("line").alias("line")), "segment-members")
 
-    def link(cell: pd.DataFrame) -> pd.DataFrame:
-        return link_lines(cell, edits)
+    cell = ["key", "cell_a", "cell_b"]
+
+    def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for rows in whole_cells(batches, cell):
+            if found := link_lines(rows, edits):
+                yield pd.DataFrame(found, columns=["a", "b"])
 
-    links = blocks(members, "key", "line_id", CELL_ROWS).groupBy("key", "cell_a", "cell_b").applyInPandas(
-        link, "a long, b long")
+    # Most cells have two or three lines, too few for a call of their own from Spark.
+    links = (blocks(members, "key", "line_id", CELL_ROWS).repartition(*cell).sortWithinPartitions(*cell)
+             .mapInPandas(link, "a long, b long"))
     linked = shipped_if_small(stored(components(links), "line-classes"))
     placed = lines.select("line_id", "doc_id", "line_no").join(linked, F.col("line_id") == linked["id"], "left")
     placed = stored(placed.select(F.coalesce("component", "line_id").alias("class_id"), "doc_id", "line_no"),

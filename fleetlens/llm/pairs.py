@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +32,23 @@ def blocks(members: DataFrame, key: str, member: str, rows: int, weight: str | N
             .drop("other", "parts"))
 
 
+def whole_cells(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The cells of rows that are sorted by ``keys``, one at a time, also where a cell spans several batches."""
+    rest = None
+    for batch in batches:
+        if rest is not None:
+            batch = pd.concat([rest, batch], ignore_index=True)
+        if not len(batch):
+            continue
+        values = batch[keys].to_numpy()
+        starts = [0, *(np.flatnonzero((values[1:] != values[:-1]).any(axis=1)) + 1)]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.iloc[start:end]
+        rest = batch.iloc[starts[-1]:]
+    if rest is not None:
+        yield rest
+
+
 class Joined:
     """Union-find over positions 0 to n - 1."""
 
