@@ -25,30 +25,23 @@ CELL_ROWS = 500
 NO_CHARACTER = "\ud800"  # half a surrogate pair, which no text holds
 
 
-def segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
-    """Start (from 1) and length of a segment; the last ones take what division leaves over."""
-    short = F.floor(length / (edits + 1)).cast("int")
-    longer = length - short * (edits + 1)
-    plain = edits + 1 - longer                       # segments of the short length come first
-    return (1 + short * number + F.greatest(F.lit(0), number - plain)).cast("int"), \
-        (short + F.when(F.lit(number) >= plain, 1).otherwise(0)).cast("int")
-
-
 def match_keys(line: Column, length: Column, edits: int) -> Column:
-    """Keys under which a line is found: its own segments, and substrings that may be segments of a line shorter by up to ``edits``.
+    """Keys under which a line is found, as an array of hashes.
 
-    A segment with ``number`` segments before it moves by ``number`` places at most, counted from the left
-    end, and by ``edits - number`` counted from the right end.
+    First come the line's own ``edits + 1`` segments, then the substrings that may be segments of a line shorter by
+    up to ``edits``.  A segment with ``number`` segments before it moves by ``number`` places at most, counted
+    from the left end, and by ``edits - number`` counted from the right end.
     """
-    keys = []
-    for less in range(edits + 1):
-        for number in range(edits + 1):
-            start, size = segment(length - less, number, edits)
-            for move in range(max(-number, less - (edits - number)), min(number, less + edits - number) + 1):
-                keys.append(F.struct(
-                    F.xxhash64(length - less, F.lit(number), F.substring(line, start + move, size)).alias("key"),
-                    F.lit(less == 0 and move == 0).alias("own_segment")))
-    return F.array(*keys)
+    def key(less: int, number: int, move: int) -> Column:
+        start, end = (F.call_function("div", (length - less) * k, F.lit(edits + 1)).cast("int")
+                      for k in (number, number + 1))
+        return F.xxhash64(length - less, F.lit(number), F.substring(line, start + (1 + move), end - start))
+
+    own = [(0, number, 0) for number in range(edits + 1)]
+    others = [(less, number, move) for less in range(edits + 1) for number in range(edits + 1)
+              for move in range(max(-number, less - (edits - number)), min(number, less + edits - number) + 1)
+              if less or move]
+    return F.array(*[key(*place) for place in own + others])
 
 
 def shared_start(a: str, b: str) -> int:
@@ -139,8 +132,8 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     lines; rows that repeat a document id count as one document.
     """
     lines = long_lines(docs, min_chars)
-    keyed = lines.select("line_id", "line", F.explode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias("k")
-                         ).select("line_id", "line", "k.key", "k.own_segment")
+    keyed = lines.select("line_id", "line", F.posexplode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias(
+        "place", "key")).select("line_id", "line", "key", (F.col("place") <= edits).alias("own_segment"))
     shared = stored(keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                              F.max("own_segment").alias("found"))
                     .where("found and low <> high").select("key"), "shared-segments")
