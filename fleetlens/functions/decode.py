@@ -28,6 +28,9 @@ from fleetlens.schemas import READING_FIELDS
 PARSE_SCHEMA = ("event_id variant, event_time variant, car_id bigint, "
                 "speed int, rpm int, gear int")
 
+# Without these, Spark's reader also takes 'single quotes' and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Accepted event-time spellings.
 SPACE_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
 ISO_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
@@ -48,15 +51,22 @@ def parse_event_time(text: Column) -> Column:
                   F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss.SSSX"))))
 
 
+def ends_object(payload: Column) -> Column:
+    """Whether nothing but white space follows the last closing brace."""
+    return F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
+
+
 def decode_payload_columns(df: DataFrame, payload: str = "payload",
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Replace the payload column by the six reading fields.
 
     ``keep`` lists the columns carried through unchanged (such as the topic
     position).  The parse runs inside a generator so the optimizer cannot copy
-    it once per field reference.
+    it once per field reference.  The parser stops at the end of the object, so
+    text after it is ruled out beforehand.
     """
-    parsed = df.select(*keep, F.inline(F.array(F.from_json(F.col(payload), PARSE_SCHEMA))))
+    parsed = df.select(*keep, F.inline(F.array(
+        F.from_json(F.when(ends_object(F.col(payload)), F.col(payload)), PARSE_SCHEMA, STRICT_JSON))))
     return parsed.select(
         *keep,
         json_string(F.col("event_id")).alias("event_id"),
@@ -93,6 +103,6 @@ def quarantine_reason(payload: Column) -> Column:
         c = field.isNull() | F.is_variant_null(field)
         missing = c if missing is None else (missing | c)
     return (F.when(payload.isNull(), F.lit("null_payload"))
-            .when(doc.isNull() | ~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not_object"))
+            .when(doc.isNull() | ~ends_object(payload) | ~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not_object"))
             .when(missing, F.lit("missing_field"))
             .otherwise(F.lit("bad_type")))

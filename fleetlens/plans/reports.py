@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import expected_gear
 from fleetlens.functions.timecols import utc_date, utc_hour
+from fleetlens.operators.joins import DIMENSION_BROADCAST_MAX_ROWS, maybe_broadcast
 from fleetlens.operators.rollups import counted_if, fleet_rollup, greatest_of, total
 from fleetlens.plans import base
+from fleetlens.session import new_run_dir
 
 
 def _rollup(spark: SparkSession, data_dir: str, reading_keys: dict, partial: dict,
@@ -188,8 +190,11 @@ def rpm_zscore_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0)
     mean = F.col("s1") / F.col("n")
     variance = F.greatest(F.col("s2") / F.col("n") - mean * mean, F.lit(0.0))
     stats = parts.select("gear", mean.alias("rpm_mean"), F.sqrt(variance).alias("rpm_std"))
-    # The per-gear statistics are small; adaptive execution broadcasts them
-    # at run time once their real size is known.
+    # Stored first, so that their real size decides whether every task gets a
+    # copy; readings are then not shuffled by gear, which has few values.
+    path = new_run_dir(spark, "rpm-per-gear")
+    stats.write.parquet(path)
+    stats = maybe_broadcast(spark.read.schema(stats.schema).parquet(path), DIMENSION_BROADCAST_MAX_ROWS)
     rows = base.enriched(spark, data_dir).where(usable)
     z = (F.col("rpm") - F.col("rpm_mean")) / F.col("rpm_std")
     return (rows.join(stats, "gear").where(F.col("rpm_std") > 0)

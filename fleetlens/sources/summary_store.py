@@ -3,10 +3,10 @@
 Layout under the store's root:
 
 * ``versions/v=<n>/`` - one complete summary per merge, as Parquet;
-* ``ledger/slice=<key>/`` - one small record per merged slice naming the
-  version it produced.  Writing the record is the commit: a merge that stops
-  before it leaves the previous version current, and rerunning the slice
-  writes the same version again.
+* ``ledger/merge=<n>/`` - one small record per merge: the slice, the version
+  that it produced, and the last topic offset merged of each partition.
+  Writing the record is the commit: a merge that stops before it leaves the
+  previous version current, and rerunning it writes the same version again.
 
 Merging adds counts and takes the greater of maxima, so a late alert simply
 updates its older window.  Each version is read back from files, so no lineage
@@ -28,7 +28,8 @@ MAX_COLUMNS = ("maximum_speed", "maximum_gear", "maximum_rpm")
 KEY = ("window_start", "window_end")
 
 LEDGER_SCHEMA = T.StructType([T.StructField("slice", T.StringType()),
-                              T.StructField("version", T.LongType())])
+                              T.StructField("version", T.LongType()),
+                              T.StructField("offsets", T.MapType(T.IntegerType(), T.LongType()))])
 
 
 def merge_summaries(stored: DataFrame, update: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ class SummaryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
-        self._entries: list[tuple[str, int]] | None = None
+        self._entries: list[tuple[str, int, dict[int, int]]] | None = None
 
     @property
     def _ledger(self) -> str:
@@ -55,35 +56,38 @@ class SummaryStore:
     def _version_path(self, version: int) -> str:
         return os.path.join(self.root, "versions", f"v={version:06d}")
 
-    def ledger(self) -> list[tuple[str, int]]:
-        """Merged slices and the versions they produced (one small row per
-        slice), read once and then kept up to date by :meth:`merge`."""
+    def ledger(self) -> list[tuple[str, int, dict[int, int]]]:
+        """Merged slices, the versions they produced and the offsets they reached
+        (one small row per merge), read once and then kept up to date by :meth:`merge`."""
         if self._entries is None:
             stored = read_if_present(self.spark, self._ledger, LEDGER_SCHEMA)
             rows = [] if stored is None else stored.collect()
-            self._entries = sorted(((r["slice"], r["version"]) for r in rows), key=lambda r: r[1])
+            self._entries = sorted(((r["slice"], r["version"], r["offsets"] or {}) for r in rows),
+                                   key=lambda r: r[1])
         return list(self._entries)
 
-    def merged_slices(self) -> set[str]:
-        return {s for s, _ in self.ledger()}
+    def merged_offsets(self, slice_key: str) -> dict[int, int]:
+        """The last merged offset of each topic partition in a slice; empty before its first merge."""
+        reached: dict[int, int] = {}
+        for key, _, offsets in self.ledger():
+            if key == slice_key:
+                reached.update(offsets)
+        return reached
 
     def current_version(self) -> int:
-        versions = [v for _, v in self.ledger()]
+        versions = [v for _, v, _ in self.ledger()]
         return max(versions) if versions else 0
 
     def current(self) -> DataFrame | None:
         v = self.current_version()
         return self.spark.read.parquet(self._version_path(v)) if v else None
 
-    def merge(self, slice_key: str, update: DataFrame) -> bool:
-        """Merge one slice's summary; skip (return False) if already merged."""
-        if slice_key in self.merged_slices():
-            return False
+    def merge(self, slice_key: str, update: DataFrame, offsets: dict[int, int]) -> None:
+        """Merge the summary of a slice's new messages, which end at ``offsets``."""
         stored = self.current()
         merged = update if stored is None else merge_summaries(stored, update)
         version = self.current_version() + 1
         merged.write.mode("overwrite").parquet(self._version_path(version))
-        record = self.spark.createDataFrame([(slice_key, version)], LEDGER_SCHEMA)
-        record.write.mode("overwrite").parquet(os.path.join(self._ledger, f"slice={slice_key}"))
-        self._entries = [*self.ledger(), (slice_key, version)]
-        return True
+        record = self.spark.createDataFrame([(slice_key, version, offsets)], LEDGER_SCHEMA)
+        record.write.mode("overwrite").parquet(os.path.join(self._ledger, f"merge={version:06d}"))
+        self._entries = [*self.ledger(), (slice_key, version, offsets)]

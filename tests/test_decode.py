@@ -62,7 +62,8 @@ def test_missing_and_null_fields(spark):
 @pytest.mark.parametrize("payload,reason", [
     (None, "null_payload"), ("not json", "not_object"), ("", "not_object"), ("[1, 2, 3]", "not_object"),
     ("null", "not_object"), ('{"car_id": , "speed": 80}', "not_object"), (BASE[:40], "not_object"),
-    ("{}", "missing_field"),
+    ("{}", "missing_field"), (BASE + " xyz", "not_object"), (BASE.replace('"', "'"), "not_object"),
+    (BASE.replace("3000", "NaN"), "not_object"),
 ])
 def test_unusable_payloads_give_all_null_fields(spark, payload, reason):
     r = decode(spark, [payload])[0]

@@ -1,6 +1,7 @@
 """Incremental summary maintenance and late-drop accounting."""
 
 import datetime as dt
+from types import SimpleNamespace
 
 from pyspark.sql import functions as F
 
@@ -26,6 +27,25 @@ def test_merged_summary_equals_batch_and_reruns_change_nothing(spark):
     assert len(store.ledger()) == len(days)
 
 
+def test_day_merged_before_its_end_equals_batch(spark, tmp_path):
+    d = data_dir("sf0.001")
+    tables = FleetTables(spark, d)
+    day = incremental.arrival_days(tables.messages)[0]
+    arrived = tables.messages.where(F.to_date("arrival_time") == F.lit(day))
+    part = tmp_path / "messages"
+    store = SummaryStore(spark, new_run_dir(spark, "half-day"))
+    halves = [arrived.where(F.hour("arrival_time") < 12), arrived.where(F.hour("arrival_time") >= 12)]
+    for half in halves:
+        half.write.mode("append").parquet(str(part))
+        growing = SimpleNamespace(messages=spark.read.parquet(str(part)), cars=tables.cars,
+                                  models=tables.models, colors=tables.colors)
+        assert incremental.merge_arrival_day(store, growing, day) == (half.count() > 0)
+    assert not incremental.merge_arrival_day(store, growing, day)
+    whole = SummaryStore(spark, new_run_dir(spark, "whole-day"))
+    incremental.merge_arrival_day(whole, tables, day)
+    assert_same_rows(rows_of_spark(store.current()), rows_of_spark(whole.current()))
+
+
 def test_late_drops_never_exceed_alerts_and_cover_all_windows(spark):
     d = data_dir("sf0.01")
     drops = incremental.late_alert_drops(spark, d)

@@ -12,6 +12,12 @@ def test_enrichment_broadcasts_dimensions_and_fleet(spark):
     assert "SortMergeJoin" not in plan
 
 
+def test_rpm_outliers_do_not_shuffle_readings_by_gear(spark):
+    plan = plan_text(reports.rpm_zscore_outliers(spark, data_dir("sf0.01")), "simple")
+    assert "BroadcastHashJoin [gear" in plan
+    assert "hashpartitioning(gear" not in plan
+
+
 def test_large_fleet_falls_back_to_a_shuffled_join(spark):
     from fleetlens.operators.enrich import enrich
     from fleetlens.sources.tables import FleetTables
