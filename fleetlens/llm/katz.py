@@ -8,14 +8,16 @@ more word, which has the share of tokens seen once.
 The logarithm of a text's probability is the sum over its words of the single word's value and of its
 back-off weight as context, plus a correction for every known pair.  So texts meet the tables by
 word and by pair, never all at once.  The tables and texts are handled in partitions of the
-context word's hash, one after the other, which bounds the disk that shuffles hold.
+context word's hash, one after the other, which bounds the disk that shuffles hold.  Each partition reads the
+texts twice: to count, and to score.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -24,45 +26,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlens.llm.common import field, packed, stored
-from fleetlens.llm.quality_model import remainder
 
 END, START = 0, 1       # codes of the end of a text and of its start as a context
+ALONE = 0               # stands for the context of a word by itself; the end is no context
+MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that spreads sort keys
 PARTITIONS = 3
 MIN_PAIR_COUNT = 2      # pairs seen once tell little and are left to the back-off
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
-GRAMS = "doc_id long, held_out boolean, context long, word long, n long"
+TEXTS = 200             # texts whose n-grams one task counts at a time
+
+GRAMS = "doc_id long, context long, word long, n long"
 
 
 def codes(text: bytes) -> np.ndarray:
     """64-bit hashes of the words, A-Z taken as a-z, then the end."""
-    return np.array([*map(xxhash.xxh3_64_intdigest, text.lower().split()), END], np.uint64).view(np.int64)
+    return np.array([*map(xxhash.xxh3_64_intdigest, text.lower().split()), END], np.uint64)
 
 
-def pairs_in(batches: Iterator[pd.DataFrame], part: int, parts: int, words: bool) -> Iterator[pd.DataFrame]:
-    """Distinct (context, word) pairs per text with counts, for contexts of one partition.
+def grams_in(batches: Iterator[pd.DataFrame], part: int, parts: int, by_text: bool) -> Iterator[pd.DataFrame]:
+    """Words and (context, word) pairs of one partition with counts, per text or for some texts together.
 
-    With ``words`` set, words of the partition with their counts instead, and context 0.
+    A word alone has the context 0.  It belongs to the partition of its hash, a pair to that of its context.
     """
     for batch in batches:
-        for at in range(0, len(batch), 200):
-            piece = batch.iloc[at:at + 200]
-            columns = []
-            for i, text in enumerate(piece["text"]):
-                word = codes(bytes(text))
-                context = np.concatenate([[START], word[:-1]])
-                mine = (word if words else context).view(np.uint64) % np.uint64(parts) == part
-                word, context = word[mine], np.zeros(mine.sum(), np.int64) if words else context[mine]
-                order = np.lexsort((word, context))
-                word, context = word[order], context[order]
-                new = np.ones(len(word), bool)
-                new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1])
-                first = np.flatnonzero(new)
-                columns.append((np.full(len(first), i), context[first], word[first],
-                                np.diff(np.append(first, len(word)))))
-            row, context, word, n = map(np.concatenate, zip(*columns))
-            yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[row], "held_out": piece["held_out"].to_numpy()[row],
-                                "context": context, "word": word, "n": n})
+        for at in range(0, len(batch), TEXTS):
+            piece = batch.iloc[at:at + TEXTS]
+            found = [codes(bytes(text)) for text in piece["text"]]
+            text = np.repeat(np.arange(len(found), dtype=np.uint64) * np.uint64(by_text), [len(f) for f in found])
+            word = np.concatenate(found)
+            context = np.concatenate([[np.uint64(END)], word[:-1]])
+            context[context == END] = START
+            alone, paired = (np.flatnonzero(c % np.uint64(parts) == part) for c in (word, context))
+            text, word = (np.concatenate([c[alone], c[paired]]) for c in (text, word))
+            context = np.concatenate([np.zeros(len(alone), np.uint64), context[paired]])
+            order = np.argsort((text * MIX + context) * MIX + word)
+            text, context, word = text[order], context[order], word[order]
+            new = np.ones(len(word), bool)
+            new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (text[1:] != text[:-1])
+            first = np.flatnonzero(new)
+            yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[text[first].astype(int)],
+                                "context": context[first].view(np.int64), "word": word[first].view(np.int64),
+                                "n": np.diff(np.append(first, len(word)))})
 
 
 def discounts(counts: dict[int, int], least: int) -> dict[int, float]:
@@ -100,29 +105,31 @@ def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> D
     """
     texts = packed(docs).select(field("doc_id").cast("long").alias("doc_id"),
                                 F.coalesce(field("text"), F.lit("")).cast("binary").alias("text"))
-    texts = texts.where("doc_id is not null").withColumn("held_out", held_out)
-
-    def grams(part: int, parts: int, words: bool) -> DataFrame:
-        return texts.mapInPandas(partial(pairs_in, part=part, parts=parts, words=words), GRAMS)
-
-    single = stored(grams(0, 1, True).where("not held_out").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    texts = texts.where("doc_id is not null")
+    training = texts.where(~held_out)
+
+    def grams(of: DataFrame, part: int, by_text: bool) -> DataFrame:
+        return of.mapInPandas(partial(grams_in, part=part, parts=partitions, by_text=by_text), GRAMS)
+
+    counted = [stored(grams(training, part, False).groupBy("context", "word").agg(F.sum("n").alias("n"))
+                      .where((F.col("context") == ALONE) | (F.col("n") >= MIN_PAIR_COUNT)), "gram-counts")
+               for part in range(partitions)]
+    words = [c.where(F.col("context") == ALONE).select("word", "n") for c in counted]
+    pairs = [c.where(F.col("context") != ALONE) for c in counted]
+    single = stored(reduce(DataFrame.union, words), "word-counts")
     size = single.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    seen_once, starts = histogram(single)[1], texts.where("not held_out").count()
+    # Every text has one end, so the ends count the starts.
+    starts = single.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # One unseen word holds the mass of the words seen once; all others shrink alike.
-    unseen = (seen_once + 1) / (size["tokens"] + 2)
+    unseen = (histogram(single)[1] + 1) / (size["tokens"] + 2)
     chance = F.col("n") / max(1, size["tokens"]) * (1 - unseen)
-    sums = []
-    pairs = []
+    factors = discounts(sum((histogram(p) for p in pairs), Counter()), MIN_PAIR_COUNT)
+    start = docs.sparkSession.createDataFrame([(START, starts)], "context long, followed long")
+    sums, start_weight = [], 0.0
     for part in range(partitions):
-        counted = grams(part, partitions, False).where("not held_out").groupBy("context", "word").agg(
-            F.sum("n").alias("n")).where(F.col("n") >= MIN_PAIR_COUNT)
-        pairs.append(stored(counted, "pair-counts"))
-    totals = sum((histogram(p) for p in pairs), Counter())
-    factors = discounts(totals, MIN_PAIR_COUNT)
-    contexts = single.where(F.col("word") != END).select(F.col("word").alias("context"), F.col("n").alias("followed"))
-    contexts = contexts.union(contexts.sparkSession.createDataFrame([(START, starts)], "context long, followed long"))
-    for part, counted in enumerate(pairs):
-        known = (counted.join(single.select("word", chance.alias("alone")), "word").join(contexts, "context")
+        contexts = words[part].where(F.col("word") != END).select(F.col("word").alias("context"),
+                                                                  F.col("n").alias("followed")).union(start)
+        known = (pairs[part].join(single.select("word", chance.alias("alone")), "word").join(contexts, "context")
                  .withColumn("after", discounted(F.col("n"), factors) / F.col("followed")))
         known = stored(known.select("context", "word", "followed", "alone", "after"), "pair-chances")
         # Known pairs leave the rest of a context's words at least the mass of one more token.
@@ -131,26 +138,24 @@ def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> D
         scale = F.least(F.lit(1.0), F.col("followed") / (F.col("followed") + 1) / F.col("taken"))
         weights = stored(weights.select("context", F.log10(scale).alias("scale"), F.log10(
             (1 - F.col("taken") * scale) / (1 - F.col("covered"))).alias("back_off")), "back-off-weights")
-        change = known.join(weights, "context").select("context", "word", (
-            F.log10("after") + F.col("scale") - F.col("back_off") - F.log10("alone")).alias("score"))
-        by_pair = grams(part, partitions, False).join(change, ["context", "word"]).groupBy("doc_id").agg(
-            F.sum(F.col("n") * F.col("score")).alias("score"))
-        sums.append(stored(by_pair.selectExpr("doc_id", "0L n_tokens", "0L n_known", "0D base_score", "score"), "pair-scores"))
-        word_values = single.select("word", "n", F.log10(chance).alias("alone")).join(
-            weights.select(F.col("context").alias("word"), "back_off"), "word", "left").select(
-            "word", F.col("n").alias("c"), (F.col("alone") + F.coalesce("back_off", F.lit(0.0))).alias("value"))
+        of_pairs = known.join(weights, "context").select("context", "word", F.lit(0).cast("long").alias("c"), (
+            F.log10("after") + F.col("scale") - F.col("back_off") - F.log10("alone")).alias("value"))
+        of_words = words[part].join(weights.select(F.col("context").alias("word"), "back_off"), "word", "left").select(
+            F.lit(ALONE).cast("long").alias("context"), "word", F.col("n").alias("c"),
+            (F.log10(chance) + F.coalesce("back_off", F.lit(0.0))).alias("value"))
+        values = stored(of_pairs.union(of_words), "gram-values")
+        is_word = F.col("context") == ALONE
         base = F.log10((F.coalesce("c", F.lit(0)) + 1) / (size["tokens"] + size["types"] + 1))
-        by_word = grams(part, partitions, True).join(word_values, "word", "left").groupBy("doc_id").agg(
-            F.sum("n").alias("n_tokens"), F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.col("n") * base).alias("base_score"),
-            F.sum(F.col("n") * F.coalesce("value", F.lit(float(np.log10(unseen))))).alias("score"))
-        sums.append(stored(by_word, "word-scores"))
+        met = grams(texts, part, True).join(values, ["context", "word"], "left").where(is_word | F.col("value").isNotNull())
+        sums.append(stored(met.groupBy("doc_id").agg(
+            F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("n_tokens"),
+            F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum(F.when(is_word, F.col("n") * base).otherwise(0.0)).alias("base_score"),
+            F.sum(F.col("n") * F.coalesce("value", F.lit(math.log10(unseen)))).alias("score")), "text-scores"))
         if START % partitions == part:  # the start is a context but no word
             first = weights.where(F.col("context") == START).select("back_off").first()
             start_weight = first[0] if first else 0.0
-    total = sums[0]
-    for more in sums[1:]:
-        total = total.union(more)
+    total = reduce(DataFrame.union, sums)
     return (total.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in total.columns[1:]])
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                     F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score",
