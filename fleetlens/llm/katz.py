@@ -30,13 +30,14 @@ from fleetlens.llm.common import field, packed, stored
 END, START = 0, 1       # codes of the end of a text and of its start as a context
 ALONE = 0               # stands for the context of a word by itself; the end is no context
 MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that spreads sort keys
-PARTITIONS = 3
+PARTITIONS = 2
 MIN_PAIR_COUNT = 2      # pairs seen once tell little and are left to the back-off
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
 TEXTS = 200             # texts whose n-grams one task counts at a time
 
-GRAMS = "doc_id long, context long, word long, n long"
+COUNTS = "context long, word long, n long"
+TEXT_GRAMS = "doc_id long, gram long, is_word boolean, n long"
 
 
 def codes(text: bytes) -> np.ndarray:
@@ -44,30 +45,45 @@ def codes(text: bytes) -> np.ndarray:
     return np.array([*map(xxhash.xxh3_64_intdigest, text.lower().split()), END], np.uint64)
 
 
-def grams_in(batches: Iterator[pd.DataFrame], part: int, parts: int, by_text: bool) -> Iterator[pd.DataFrame]:
-    """Words and (context, word) pairs of one partition with counts, per text or for some texts together.
+def distinct_grams(found: list[np.ndarray], part: int, parts: int, by_text: bool) -> tuple[np.ndarray, ...]:
+    """Words and (context, word) pairs of one partition: text number, context, word and count.
 
-    A word alone has the context 0.  It belongs to the partition of its hash, a pair to that of its context.
+    A word alone has the context 0.  It belongs to the partition of its hash, a pair to that of its
+    context.  Without ``by_text`` all texts count as one.
     """
+    text = np.repeat(np.arange(len(found), dtype=np.uint64) * np.uint64(by_text), [len(f) for f in found])
+    word = np.concatenate(found)
+    context = np.concatenate([np.array([END], np.uint64), word[:-1]])
+    context[context == END] = START
+    alone, paired = (np.flatnonzero(c % np.uint64(parts) == part) for c in (word, context))
+    text, word = (np.concatenate([c[alone], c[paired]]) for c in (text, word))
+    context = np.concatenate([np.zeros(len(alone), np.uint64), context[paired]])
+    order = np.argsort((text * MIX + context) * MIX + word)
+    text, context, word = text[order], context[order], word[order]
+    new = np.ones(len(word), bool)
+    new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (text[1:] != text[:-1])
+    first = np.flatnonzero(new)
+    return text[first], context[first], word[first], np.diff(np.append(first, len(word)))
+
+
+def grams_in(batches: Iterator[pd.DataFrame], part: int, parts: int, by_text: bool) -> Iterator[pd.DataFrame]:
+    """Grams with counts: per text under one key each, or for some texts together by context and word."""
     for batch in batches:
         for at in range(0, len(batch), TEXTS):
             piece = batch.iloc[at:at + TEXTS]
-            found = [codes(bytes(text)) for text in piece["text"]]
-            text = np.repeat(np.arange(len(found), dtype=np.uint64) * np.uint64(by_text), [len(f) for f in found])
-            word = np.concatenate(found)
-            context = np.concatenate([[np.uint64(END)], word[:-1]])
-            context[context == END] = START
-            alone, paired = (np.flatnonzero(c % np.uint64(parts) == part) for c in (word, context))
-            text, word = (np.concatenate([c[alone], c[paired]]) for c in (text, word))
-            context = np.concatenate([np.zeros(len(alone), np.uint64), context[paired]])
-            order = np.argsort((text * MIX + context) * MIX + word)
-            text, context, word = text[order], context[order], word[order]
-            new = np.ones(len(word), bool)
-            new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (text[1:] != text[:-1])
-            first = np.flatnonzero(new)
-            yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[text[first].astype(int)],
-                                "context": context[first].view(np.int64), "word": word[first].view(np.int64),
-                                "n": np.diff(np.append(first, len(word)))})
+            text, context, word, n = distinct_grams([codes(bytes(t)) for t in piece["text"]], part, parts, by_text)
+            if by_text:
+                gram = context ^ (word << np.uint64(1) | word >> np.uint64(63))
+                yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[text.astype(int)],
+                                    "gram": gram.view(np.int64), "is_word": context == ALONE, "n": n})
+            else:
+                yield pd.DataFrame({"context": context.view(np.int64), "word": word.view(np.int64), "n": n})
+
+
+def gram_key() -> Column:
+    """One 64-bit key for ``context`` and ``word``, the same as in :func:`grams_in`."""
+    turned = F.shiftleft("word", 1).bitwiseOR(F.shiftrightunsigned("word", 63))
+    return F.col("context").bitwiseXOR(turned).alias("gram")
 
 
 def discounts(counts: dict[int, int], least: int) -> dict[int, float]:
@@ -109,7 +125,8 @@ def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> D
     training = texts.where(~held_out)
 
     def grams(of: DataFrame, part: int, by_text: bool) -> DataFrame:
-        return of.mapInPandas(partial(grams_in, part=part, parts=partitions, by_text=by_text), GRAMS)
+        return of.mapInPandas(partial(grams_in, part=part, parts=partitions, by_text=by_text),
+                               TEXT_GRAMS if by_text else COUNTS)
 
     counted = [stored(grams(training, part, False).groupBy("context", "word").agg(F.sum("n").alias("n"))
                       .where((F.col("context") == ALONE) | (F.col("n") >= MIN_PAIR_COUNT)), "gram-counts")
@@ -138,19 +155,20 @@ def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> D
         scale = F.least(F.lit(1.0), F.col("followed") / (F.col("followed") + 1) / F.col("taken"))
         weights = stored(weights.select("context", F.log10(scale).alias("scale"), F.log10(
             (1 - F.col("taken") * scale) / (1 - F.col("covered"))).alias("back_off")), "back-off-weights")
-        of_pairs = known.join(weights, "context").select("context", "word", F.lit(0).cast("long").alias("c"), (
+        of_pairs = known.join(weights, "context").select(gram_key(), F.lit(0).cast("long").alias("c"), (
             F.log10("after") + F.col("scale") - F.col("back_off") - F.log10("alone")).alias("value"))
-        of_words = words[part].join(weights.select(F.col("context").alias("word"), "back_off"), "word", "left").select(
-            F.lit(ALONE).cast("long").alias("context"), "word", F.col("n").alias("c"),
+        of_words = words[part].join(weights.select(F.col("context").alias("word"), "back_off"), "word", "left").withColumn(
+            "context", F.lit(ALONE).cast("long")).select(gram_key(), F.col("n").alias("c"),
             (F.log10(chance) + F.coalesce("back_off", F.lit(0.0))).alias("value"))
         values = stored(of_pairs.union(of_words), "gram-values")
-        is_word = F.col("context") == ALONE
         base = F.log10((F.coalesce("c", F.lit(0)) + 1) / (size["tokens"] + size["types"] + 1))
-        met = grams(texts, part, True).join(values, ["context", "word"], "left").where(is_word | F.col("value").isNotNull())
+        # Every gram has one row in ``values``, so its hash table is dealt evenly, whatever the texts repeat.
+        met = (grams(texts, part, True).join(values.hint("shuffle_hash"), "gram", "left")
+               .where(F.col("is_word") | F.col("value").isNotNull()))
         sums.append(stored(met.groupBy("doc_id").agg(
-            F.sum(F.when(is_word, F.col("n")).otherwise(0)).alias("n_tokens"),
+            F.sum(F.when(F.col("is_word"), F.col("n")).otherwise(0)).alias("n_tokens"),
             F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.when(is_word, F.col("n") * base).otherwise(0.0)).alias("base_score"),
+            F.sum(F.when(F.col("is_word"), F.col("n") * base).otherwise(0.0)).alias("base_score"),
             F.sum(F.col("n") * F.coalesce("value", F.lit(math.log10(unseen)))).alias("score")), "text-scores"))
         if START % partitions == part:  # the start is a context but no word
             first = weights.where(F.col("context") == START).select("back_off").first()
