@@ -29,12 +29,11 @@ from fleetlens.llm.common import field, packed, stored
 
 END, START = 0, 1       # codes of the end of a text and of its start as a context
 ALONE = 0               # stands for the context of a word by itself; the end is no context
-MIX = np.uint64(0x9E3779B97F4A7C15)  # an odd factor that spreads sort keys
 PARTITIONS = 2
 MIN_PAIR_COUNT = 2      # pairs seen once tell little and are left to the back-off
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
-TEXTS = 200             # texts whose n-grams one task counts at a time
+TEXTS = 200             # texts whose n-grams one task counts at a time, at most 256
 
 COUNTS = "context long, word long, n long"
 TEXT_GRAMS = "doc_id long, gram long, is_word boolean, n long"
@@ -58,7 +57,9 @@ def distinct_grams(found: list[np.ndarray], part: int, parts: int, by_text: bool
     alone, paired = (np.flatnonzero(c % np.uint64(parts) == part) for c in (word, context))
     text, word = (np.concatenate([c[alone], c[paired]]) for c in (text, word))
     context = np.concatenate([np.zeros(len(alone), np.uint64), context[paired]])
-    order = np.argsort((text * MIX + context) * MIX + word)
+    # Text by text, so that neighbouring rows compress well.  Grams that agree in these leading bits
+    # may mix and then come out in several rows, whose counts add up all the same.
+    order = np.argsort(text << np.uint64(56) | context >> np.uint64(36) << np.uint64(28) | word >> np.uint64(36))
     text, context, word = text[order], context[order], word[order]
     new = np.ones(len(word), bool)
     new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (text[1:] != text[:-1])
