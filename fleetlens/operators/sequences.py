@@ -141,30 +141,41 @@ def runs_of_flag(df: DataFrame, key: str, order_cols: list[str], flag_col: str,
     return runs.select(F.col("k").alias(key), "run_start", "run_end", "length")
 
 
-def trailing_window(df: DataFrame, key: str, time_col: str, span_micros: int,
-                    measures: dict[str, Column], bucket_micros: int = TRAILING_BUCKET_MICROS
-                    ) -> DataFrame:
-    """Add ``measures`` computed over each row's trailing frame: rows of the same
-    key with time in ``[time - span, time]``, ends included, ties included.
-
-    Each row also travels, as context only, into the next bucket when it lies
-    within ``span_micros`` of that bucket's start, so every frame is complete
-    inside one (key, bucket) partition.  ``span_micros`` must not exceed the
-    bucket size; the copies add ``span / bucket`` of the rows (a third for a
-    five-minute span in fifteen-minute buckets).
+def trailing_mean(df: DataFrame, key: str, time_col: str, span_micros: int, value_col: str,
+                  count_name: str, mean_name: str,
+                  bucket_micros: int = TRAILING_BUCKET_MICROS) -> DataFrame:
+    """Add the row count and the mean of a whole-number column over each row's trailing
+    frame: rows of the same key with time in ``[time - span, time]``, ends and ties included.
+
+    Each row adds itself to running totals at its time and takes itself off just
+    after it leaves the frame, so the cost grows with the rows, not with the
+    rows per frame.  A row whose frame reaches into the next bucket is added and taken
+    off there as well, so every (key, bucket) partition is complete in itself.
+    ``span_micros`` must not exceed the bucket size.  Rows with a null key or time
+    are left out; the mean is null where a frame has no values.
     """
     if span_micros > bucket_micros:
         raise ValueError("span must not exceed the bucket size")
-    u = F.unix_micros(F.col(time_col))
-    own = F.floor(u / F.lit(bucket_micros))
-    next_start = (own + 1) * F.lit(bucket_micros)
-    copies = F.when(u >= next_start - F.lit(span_micros),
-                    F.array(F.struct(own.alias("b"), F.lit(True).alias("own")),
-                            F.struct((own + 1).alias("b"), F.lit(False).alias("own"))))
-    copies = F.coalesce(copies, F.array(F.struct(own.alias("b"), F.lit(True).alias("own"))))
     base = df.where(F.col(key).isNotNull() & F.col(time_col).isNotNull())
-    spread = base.select("*", F.inline(copies)).withColumn("_u", u)
-    w = (Window.partitionBy(key, "b").orderBy("_u").rangeBetween(-span_micros, 0))
-    out = spread.select(*[F.col(c) for c in base.columns], "own",
-                        *[m.over(w).alias(name) for name, m in measures.items()])
-    return out.where("own").drop("own")
+    at = F.unix_micros(F.col(time_col))
+    bucket = _bucket(time_col, bucket_micros)
+    leaves = at + F.lit(span_micros + 1)
+
+    def change(in_bucket: Column, when: Column, sign: int, own: bool) -> Column:
+        return F.struct(in_bucket.alias("bucket"), when.alias("at"), F.lit(sign).alias("sign"),
+                        F.lit(own).alias("own"))
+
+    enters = change(bucket, at, 1, True)
+    changes = (F.when(leaves <= (bucket + 1) * F.lit(bucket_micros), F.array(enters, change(bucket, leaves, -1, False)))
+               .otherwise(F.array(enters, change(bucket + 1, at, 1, False), change(bucket + 1, leaves, -1, False))))
+    # The row travels whole once; its other changes carry the key and the value alone.
+    moved = (base.select(F.struct("*").alias("row"), F.col(key).alias("key"), F.col(value_col).cast("long").alias("value"),
+                         F.inline(changes))
+             .withColumn("row", F.when(F.col("own"), F.col("row"))))
+    so_far = (Window.partitionBy("key", "bucket").orderBy("at")
+              .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = moved.select("row", "own", F.sum("sign").over(so_far).alias("rows"),
+                          F.sum(F.when(F.col("value").isNotNull(), F.col("sign"))).over(so_far).alias("values"),
+                          F.sum(F.col("sign") * F.col("value")).over(so_far).alias("total"))
+    return totals.where("own").select("row.*", F.col("rows").alias(count_name), F.when(
+        F.col("values") > 0, F.col("total") / F.col("values")).alias(mean_name))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlens.functions.timecols import MICROS_PER_SECOND
 from fleetlens.operators.alerts import with_rule_flags
-from fleetlens.operators.sequences import gaps, runs_of_flag, sessions, trailing_window
+from fleetlens.operators.sequences import gaps, runs_of_flag, sessions, trailing_mean
 from fleetlens.plans import base
 
 SILENCE_SECONDS = 600
@@ -50,5 +50,5 @@ def rolling_car_speed_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each enriched reading with its car's readings and mean speed over the
     preceding five minutes (ends included)."""
     rows = base.enriched(spark, data_dir).select("car_id", "event_id", "event_time", "speed")
-    return trailing_window(rows, "car_id", "event_time", TRAILING_SECONDS * MICROS_PER_SECOND,
-                           {"readings_5m": F.count(F.lit(1)), "avg_speed_5m": F.avg("speed")})
+    return trailing_mean(rows, "car_id", "event_time", TRAILING_SECONDS * MICROS_PER_SECOND,
+                         "speed", "readings_5m", "avg_speed_5m")

@@ -28,12 +28,13 @@ def spread_few_files(df: DataFrame, spark: SparkSession) -> DataFrame:
 
     A Parquet row group is read by one task, so a table stored as a handful of
     files with one row group each would be decoded by a handful of tasks.
-    When the scan lists fewer files than ``defaultParallelism`` the rows are
-    dealt round-robin to that many partitions.  Large tables span many files
-    and are left alone, so they pay no extra shuffle.
+    When the scan has fewer files and no more splits than ``defaultParallelism``, the rows are
+    dealt round-robin to that many partitions.  Spark cuts a large file into splits of
+    ``spark.sql.files.maxPartitionBytes``, so large tables have more splits than cores
+    however few their files are; they are left alone and pay no extra shuffle.
     """
     parallelism = spark.sparkContext.defaultParallelism
-    if len(df.inputFiles()) < parallelism:
+    if len(df.inputFiles()) < parallelism and df.rdd.getNumPartitions() <= parallelism:
         return df.repartition(parallelism)
     return df
 

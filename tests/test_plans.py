@@ -36,6 +36,22 @@ def test_large_fleet_falls_back_to_a_shuffled_join(spark):
     assert "SortMergeJoin" in plan
 
 
+def test_only_scans_with_few_splits_are_dealt_over_the_cores(spark):
+    from fleetlens.sources.tables import sensor_messages
+    assert "RoundRobinPartitioning" in plan_text(sensor_messages(spark, data_dir("sf0.01")), "simple")
+    # Small splits make the same single file look like a large one.
+    small = {"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.files.openCostInBytes": "1k"}
+    previous = {name: spark.conf.get(name) for name in small}
+    for name, value in small.items():
+        spark.conf.set(name, value)
+    try:
+        plan = plan_text(sensor_messages(spark, data_dir("sf0.01")), "simple")
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+    assert "Exchange" not in plan
+
+
 def test_scan_reads_only_needed_columns(spark):
     plan = plan_text(sequences.reading_gaps(spark, data_dir("sf0.01")), "formatted")
     scan = [line for line in plan.splitlines() if "ReadSchema" in line and "sensor_messages" not in line]

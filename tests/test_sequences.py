@@ -5,9 +5,8 @@ import datetime as dt
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
-from fleetlens.operators.sequences import gaps, runs_of_flag, sessions, trailing_window
+from fleetlens.operators.sequences import gaps, runs_of_flag, sessions, trailing_mean
 
 SEC = 1_000_000
 BASE = dt.datetime(2024, 3, 4)
@@ -94,9 +93,9 @@ def test_runs_match_brute_force(frame, rows, bucket_s):
     assert sorted((r.car, r.run_start, r.run_end, r.length) for r in got) == sorted(expected)
 
 
-def test_trailing_window_matches_brute_force(frame, rows):
-    out = trailing_window(frame, "car", "t", 300 * SEC,
-                          {"n": F.count(F.lit(1)), "avg_v": F.avg("v")}, bucket_micros=600 * SEC)
+@pytest.mark.parametrize("bucket_seconds", [300, 600])
+def test_trailing_mean_matches_brute_force(frame, rows, bucket_seconds):
+    out = trailing_mean(frame, "car", "t", 300 * SEC, "v", "n", "avg_v", bucket_micros=bucket_seconds * SEC)
     got = sorted((r.car, r.seq, r.n, None if r.avg_v is None else round(r.avg_v, 9))
                  for r in out.collect())
     expected = []
