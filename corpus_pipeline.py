@@ -34,8 +34,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and place them in training sequences."""
-    return packing.pack(docs, tokenizer_path())
+    """Tokenise the documents and place their token ids in training sequences."""
+    return packing.pack(docs, tokenizer_path(), keep_ids=True)
 
 
 STAGES = [

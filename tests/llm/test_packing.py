@@ -5,6 +5,7 @@ import zlib
 import numpy as np
 from tokenizers import Tokenizer
 
+from corpus_pipeline import pack_sequences
 from fleetlens.llm import packing as p
 from tests.llm.corpus import CLASHING, documents, sentence
 
@@ -39,6 +40,15 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     assert len(sequences) <= 1.05 * sum(r.length for r in rows) / 64 + 1
 
 
+def test_pipeline_result_holds_the_tokens_of_every_document(spark):
+    texts = ["ka loen mi", sentence(random.Random(2), 5000)]
+    rows = pack_sequences(spark, documents(spark, list(enumerate(texts))), "").orderBy("doc_id", "piece").collect()
+    tokenizer = Tokenizer.from_file(PATH)
+    for i, text in enumerate(texts):
+        want = np.array(tokenizer.encode(text, add_special_tokens=False).ids + [1], "<u4")
+        assert b"".join(r.ids for r in rows if r.doc_id == i) == want.tobytes()
+
+
 def test_plan_is_as_tight_as_best_fit_piece_by_piece():
     rng = random.Random(8)
     for _ in range(30):
