@@ -36,7 +36,7 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every longer line of the documents with the first line that says the same."""
+    """Every line of the documents with the first line that says the same."""
     return line_dedup.repeated_lines(table(spark, data_dir, "documents"))
 
 

@@ -4,7 +4,8 @@ Two lines within ``edits`` edits of each other are found by segments: cut into o
 segment more than there are edits, the shorter line must leave at least one segment untouched,
 and that segment then stands in the longer line near its old place.  Segments and the few
 possible substrings are hashed together with the length and the segment's number, so only lines that share
-such a key are compared, with a banded bit-parallel edit distance.
+such a key are compared, with a banded bit-parallel edit distance.  In a short line a few edits can
+change all that it says, so short lines repeat only where they are equal.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from fleetlens.llm.common import field, packed, shipped_if_small, stored
 from fleetlens.llm.pairs import Joined, blocks, components, whole_cells
 
 EDITS = 2
-MIN_CHARS = 20
+MIN_CHARS = 20  # shorter lines must be equal
 CELL_ROWS = 500
 NO_CHARACTER = "\ud800"  # half a surrogate pair, which no text holds
 
@@ -111,15 +112,14 @@ def link_lines(cell: pd.DataFrame, edits: int) -> list[tuple[int, int]]:
     return links
 
 
-def long_lines(docs: DataFrame, min_chars: int) -> DataFrame:
-    """The lines of at least ``min_chars`` characters, with their document and place.
+def lines_of(docs: DataFrame) -> DataFrame:
+    """All lines but blank ones, with their document and place.
 
     A line's id is a 64-bit hash of its text.
     """
     return (packed(docs).select(field("doc_id").alias("doc_id"), F.posexplode(F.split(field("text"), "\n"))
                                 .alias("line_no", "line"))
-            .where(F.col("doc_id").isNotNull() & (F.length("line") >= min_chars)
-                   & F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+            .where(F.col("doc_id").isNotNull() & F.col("line").rlike(r"[^\x20\x09-\x0D]"))
             .withColumns({"line_id": F.xxhash64("line"), "n_chars": F.length("line")}))
 
 
@@ -128,11 +128,12 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
 
     A class is everything that chains of similar lines connect; its first line is the one
     with the smallest document id and place, and is the only one ``kept``.  Lines under ``min_chars``
-    characters are no part of this: short headings repeat for good reason.  Null texts have no
-    lines; rows that repeat a document id count as one document.
+    characters are similar only to equal ones.  Null texts have no lines, and blank lines are left out; rows that
+    repeat a document id count as one document.
     """
-    lines = long_lines(docs, min_chars)
-    keyed = lines.select("line_id", "line", F.posexplode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias(
+    lines = lines_of(docs)
+    long = lines.where(F.col("n_chars") >= min_chars)
+    keyed = long.select("line_id", "line", F.posexplode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias(
         "place", "key")).select("line_id", "line", "key", (F.col("place") <= edits).alias("own_segment"))
     shared = stored(keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                              F.max("own_segment").alias("found"))

@@ -24,11 +24,11 @@ def test_banded_distance(a, b, most):
 
 
 def brute_force(texts, edits, min_chars):
-    lines = [(i, k, x) for i, t in texts if t for k, x in enumerate(t.split("\n")) if len(x) >= min_chars and x.strip()]
+    lines = [(i, k, x) for i, t in texts if t for k, x in enumerate(t.split("\n")) if x.strip()]
     label = {(i, k): (i, k) for i, k, _ in lines}
     for a in lines:
         for b in lines:
-            if a < b and distance(a[2], b[2]) <= edits:
+            if a < b and (a[2] == b[2] or min(len(a[2]), len(b[2])) >= min_chars and distance(a[2], b[2]) <= edits):
                 low, high = sorted((label[a[:2]], label[b[:2]]))
                 label = {k: low if v == high else v for k, v in label.items()}
     return label
@@ -48,7 +48,7 @@ def test_classes_equal_brute_force(spark, monkeypatch, cell):
                 at = rng.randrange(len(line))
                 line[at:at + rng.randrange(2)] = rng.choice(["", "x", "y"])
             lines.append("".join(line))
-        texts.append((i, "\n".join(lines + ["short"])))
+        texts.append((i, "\n".join(lines + ["short", f"short{i % 5}", ""])))
     docs = documents(spark, texts, CLASHING)
     want = brute_force(texts, m.EDITS, m.MIN_CHARS)
     rows = m.repeated_lines(docs).collect()
