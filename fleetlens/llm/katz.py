@@ -1,15 +1,15 @@
 """Katz back-off language model over words: training and scoring as joins of n-gram tables.
 
-A word's probability after another comes from the counts of the pair, discounted after
-Good-Turing, where the pair was seen; otherwise from the word alone, times a back-off weight that makes the
-probabilities after each word sum to one exactly.  All words never seen in training count as one
-more word, which has the share of tokens seen once.
-
-The logarithm of a text's probability is the sum over its words of the single word's value and of its
-back-off weight as context, plus a correction for every known pair.  So texts meet the tables by
-word and by pair, never all at once.  The tables and texts are handled in partitions of the
-context word's hash, one after the other, which bounds the disk that shuffles hold.  Each partition reads the
-texts twice: to count, and to score.
+A word's probability after the two words before it comes from the counts of the three together, discounted
+after Good-Turing, where they were seen; otherwise from the last two alone, and then from the word alone,
+each time with a back-off weight that makes the probabilities after each context sum to one exactly.
+All words never seen in training count as one more word, which has the share of tokens seen once.
+
+The logarithm of a text's probability is a sum over its words, pairs and triples: each known one adds
+what it changes in the value of the shorter one, and each known context adds its back-off weight.  So
+texts meet a single table of values by one key per n-gram.  Training is partitioned by the hash of a triple's
+middle word, scoring by that of the n-gram, one partition after the other, which bounds the disk that shuffles hold.
+Each partition reads the texts once.
 """
 
 from __future__ import annotations
@@ -27,75 +27,100 @@ from pyspark.sql import functions as F
 
 from fleetlens.llm.common import field, packed, stored
 
-END, START = 0, 1       # codes of the end of a text and of its start as a context
-ALONE = 0               # stands for the context of a word by itself; the end is no context
-PARTITIONS = 2
-MIN_PAIR_COUNT = 2      # pairs seen once tell little and are left to the back-off
+END, START = 0, 1       # codes of the end of a text and of its start; two starts stand before each text
+PARTITIONS = 4
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
 TEXTS = 200             # texts whose n-grams one task counts at a time, at most 256
 
-COUNTS = "context long, word long, n long"
+COUNTS = "pair long, context long, word long, n long"
 TEXT_GRAMS = "doc_id long, gram long, is_word boolean, n long"
 
 
 def codes(text: bytes) -> np.ndarray:
-    """64-bit hashes of the words, A-Z taken as a-z, then the end."""
-    return np.array([*map(xxhash.xxh3_64_intdigest, text.lower().split()), END], np.uint64)
+    """Two starts, 64-bit hashes of the words, A-Z taken as a-z, then the end."""
+    return np.array([START, START, *map(xxhash.xxh3_64_intdigest, text.lower().split()), END], np.uint64)
 
 
-def distinct_grams(found: list[np.ndarray], part: int, parts: int, by_text: bool) -> tuple[np.ndarray, ...]:
-    """Words and (context, word) pairs of one partition: text number, context, word and count.
+def turned(code: np.ndarray, bits: int) -> np.ndarray:
+    return code << np.uint64(bits) | code >> np.uint64(64 - bits)
 
-    A word alone has the context 0.  It belongs to the partition of its hash, a pair to that of its
-    context.  Without ``by_text`` all texts count as one.
-    """
-    text = np.repeat(np.arange(len(found), dtype=np.uint64) * np.uint64(by_text), [len(f) for f in found])
-    word = np.concatenate(found)
-    context = np.concatenate([np.array([END], np.uint64), word[:-1]])
-    context[context == END] = START
-    alone, paired = (np.flatnonzero(c % np.uint64(parts) == part) for c in (word, context))
-    text, word = (np.concatenate([c[alone], c[paired]]) for c in (text, word))
-    context = np.concatenate([np.zeros(len(alone), np.uint64), context[paired]])
-    # Text by text, so that neighbouring rows compress well.  Grams that agree in these leading bits
-    # may mix and then come out in several rows, whose counts add up all the same.
-    order = np.argsort(text << np.uint64(56) | context >> np.uint64(36) << np.uint64(28) | word >> np.uint64(36))
-    text, context, word = text[order], context[order], word[order]
-    new = np.ones(len(word), bool)
-    new[1:] = (word[1:] != word[:-1]) | (context[1:] != context[:-1]) | (text[1:] != text[:-1])
-    first = np.flatnonzero(new)
-    return text[first], context[first], word[first], np.diff(np.append(first, len(word)))
-
-
-def grams_in(batches: Iterator[pd.DataFrame], part: int, parts: int, by_text: bool) -> Iterator[pd.DataFrame]:
-    """Grams with counts: per text under one key each, or for some texts together by context and word."""
+
+def triples(found: list[np.ndarray]) -> tuple[np.ndarray, ...]:
+    """Key of the two words before, the last of them, and the word, for every word and end."""
+    code = np.concatenate(found)
+    before, context, word = code[:-2], code[1:-1], code[2:]
+    real = word != START
+    before, context, word = before[real], context[real], word[real]
+    return before ^ turned(context, 1), context, word
+
+
+def count_triples(batches: Iterator[pd.DataFrame], part: int, parts: int) -> Iterator[pd.DataFrame]:
+    """Triples with counts for some texts together, of one partition of the middle word."""
     for batch in batches:
         for at in range(0, len(batch), TEXTS):
-            piece = batch.iloc[at:at + TEXTS]
-            text, context, word, n = distinct_grams([codes(bytes(t)) for t in piece["text"]], part, parts, by_text)
-            if by_text:
-                gram = context ^ (word << np.uint64(1) | word >> np.uint64(63))
-                yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[text.astype(int)],
-                                    "gram": gram.view(np.int64), "is_word": context == ALONE, "n": n})
-            else:
-                yield pd.DataFrame({"context": context.view(np.int64), "word": word.view(np.int64), "n": n})
-
+            pair, context, word = triples([codes(bytes(t)) for t in batch["text"].iloc[at:at + TEXTS]])
+            own = context % np.uint64(parts) == part
+            pair, context, word = pair[own], context[own], word[own]
+            _, first, n = np.unique(turned(pair, 21) ^ turned(word, 1), return_index=True, return_counts=True)
+            yield pd.DataFrame({"pair": pair[first].view(np.int64), "context": context[first].view(np.int64),
+                                "word": word[first].view(np.int64), "n": n})
 
-def gram_key() -> Column:
-    """One 64-bit key for ``context`` and ``word``, the same as in :func:`grams_in`."""
-    turned = F.shiftleft("word", 1).bitwiseOR(F.shiftrightunsigned("word", 63))
-    return F.col("context").bitwiseXOR(turned).alias("gram")
 
+def grams_in(batches: Iterator[pd.DataFrame], part: int, parts: int) -> Iterator[pd.DataFrame]:
+    """Keys of each text's words, pairs and triples with counts, of one partition of the key.
 
-def discounts(counts: dict[int, int], least: int) -> dict[int, float]:
+    The pair of starts is among them.  It stands for the start as a context.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), TEXTS):
+            piece = batch.iloc[at:at + TEXTS]
+            found = [codes(bytes(t)) for t in piece["text"]]
+            pair, _, word = triples(found)
+            text = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) - 2 for f in found])
+            starts = np.full(len(found), START ^ START << 1, np.uint64)
+            gram = np.concatenate([turned(word, 1), starts, pair_keys(found), turned(pair, 21) ^ turned(word, 1)])
+            text = np.concatenate([text, np.arange(len(found), dtype=np.uint64), text, text])
+            is_word = np.arange(len(gram)) < len(word)
+            own = gram.view(np.int64) % parts == part
+            gram, text, is_word = gram[own], text[own], is_word[own]
+            # Text by text, so that neighbouring rows compress well.  Grams that agree in these leading bits
+            # may mix and then come out in several rows, whose counts add up all the same.
+            order = np.argsort(text << np.uint64(56) | gram >> np.uint64(8))
+            gram, text, is_word = gram[order], text[order], is_word[order]
+            new = np.ones(len(gram), bool)
+            new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
+            first = np.flatnonzero(new)
+            yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[text[first].astype(int)],
+                                "gram": gram[first].view(np.int64), "is_word": is_word[first],
+                                "n": np.diff(np.append(first, len(gram)))})
+
+
+def pair_keys(found: list[np.ndarray]) -> np.ndarray:
+    """Keys of every word and end with the word before it."""
+    code = np.concatenate(found)
+    return (code[1:-1] ^ turned(code[2:], 1))[code[2:] != START]
+
+
+def turn(code: Column, bits: int) -> Column:
+    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, 64 - bits))
+
+
+def key(word: str, before: Column | None = None) -> Column:
+    """Key of a word, alone or after others, the same as in :func:`grams_in`."""
+    alone = turn(F.col(word), 1)
+    return (alone if before is None else before.bitwiseXOR(alone)).alias("gram")
+
+
+def discounts(counts: dict[int, int]) -> dict[int, float]:
     """Good-Turing factors for small counts, from how many n-grams have each count.
 
     Katz's formula keeps counts over ``DISCOUNT_UP_TO`` whole.  Where too few n-grams make a factor
     fall outside 0 to 1, that count is not discounted.
     """
     top, found = DISCOUNT_UP_TO, {}
-    rest = (top + 1) * counts.get(top + 1, 0) / counts[least] / least if counts.get(least) else 1.0
-    for r in range(least, top + 1):
+    rest = (top + 1) * counts.get(top + 1, 0) / counts[1] if counts.get(1) else 1.0
+    for r in range(1, top + 1):
         if counts.get(r) and rest < 1:
             factor = ((r + 1) * counts.get(r + 1, 0) / (r * counts[r]) - rest) / (1 - rest)
             found[r] = factor if 0 < factor < 1 else 1.0
@@ -109,9 +134,27 @@ def discounted(n: Column, factors: dict[int, float]) -> Column:
     return value
 
 
-def histogram(table: DataFrame) -> Counter:
+def histogram(tables: list[DataFrame]) -> Counter:
     """How many n-grams have each small count."""
-    return Counter({r["n"]: r["count"] for r in table.where(F.col("n") <= DISCOUNT_UP_TO + 1).groupBy("n").count().collect()})
+    return sum((Counter({r["n"]: r["count"] for r in t.where(F.col("n") <= DISCOUNT_UP_TO + 1).groupBy("n").count()
+                         .collect()}) for t in tables), Counter())
+
+
+def backed_off(known: DataFrame, context: str, factors: dict[int, float]) -> tuple[DataFrame, DataFrame]:
+    """The chances of n-grams after their contexts, and the contexts' back-off weights.
+
+    ``known`` has the counts ``n`` and, as ``shorter``, the chance of the word after a context that is one word
+    shorter.  Known n-grams leave the rest of a context's words at least the mass of one more token.
+    """
+    kept = discounted(F.col("n"), factors)
+    sums = known.groupBy(context).agg(F.sum("n").alias("followed"), F.sum(kept).alias("kept"),
+                                      F.sum("shorter").alias("covered"))
+    scale = F.least(1 / F.col("followed"), 1 / (F.col("followed") + 1) * F.col("followed") / F.col("kept"))
+    weights = stored(sums.select(context, scale.alias("scale"), F.log10(
+        (1 - F.col("kept") * scale) / (1 - F.col("covered"))).alias("back_off")), "back-off-weights")
+    chances = known.join(weights, context).withColumn("chance", kept * F.col("scale")).withColumn(
+        "value", F.log10("chance") - F.col("back_off") - F.log10("shorter"))
+    return chances, weights
 
 
 def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> DataFrame:
@@ -123,59 +166,51 @@ def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> D
     texts = packed(docs).select(field("doc_id").cast("long").alias("doc_id"),
                                 F.coalesce(field("text"), F.lit("")).cast("binary").alias("text"))
     texts = texts.where("doc_id is not null")
-    training = texts.where(~held_out)
-
-    def grams(of: DataFrame, part: int, by_text: bool) -> DataFrame:
-        return of.mapInPandas(partial(grams_in, part=part, parts=partitions, by_text=by_text),
-                               TEXT_GRAMS if by_text else COUNTS)
-
-    counted = [stored(grams(training, part, False).groupBy("context", "word").agg(F.sum("n").alias("n"))
-                      .where((F.col("context") == ALONE) | (F.col("n") >= MIN_PAIR_COUNT)), "gram-counts")
-               for part in range(partitions)]
-    words = [c.where(F.col("context") == ALONE).select("word", "n") for c in counted]
-    pairs = [c.where(F.col("context") != ALONE) for c in counted]
-    single = stored(reduce(DataFrame.union, words), "word-counts")
+
+    # Sorted, because equal neighbours compress well.
+    counted = [stored(texts.where(~held_out).mapInPandas(partial(count_triples, part=part, parts=partitions), COUNTS)
+                      .groupBy("pair", "context", "word").agg(F.sum("n").alias("n"))
+                      .sortWithinPartitions("context", "word"), "triple-counts") for part in range(partitions)]
+    pairs = [stored(c.groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts") for c in counted]
+    # Every word is followed by one other or the end, and every text has one start and one end.
+    single = stored(reduce(DataFrame.union, pairs).groupBy(F.when(F.col("context") == START, END).otherwise(
+        F.col("context")).cast("long").alias("word")).agg(F.sum("n").alias("n")), "word-counts")
     size = single.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    # Every text has one end, so the ends count the starts.
-    starts = single.where(F.col("word") == END).agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
     # One unseen word holds the mass of the words seen once; all others shrink alike.
-    unseen = (histogram(single)[1] + 1) / (size["tokens"] + 2)
+    unseen = (histogram([single])[1] + 1) / (size["tokens"] + 2)
     chance = F.col("n") / max(1, size["tokens"]) * (1 - unseen)
-    factors = discounts(sum((histogram(p) for p in pairs), Counter()), MIN_PAIR_COUNT)
-    start = docs.sparkSession.createDataFrame([(START, starts)], "context long, followed long")
-    sums, start_weight = [], 0.0
+    of_pairs, of_triples = discounts(histogram(pairs)), discounts(histogram(counted))
+
+    no_count = F.lit(None).cast("long").alias("c")
+    values = [single.select(key("word"), F.col("n").alias("c"), F.log10(chance).alias("value"))]
+    for triple, pair in zip(counted, pairs):
+        known, after_one = backed_off(pair.join(single.select("word", chance.alias("shorter")), "word"), "context", of_pairs)
+        known = stored(known.select("context", "word", "chance", "value"), "pair-chances")
+        longer, after_two = backed_off(triple.join(known.select("context", "word", F.col("chance").alias("shorter")),
+                                                   ["context", "word"]), "pair", of_triples)
+        of_context = F.when(F.col("context") == START, F.lit(START ^ START << 1).cast("long")).otherwise(
+            turn(F.col("context"), 1))
+        values.append(stored(
+            known.select(key("word", F.col("context")), no_count, "value")
+            .union(after_one.select(of_context, no_count, "back_off"))
+            .union(after_two.select("pair", no_count, "back_off"))
+            .union(longer.select(key("word", turn(F.col("pair"), 21)), no_count, "value")), "gram-values"))
+    values = reduce(DataFrame.union, values)
+
+    base = F.log10((F.coalesce("c", F.lit(0)) + 1) / (size["tokens"] + size["types"] + 1))
+    sums = []
     for part in range(partitions):
-        contexts = words[part].where(F.col("word") != END).select(F.col("word").alias("context"),
-                                                                  F.col("n").alias("followed")).union(start)
-        known = (pairs[part].join(single.select("word", chance.alias("alone")), "word").join(contexts, "context")
-                 .withColumn("after", discounted(F.col("n"), factors) / F.col("followed")))
-        known = stored(known.select("context", "word", "followed", "alone", "after"), "pair-chances")
-        # Known pairs leave the rest of a context's words at least the mass of one more token.
-        weights = known.groupBy("context").agg(F.sum("after").alias("taken"), F.sum("alone").alias("covered"),
-                                               F.first("followed").alias("followed"))
-        scale = F.least(F.lit(1.0), F.col("followed") / (F.col("followed") + 1) / F.col("taken"))
-        weights = stored(weights.select("context", F.log10(scale).alias("scale"), F.log10(
-            (1 - F.col("taken") * scale) / (1 - F.col("covered"))).alias("back_off")), "back-off-weights")
-        of_pairs = known.join(weights, "context").select(gram_key(), F.lit(0).cast("long").alias("c"), (
-            F.log10("after") + F.col("scale") - F.col("back_off") - F.log10("alone")).alias("value"))
-        of_words = words[part].join(weights.select(F.col("context").alias("word"), "back_off"), "word", "left").withColumn(
-            "context", F.lit(ALONE).cast("long")).select(gram_key(), F.col("n").alias("c"),
-            (F.log10(chance) + F.coalesce("back_off", F.lit(0.0))).alias("value"))
-        values = stored(of_pairs.union(of_words), "gram-values")
-        base = F.log10((F.coalesce("c", F.lit(0)) + 1) / (size["tokens"] + size["types"] + 1))
-        # Every gram has one row in ``values``, so its hash table is dealt evenly, whatever the texts repeat.
-        met = (grams(texts, part, True).join(values.hint("shuffle_hash"), "gram", "left")
-               .where(F.col("is_word") | F.col("value").isNotNull()))
+        # A gram has one row here, so its hash table is dealt evenly, whatever the texts repeat.
+        own = (values.where(F.pmod("gram", F.lit(partitions)) == part).groupBy("gram")
+               .agg(F.max("c").alias("c"), F.sum("value").alias("value")))
+        met = (texts.mapInPandas(partial(grams_in, part=part, parts=partitions), TEXT_GRAMS)
+               .join(own.hint("shuffle_hash"), "gram", "left").where(F.col("is_word") | F.col("value").isNotNull()))
         sums.append(stored(met.groupBy("doc_id").agg(
             F.sum(F.when(F.col("is_word"), F.col("n")).otherwise(0)).alias("n_tokens"),
-            F.sum(F.when(F.col("c") > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            F.sum(F.when(F.col("is_word") & (F.col("c") > 0), F.col("n")).otherwise(0)).alias("n_known"),
             F.sum(F.when(F.col("is_word"), F.col("n") * base).otherwise(0.0)).alias("base_score"),
             F.sum(F.col("n") * F.coalesce("value", F.lit(math.log10(unseen)))).alias("score")), "text-scores"))
-        if START % partitions == part:  # the start is a context but no word
-            first = weights.where(F.col("context") == START).select("back_off").first()
-            start_weight = first[0] if first else 0.0
     total = reduce(DataFrame.union, sums)
     return (total.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in total.columns[1:]])
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                    F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score",
-                    (F.col("score") + start_weight).alias("score")))
+                    F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"))

@@ -13,27 +13,32 @@ class Plain:
     """The same model on dictionaries."""
 
     def __init__(self, texts):
-        self.single, self.pairs = Counter(), Counter()
+        self.counts = [Counter(), Counter(), Counter()]
         for tokens in texts:
-            self.single.update(tokens)
-            self.pairs.update(zip(["<start>", *tokens], tokens))
-        self.total, self.starts = sum(self.single.values()), len(texts)
-        self.pairs = {g: n for g, n in self.pairs.items() if n >= k.MIN_PAIR_COUNT}
-        self.factors = k.discounts(Counter(self.pairs.values()), k.MIN_PAIR_COUNT)
+            for order, counts in enumerate(self.counts):
+                counts.update(zip(*[["<start>", "<start>", *tokens][2 - k:] for k in range(order, 0, -1)], tokens))
+        self.single = Counter({w: n for (w,), n in self.counts[0].items()})
+        self.total = sum(self.single.values())
+        self.factors = [k.discounts(Counter(c.values())) for c in self.counts]
         self.unseen = (Counter(self.single.values())[1] + 1) / (self.total + 2)
-
-    def alone(self, word):
-        return self.single[word] / self.total * (1 - self.unseen) if word in self.single else self.unseen
+        self.following = {}
+        for counts in self.counts[1:]:
+            for gram, n in counts.items():
+                self.following.setdefault(gram[:-1], {})[gram[-1]] = n
 
     def after(self, context, word):
-        followed = self.starts if context == "<start>" else self.single[context]
-        known = {w: self.factors.get(n, 1) * n / followed for (c, w), n in self.pairs.items() if c == context}
-        if not known:
-            return self.alone(word)
+        if not context:
+            return self.single[word] / self.total * (1 - self.unseen) if word in self.single else self.unseen
+        seen = self.following.get(context)
+        if not seen:
+            return self.after(context[1:], word)
+        followed, factors = sum(seen.values()), self.factors[len(context)]
+        known = {w: factors.get(n, 1) * n / followed for w, n in seen.items()}
         scale = min(1, followed / (followed + 1) / sum(known.values()))
         if word in known:
             return known[word] * scale
-        return self.alone(word) * (1 - sum(known.values()) * scale) / (1 - sum(map(self.alone, known)))
+        rest = 1 - sum(self.after(context[1:], w) for w in known)
+        return self.after(context[1:], word) * (1 - sum(known.values()) * scale) / rest
 
 
 @pytest.mark.parametrize("partitions", [1, 3])
@@ -44,7 +49,7 @@ def test_scores_equal_a_plain_model_that_sums_to_one(spark, partitions):
     docs = documents(spark, list(enumerate(texts)), CLASHING)
     tokens = [[*(t or "").encode().lower().split(), "<end>"] for t in texts]
     model = Plain([t for i, t in enumerate(tokens) if i % 7 != 5])
-    for context in ["<start>", b"ka", b"never", tokens[10][0]]:
+    for context in [("<start>", "<start>"), ("<start>", b"ka"), (b"ka", b"loen"), (b"never", b"ka"), tuple(tokens[10][:2])]:
         assert math.isclose(sum(model.after(context, w) for w in [*model.single, "<unseen>"]), 1, rel_tol=1e-9)
     rows = {r.doc_id: r for r in k.scored(docs, F.col("doc_id") % 7 == 5, partitions).collect()}
     assert len(rows) == len(texts)
@@ -53,7 +58,14 @@ def test_scores_equal_a_plain_model_that_sums_to_one(spark, partitions):
         base = sum(math.log10((model.single[w] + 1) / (model.total + len(model.single) + 1)) for w in t)
         assert (r.held_out, r.n_tokens, r.n_known, r.train_tokens) == (i % 7 == 5, len(t), sum(w in model.single for w in t), model.total)
         assert math.isclose(r.base_score, base, rel_tol=1e-9)
-        assert math.isclose(r.score, sum(math.log10(model.after(c, w)) for c, w in zip(["<start>", *t], t)), rel_tol=1e-9), i
+        contexts = zip(["<start>", "<start>", *t], ["<start>", *t])
+        assert math.isclose(r.score, sum(math.log10(model.after(c, w)) for c, w in zip(contexts, t)), rel_tol=1e-9), i
+
+
+def test_words_and_pairs_seen_once_count(spark):
+    docs = documents(spark, [(1, "ka lo mi ru te"), (2, "te ru mi lo ka"), (3, "ka lo mi ru te"), (4, "lo mi te ru ka")])
+    score = {r.doc_id: r.score for r in k.scored(docs, F.col("doc_id") > 2).collect()}
+    assert score[3] > score[4] + 1  # the same words, in an order seen once and in a new one
 
 
 def test_empty_table(spark):
