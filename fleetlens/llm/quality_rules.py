@@ -3,8 +3,8 @@
 Each rule votes that a document is good, votes that it is bad, or abstains.  No
 rule is trusted by itself: expectation-maximisation finds, from the votes over the
 whole corpus alone, how often each rule is right about good and about bad documents.
-A document is kept when the posterior probability that it is good is at least one half,
-so one odd figure does not reject an otherwise sound text.
+A document is kept when the posterior probability that it is good is at least one half.
+Most bad texts have a single fault, so the accuracies are bounded such that one bad vote can reject a text.
 
 The statistics that the estimation needs are the counts of the vote patterns.  Seven rules with
 three outcomes have at most 3^7 patterns, however large the corpus is.
