@@ -14,3 +14,19 @@ def test_notices_and_inheritance(spark):
             ("ab/x.py", None, None), ("top.py", None, None), (None, "MIT", None), (None, None, None), ("//a//b/g.py", "MIT", "a/LICENSE")]
     assert sorted(got, key=str) == sorted(want, key=str)
     assert m.scanned(table.limit(0)).count() == 0
+
+
+def test_versions_and_variants_are_told_apart(spark):
+    gnu = ("This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} as published by "
+           "the Free Software Foundation; either version {} of the License, or (at your option) any later version.")
+    texts = {
+        "GPL-2.0": gnu.format("General Public License", "2"), "LGPL-2.1": gnu.format("Lesser General Public License", "2.1"),
+        "AGPL-3.0": gnu.format("Affero General Public License", "3"), "GPL-3.0": gnu.format("General Public License", "3"),
+        "BSD-2-Clause": "Copyright 2020 Someone\n" + m.BSD_TWO + m.BSD_END,
+        "BSD-3-Clause": "Copyright 2020 Someone\n" + m.BSD_TWO + m.BSD_NAMES + m.BSD_END,
+        "CC-BY-SA-4.0": "Licensed under CC BY-SA 4.0.", "ISC": m.ISC + ", provided that the above copyright notice and this permission notice appear in all copies.",
+        "LGPL-3.0": "\n   GNU LESSER GENERAL PUBLIC LICENSE\n     Version 3, 29 June 2007\n\n" + "other words of a long text " * 50,
+        None: m.BSD_START}
+    rows = [(str(license), text) for license, text in texts.items()]
+    got = {r.row.path: r.license for r in m.scanned(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert got == {str(license): license for license in texts}
