@@ -68,6 +68,11 @@ def minimum_hashes(found: np.ndarray) -> np.ndarray:
     return lowest
 
 
+def signature_bytes(lowest: np.ndarray) -> bytes:
+    """One byte of each minimum hash, mixed first: the leading bits of a minimum are nearly always 0."""
+    return ((lowest ^ lowest >> np.uint64(29)) * PLACES[0] >> np.uint64(56)).astype(np.uint8).tobytes()
+
+
 def sign(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
@@ -79,7 +84,7 @@ def sign(batches: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
             bands = [xxhash.xxh3_64_intdigest(b.tobytes(), i) - 2**63
                      for i, b in enumerate(lowest.reshape(BANDS, BAND_ROWS))]
             rows.append((doc_id, len(found), hashlib.blake2b(found.tobytes(), digest_size=16).digest(), bands,
-                         (lowest >> np.uint64(56)).astype(np.uint8).tobytes()))
+                         signature_bytes(lowest)))
         yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "set_key", "bands", "signature"])
 
 

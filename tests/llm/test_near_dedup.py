@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 
 from fleetlens.llm import near_dedup as n
@@ -49,5 +50,11 @@ def test_components_equal_brute_force(spark, monkeypatch, size, percent, cell):
     assert {r.doc_id for r in kept.collect()} == {i for i, (_, c) in want.items() if i == c}
 
 
+def test_signatures_of_unrelated_long_texts_differ():
+    sets = np.random.default_rng(1).integers(0, 2**63, (2, 3000), dtype=np.uint64)
+    a, b = (np.frombuffer(n.signature_bytes(n.minimum_hashes(s)), np.uint8) for s in sets)
+    assert (a == b).sum() < n.least_matches(80, n.MISS_CHANCE)[-1][1] / 4
+
+
 def test_empty_table(spark):
     assert n.near_duplicates(documents(spark, [(1, "a")]).limit(0)).count() == 0
