@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.llm import (decontaminate, katz, line_dedup, near_dedup, packing, quality_model, quality_rules,
+from fleetlens.llm import (decontaminate, katz, line_dedup, mixing, near_dedup, packing, quality_model, quality_rules,
                            sharding)
 
 
@@ -58,3 +58,9 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's log-probability under a Katz model that every seventh document is held out from."""
     return katz.scored(table(spark, data_dir, "documents"), F.coalesce(quality_model.remainder(7) == 2, F.lit(False)))
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 1, 2, 3 in turn."""
+    plan = mixing.mixture(table(spark, data_dir, "documents"))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
