@@ -33,7 +33,7 @@ def measured(docs: DataFrame, seed: int) -> DataFrame:
                                 ((draw + 0.5) / 2.0**53).alias("draw"))
             .select("row", "source", F.col("figures.size").alias("size"), "draw",
                     F.least(F.lit(HIGHEST_GRADE), F.greatest(F.lit(LOWEST_GRADE), F.coalesce(F.round(
-                        F.col("figures.distinct") / F.sqrt("figures.size")).cast("int"), F.lit(0)))).alias("grade")))
+                        F.try_divide("figures.distinct", F.sqrt("figures.size"))).cast("int"), F.lit(0)))).alias("grade")))
 
 
 def ordered_weights(sources: DataFrame, weights: tuple[int, ...]) -> DataFrame:
