@@ -179,3 +179,25 @@ def trailing_mean(df: DataFrame, key: str, time_col: str, span_micros: int, valu
                           F.sum(F.col("sign") * F.col("value")).over(so_far).alias("total"))
     return totals.where("own").select("row.*", F.col("rows").alias(count_name), F.when(
         F.col("values") > 0, F.col("total") / F.col("values")).alias(mean_name))
+
+
+def with_next(df: DataFrame, key: str, time_col: str, value_col: str, gap_micros: int,
+              bucket_micros: int = 60 * 60 * MICROS_PER_SECOND) -> DataFrame:
+    """Add ``micros_to_next`` and ``next_<value_col>``: the key's following row, if it comes within less than ``gap_micros``.
+
+    Times must be distinct per key.  Rows early in a bucket also stand at the end of the bucket before, so each (key,
+    bucket) partition is complete in itself.
+    """
+    if gap_micros > bucket_micros:
+        raise ValueError("the gap must not exceed the bucket size")
+    at, bucket = F.unix_micros(F.col(time_col)), _bucket(time_col, bucket_micros)
+    early = at - bucket * F.lit(bucket_micros) < F.lit(gap_micros)
+    places = F.when(early, F.array(bucket, bucket - 1)).otherwise(F.array(bucket))
+    rows = df.withColumn("own_bucket", bucket).withColumn("bucket", F.explode(places))
+    order = Window.partitionBy(key, "bucket").orderBy(time_col)
+    away = F.lead(at).over(order) - at
+    found = (rows.withColumn("micros_to_next", away).withColumn(f"next_{value_col}", F.lead(value_col).over(order))
+             .where("bucket = own_bucket").drop("bucket", "own_bucket"))
+    near = F.col("micros_to_next") < F.lit(gap_micros)
+    return found.withColumns({f"next_{value_col}": F.when(near, F.col(f"next_{value_col}")),
+                              "micros_to_next": F.when(near, F.col("micros_to_next"))})

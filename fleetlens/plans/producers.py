@@ -12,6 +12,9 @@ from fleetlens.functions.encode import encode_rows
 from fleetlens.operators.generate import (DEFAULT_SEED, DEFAULT_START, fleet_car_ids,
                                           generate_cars as generate_fleet,
                                           generate_readings as generate)
+from fleetlens.operators.rollups import flagged_readings
+from fleetlens.operators.windows import alert_summary_rollup, sort_by_window
+from fleetlens.plans import base
 from fleetlens.session import new_run_dir, scratch_root, use_utc
 from fleetlens.sources import dimensions
 from fleetlens.sources.tables import FleetTables
@@ -69,3 +72,17 @@ def publish_readings(spark: SparkSession, data_dir: str, topic: Topic | None = N
 def decode_published(values: DataFrame) -> DataFrame:
     """Readings decoded from published messages, by the sensor decoding rules."""
     return decode_payload_columns(values, payload="value")
+
+
+SIMULATED_TICKS = 900
+SIMULATION_START = dt.datetime(2024, 3, 4, 0, 10, tzinfo=dt.timezone.utc)
+
+
+def simulate_alert_summary(spark: SparkSession, data_dir: str, ticks: int = SIMULATED_TICKS, seed: int = DEFAULT_SEED,
+                           start: dt.datetime = SIMULATION_START) -> DataFrame:
+    """The alert summary that a fleet gives on generated readings, to rehearse the flow before real cars send any.
+
+    The readings are published on a sensor topic of their own, and everything after reads that topic.
+    """
+    readings = decode_published(publish_readings(spark, data_dir, ticks=ticks, seed=seed, start=start))
+    return sort_by_window(alert_summary_rollup(flagged_readings(readings), base.fleet(spark, data_dir)))

@@ -3,13 +3,17 @@ sensors, clock problems, lateness, redelivery and chatty senders."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.decode import any_field_null, decode_payload_columns, quarantine_reason
+from fleetlens.functions.rules import expected_gear
 from fleetlens.functions.timecols import seconds_between, utc_date
+from fleetlens.operators.alerts import with_rule_flags
 from fleetlens.operators.dedup import duplicate_report, first_delivered
+from fleetlens.operators.enrich import car_match_status
 from fleetlens.plans import base
+from fleetlens.schemas import READING_FIELDS
 from fleetlens.session import scratch_root
 from fleetlens.sources.tables import FleetTables
 
@@ -143,3 +147,33 @@ def sender_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("car_id", F.coalesce(F.col("known_car"), F.lit(False)).alias("known_car"),
                     "messages", "incomplete", "out_of_range", "clock_skewed", "late",
                     (F.col("suspect") / F.col("messages")).alias("suspect_share")))
+
+
+def message_flow_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per arrival day, where its messages ended up; the five columns add up to ``messages``.
+
+    ``unreadable`` messages give no field, ``unmatched`` ones no enriched row and ``normal`` ones no alert.  The alerts of
+    ``untimed_alerts`` belong to no window, those of ``counted_alerts`` to the summary.
+
+    Messages are counted per day and car before they meet the fleet, which has one row per car here.
+    """
+    t = FleetTables(spark, data_dir)
+    r = with_rule_flags(base.readings(spark, data_dir).withColumn("expected_gear", expected_gear(F.col("speed"))))
+    unreadable = F.coalesce(*[F.col(c).cast("string") for c in READING_FIELDS]).isNull()
+    per_car = r.groupBy(utc_date(F.col("arrival_time")).alias("arrival_date"), "car_id").agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(unreadable).alias("unreadable"),
+        F.count_if(~unreadable & ~F.col("is_alert")).alias("normal"),
+        F.count_if(F.col("is_alert") & F.col("event_time").isNull()).alias("untimed_alerts"),
+        F.count_if(F.col("is_alert") & F.col("event_time").isNotNull()).alias("counted_alerts"))
+    matched = car_match_status(t.cars, t.models, t.colors).where("any_full_match").select(
+        "car_id", F.lit(True).alias("matched"))
+    fates = per_car.join(matched, "car_id", "left")
+
+    def total_of(name: str) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("matched"), F.col(name))), F.lit(0)).alias(name)
+
+    return fates.groupBy("arrival_date").agg(
+        F.sum("messages").alias("messages"), F.sum("unreadable").alias("unreadable"),
+        F.coalesce(F.sum(F.when(F.col("matched").isNull(), F.col("messages") - F.col("unreadable"))), F.lit(0))
+        .alias("unmatched"),
+        total_of("normal"), total_of("untimed_alerts"), total_of("counted_alerts"))

@@ -444,3 +444,103 @@ SELECT car_id, car_id IN (SELECT car_id FROM cars WHERE car_id IS NOT NULL) AS k
        count(*) FILTER (WHERE late) AS late,
        (count(*) FILTER (WHERE incomplete OR out_of_range OR skewed)) / count(*) AS suspect_share
 FROM r GROUP BY car_id"""
+
+FLEET_VERSION_CHANGES_SQL = """WITH entries AS (
+  SELECT DISTINCT false AS new, car_id, driver_id, model_id, color_id FROM cars
+  UNION ALL SELECT DISTINCT true, car_id, driver_id, model_id, color_id FROM cars_next
+),
+sets AS (
+  SELECT car_id, bool_and(new) AS added, bool_and(NOT new) AS removed,
+    list_sort(list(DISTINCT {'d': driver_id, 'm': model_id, 'c': color_id}) FILTER (WHERE NOT new))::VARCHAR AS old_all,
+    list_sort(list(DISTINCT {'d': driver_id, 'm': model_id, 'c': color_id}) FILTER (WHERE new))::VARCHAR AS new_all,
+    list_sort(list(DISTINCT {'v': driver_id}) FILTER (WHERE NOT new))::VARCHAR AS old_driver,
+    list_sort(list(DISTINCT {'v': driver_id}) FILTER (WHERE new))::VARCHAR AS new_driver,
+    list_sort(list(DISTINCT {'v': model_id}) FILTER (WHERE NOT new))::VARCHAR AS old_model,
+    list_sort(list(DISTINCT {'v': model_id}) FILTER (WHERE new))::VARCHAR AS new_model,
+    list_sort(list(DISTINCT {'v': color_id}) FILTER (WHERE NOT new))::VARCHAR AS old_color,
+    list_sort(list(DISTINCT {'v': color_id}) FILTER (WHERE new))::VARCHAR AS new_color
+  FROM entries GROUP BY car_id
+)
+SELECT car_id, CASE WHEN added THEN 'added' WHEN removed THEN 'removed' ELSE 'changed' END AS change,
+       old_driver IS DISTINCT FROM new_driver AS driver_changed, old_model IS DISTINCT FROM new_model AS model_changed,
+       old_color IS DISTINCT FROM new_color AS color_changed
+FROM sets WHERE old_all IS DISTINCT FROM new_all"""
+
+MESSAGE_FLOW_AUDIT_SQL = f"""WITH {ENRICHED_CTE},
+rows_of AS (
+  SELECT topic_partition, topic_offset, arrival_time, count(*) AS n,
+         bool_or(overspeed OR gear_mismatch OR over_rev) AS alert
+  FROM flagged GROUP BY ALL
+),
+fates AS (
+  SELECT r.arrival_time::DATE AS arrival_date,
+    CASE WHEN coalesce(event_id, event_time::VARCHAR, car_id::VARCHAR, speed::VARCHAR, rpm::VARCHAR, gear::VARCHAR) IS NULL
+           THEN 'unreadable'
+         WHEN e.n IS NULL THEN 'unmatched' WHEN NOT e.alert THEN 'normal'
+         WHEN event_time IS NULL THEN 'untimed' ELSE 'counted' END AS fate
+  FROM readings r LEFT JOIN rows_of e USING (topic_partition, topic_offset, arrival_time)
+)
+SELECT arrival_date, count(*) AS messages, count(*) FILTER (WHERE fate = 'unreadable') AS unreadable,
+       count(*) FILTER (WHERE fate = 'unmatched') AS unmatched, count(*) FILTER (WHERE fate = 'normal') AS normal,
+       count(*) FILTER (WHERE fate = 'untimed') AS untimed_alerts, count(*) FILTER (WHERE fate = 'counted') AS counted_alerts
+FROM fates GROUP BY 1"""
+
+ALERT_THRESHOLD_SWEEP_SQL = f"""WITH {ENRICHED_CTE}
+SELECT s.max_speed::INTEGER AS max_speed, r.max_rpm::INTEGER AS max_rpm,
+       count(*) FILTER (WHERE e.car_id IS NOT NULL AND (speed > s.max_speed OR rpm > r.max_rpm OR expected_gear <> gear)) AS alerts,
+       count(*) FILTER (WHERE e.car_id IS NOT NULL AND (speed > s.max_speed OR rpm > r.max_rpm OR expected_gear <> gear))
+         / nullif(count(e.car_id), 0) AS alert_share
+FROM range(100, 161, 10) s(max_speed), range(5000, 7501, 500) r(max_rpm) LEFT JOIN enriched e ON true
+GROUP BY 1, 2"""
+
+NOTIFIED_CTE = ENRICHED_CTE + """,
+timed AS MATERIALIZED (SELECT car_id, event_time, speed FROM alerts WHERE event_time IS NOT NULL),
+moments AS MATERIALIZED (SELECT DISTINCT car_id, event_time FROM timed),
+picks AS (
+  SELECT car_id, min(event_time) AS notified_at FROM moments GROUP BY car_id
+  UNION ALL
+  SELECT p.car_id, min(m.event_time) FROM picks p JOIN moments m
+    ON m.car_id = p.car_id AND m.event_time >= p.notified_at + INTERVAL 15 MINUTE
+  GROUP BY p.car_id
+)"""
+
+ALERT_NOTIFICATIONS_SQL = f"""WITH RECURSIVE {NOTIFIED_CTE}
+SELECT p.car_id, p.notified_at, count(*) AS alerts, max(speed) AS max_speed
+FROM picks p JOIN timed t ON t.car_id = p.car_id AND t.event_time >= p.notified_at
+  AND t.event_time < p.notified_at + INTERVAL 15 MINUTE
+GROUP BY 1, 2"""
+
+NOTIFICATION_CONTEXT_SQL = f"""WITH RECURSIVE {NOTIFIED_CTE}
+SELECT p.car_id, p.notified_at, f.driver_id, f.event_id, f.event_time,
+       (epoch_us(f.event_time) - epoch_us(p.notified_at)) / 1e6 AS seconds_after,
+       f.speed, f.rpm, f.gear, f.expected_gear, overspeed OR gear_mismatch OR over_rev AS is_alert
+FROM picks p JOIN flagged f ON f.car_id = p.car_id
+  AND f.event_time BETWEEN p.notified_at - INTERVAL 2 MINUTE AND p.notified_at + INTERVAL 2 MINUTE"""
+
+ENRICHED_WITHOUT_FORMER_DRIVERS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT {ENRICHED_COLUMNS.replace('driver_id', 'CASE WHEN driver_id IN (SELECT driver_id FROM cars_next) THEN driver_id END AS driver_id')}
+FROM enriched"""
+
+BACKFILLED_READINGS_SQL = f"""WITH {ENRICHED_CTE}
+SELECT c.color_id, c.model_id, r.car_id, r.event_id, r.event_time, r.speed, r.rpm, r.gear, c.driver_id,
+       m.car_brand AS brand_name, m.car_model AS model_name, k.color_name, round(r.speed / 30) AS expected_gear
+FROM readings r JOIN cars_next c ON c.car_id = r.car_id
+JOIN car_models m ON m.model_id = c.model_id JOIN car_colors k ON k.color_id = c.color_id
+WHERE r.car_id NOT IN (SELECT car_id FROM enriched)"""
+
+DAILY_CAR_MILEAGE_SQL = f"""WITH {READINGS_CTE},
+firsts AS (
+  SELECT * FROM readings
+  QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY arrival_time, topic_partition, topic_offset) = 1
+),
+moments AS (
+  SELECT car_id, event_time, count(*) AS readings, avg(speed) AS speed FROM firsts
+  WHERE car_id IS NOT NULL AND event_time IS NOT NULL AND speed BETWEEN 0 AND 199 GROUP BY 1, 2
+),
+steps AS (
+  SELECT *, lead(speed) OVER w AS next_speed, epoch_us(lead(event_time) OVER w) - epoch_us(event_time) AS away
+  FROM moments WINDOW w AS (PARTITION BY car_id ORDER BY event_time)
+)
+SELECT car_id, event_time::DATE AS drive_date, sum(readings) AS readings,
+       coalesce(sum((speed + next_speed) / 2 * away / 3.6e9) FILTER (WHERE away < 600000000), 0) AS distance_km
+FROM steps GROUP BY 1, 2"""

@@ -201,3 +201,31 @@ def rpm_zscore_outliers(spark: SparkSession, data_dir: str, limit: float = 3.0)
             .select("event_id", "car_id", "event_time", "gear", "rpm", "rpm_mean", "rpm_std",
                     z.alias("zscore"))
             .where(F.abs("zscore") > F.lit(limit)))
+
+
+SWEPT_SPEEDS = tuple(range(100, 161, 10))
+SWEPT_RPMS = tuple(range(5000, 7501, 500))
+
+
+def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many enriched readings would be alerts under other speed and rpm limits.
+
+    One pass counts readings by how many limits of each kind they exceed.  A limit is exceeded if enough limits are, so
+    these few counts give every pair of limits.
+    """
+    def exceeded(column: str, limits: tuple[int, ...]) -> Column:
+        return sum(F.coalesce((F.col(column) > limit).cast("int"), F.lit(0)) for limit in limits)
+
+    counts = fleet_rollup(
+        base.flagged(spark, data_dir), base.fleet(spark, data_dir),
+        {"gear_off": F.col("gear_mismatch"), "speeds": exceeded("speed", SWEPT_SPEEDS), "rpms": exceeded("rpm", SWEPT_RPMS)},
+        {"readings": F.count(F.lit(1))}, ["gear_off", "speeds", "rpms"], [total("readings")])
+    # At most one entry per combination of exceeded limits.
+    together = counts.agg(F.collect_list(F.struct("*")).alias("counts"), F.sum("readings").alias("readings"))
+    limits = F.array(*[F.struct(F.lit(s).alias("max_speed"), F.lit(r).alias("max_rpm"), F.lit(i).alias("speed_place"),
+                                F.lit(j).alias("rpm_place"))
+                       for i, s in enumerate(SWEPT_SPEEDS) for j, r in enumerate(SWEPT_RPMS)])
+    alerts = F.aggregate("counts", F.lit(0).cast("long"), lambda so_far, c: so_far + F.when(
+        c["gear_off"] | (c["speeds"] > F.col("speed_place")) | (c["rpms"] > F.col("rpm_place")), c["readings"]).otherwise(0))
+    return (together.select("*", F.inline(limits)).withColumn("alerts", alerts)
+            .select("max_speed", "max_rpm", "alerts", (F.col("alerts") / F.col("readings")).alias("alert_share")))

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlens.functions.timecols import MICROS_PER_SECOND
+from fleetlens.functions.timecols import MICROS_PER_HOUR, MICROS_PER_SECOND, utc_date
 from fleetlens.operators.alerts import with_rule_flags
-from fleetlens.operators.sequences import gaps, runs_of_flag, sessions, trailing_mean
+from fleetlens.operators.dedup import first_delivered
+from fleetlens.operators.sequences import gaps, runs_of_flag, sessions, trailing_mean, with_next
 from fleetlens.plans import base
 
 SILENCE_SECONDS = 600
@@ -52,3 +53,23 @@ def rolling_car_speed_average(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = base.enriched(spark, data_dir).select("car_id", "event_id", "event_time", "speed")
     return trailing_mean(rows, "car_id", "event_time", TRAILING_SECONDS * MICROS_PER_SECOND,
                          "speed", "readings_5m", "avg_speed_5m")
+
+
+MILEAGE_GAP_SECONDS = 600
+DRIVEN_SPEEDS = (0, 199)
+
+
+def daily_car_mileage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each car drove per day, from its speeds at consecutive event times less than 10 minutes apart.
+
+    Redelivered readings count once, and speeds outside the sensor's range not at all.  A step belongs to the day on
+    which it begins.
+    """
+    rows = first_delivered(base.readings(spark, data_dir)).where(
+        F.col("car_id").isNotNull() & F.col("event_time").isNotNull() & F.col("speed").between(*DRIVEN_SPEEDS))
+    moments = rows.groupBy("car_id", "event_time").agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("speed"))
+    steps = with_next(moments, "car_id", "event_time", "speed", MILEAGE_GAP_SECONDS * MICROS_PER_SECOND)
+    hours = F.col("micros_to_next") / F.lit(float(MICROS_PER_HOUR))
+    distance = F.coalesce((F.col("speed") + F.col("next_speed")) / 2 * hours, F.lit(0.0))
+    return steps.groupBy("car_id", utc_date(F.col("event_time")).alias("drive_date")).agg(
+        F.sum("readings").alias("readings"), F.sum(distance).alias("distance_km"))

@@ -73,14 +73,16 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return os.path.join(scratch_root(spark), f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
-def read_if_present(spark: SparkSession, path: str, schema=None):
+def read_if_present(spark: SparkSession, path: str, schema=None, **options):
     """``spark.read.parquet(path)``, or ``None`` when nothing is stored there.
 
     Works on any file system Spark reads, not only local disks.
     """
     from pyspark.errors import AnalysisException
 
-    reader = spark.read.schema(schema) if schema is not None else spark.read
+    reader = spark.read.options(**options)
+    if schema is not None:
+        reader = reader.schema(schema)
     try:
         return reader.parquet(path)
     except AnalysisException as err:

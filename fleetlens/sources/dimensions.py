@@ -1,6 +1,6 @@
 """Build and store the literal fleet dimensions.
 
-A dimension is written as Parquet and replaces any earlier version whole, so
+A dimension is written as a new version that replaces the earlier one whole, so
 running a build twice leaves one copy.  Values are stored exactly as given:
 no trimming, case change or Unicode normalisation.  A null field fails the
 write (the check runs inside the write's own pass) rather than being stored,
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlens import schemas
-from fleetlens.session import new_run_dir
+from fleetlens.sources.versioned import VersionedTable
 
 # Default model rows of the literal model dimension: (model_id, car_brand, car_model).
 DEFAULT_CAR_MODELS = [
@@ -44,18 +44,15 @@ def reject_nulls(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
 
 
 def store_dimension(df: DataFrame, path: str, required: list[str] | None = None) -> None:
-    """Write ``df`` to ``path`` as Parquet, replacing the previous version.
+    """Store ``df`` as the new version of the dimension at ``path``.
 
-    The new rows are computed, checked and stored aside first, so a null or a failing source leaves
-    the previous version as it was.
+    A null or a failing source leaves the previous version current.
     """
-    aside = new_run_dir(df.sparkSession, "dimension")
-    reject_nulls(df, required).write.parquet(aside)
-    df.sparkSession.read.schema(df.schema).parquet(aside).write.mode("overwrite").parquet(path)
+    VersionedTable(path).replace(reject_nulls(df, required))
 
 
 def read_dimension(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.parquet(path).select(*[f.name for f in schema.fields])
+    return VersionedTable(path).read(spark).select(*[f.name for f in schema.fields])
 
 
 def build_dimension(spark: SparkSession, rows_or_df, schema: T.StructType, path: str) -> DataFrame:

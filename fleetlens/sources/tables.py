@@ -77,6 +77,11 @@ class FleetTables:
     def cars(self) -> DataFrame:
         return cars(self.spark, self.data_dir)
 
+    @property
+    def next_cars(self) -> DataFrame:
+        """The registry's next version of the fleet."""
+        return read_table(self.spark, self.data_dir, "cars_next").select(*[f.name for f in schemas.CARS.fields])
+
     @property
     def models(self) -> DataFrame:
         return car_models(self.spark, self.data_dir)

@@ -1,54 +1,52 @@
 """Result sinks for streaming summaries.
 
-Window summaries are small (one row per window), so each micro-batch's
-output is written as Parquet with ``foreachBatch``.  Every write is keyed by
-the batch id, which makes a replayed batch overwrite its own output instead
-of adding a copy.
+A result is small (one row per window or car), so each micro-batch replaces it by a new version: readers find a whole
+table while a batch is written.  A replayed batch gives the same rows again, so it changes nothing.
 """
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetlens.sources.versioned import VersionedTable
+
 
 @dataclass(frozen=True)
 class ResultTable:
-    """A Parquet result table fed by a streaming query.
+    """A result table fed by a streaming query.
 
-    * ``complete`` output replaces the table with the whole result each batch;
-    * ``update`` and ``append`` output store each batch's rows under
-      ``batch_id=<n>``; :meth:`latest` then keeps, per key, the row of the
-      greatest batch.
+    ``complete`` output replaces the table by the whole result.  ``update`` and ``append`` output replaces or
+    adds the rows of the batch's keys.
     """
 
     path: str
+    key: tuple[str, ...] = ("window_start",)
 
     def writer(self, stream: DataFrame, mode: str, checkpoint: str) -> DataStreamWriter:
-        path = self.path
+        table = VersionedTable(self.path)
 
         def write(batch: DataFrame, batch_id: int) -> None:
-            if mode == "complete":
-                batch.write.mode("overwrite").parquet(path)
-            else:
-                batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+            if mode != "complete" and table.version(batch.sparkSession) is not None:
+                batch = merged(table.read(batch.sparkSession), batch, self.key)
+            table.replace(batch)
 
         return (stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
                 .foreachBatch(write))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.path)
-
-    def latest(self, spark: SparkSession, key: list[str]) -> DataFrame:
-        """Per key, the row written by the greatest batch (update/append output)."""
-        rows = spark.read.parquet(self.path)
-        w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-        return (rows.withColumn("_rk", F.row_number().over(w)).where("_rk = 1")
-                .drop("_rk", "batch_id"))
+        return VersionedTable(self.path).read(spark)
+
+
+def merged(stored: DataFrame, changed: DataFrame, key: tuple[str, ...]) -> DataFrame:
+    """``stored`` with the rows of ``changed`` in place of its own rows of the same keys."""
+    rows = stored.select(F.lit(0).alias("turn"), F.struct("*").alias("row")).union(
+        changed.select(*stored.columns).select(F.lit(1), F.struct("*")))
+    latest = rows.groupBy(*[F.col(f"row.{k}").alias(k) for k in key]).agg(F.max_by("row", "turn").alias("row"))
+    return latest.select("row.*")
 
 
 def console_writer(stream: DataFrame, mode: str, checkpoint: str | None = None) -> DataStreamWriter:

@@ -8,7 +8,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ("sensor_messages", "cars", "car_models", "car_colors")
+TABLES = ("sensor_messages", "cars", "cars_next", "car_models", "car_colors")
 
 
 def data_root() -> str:

@@ -10,6 +10,7 @@ from fleetlens.operators.generate import generate_cars, generate_readings
 from fleetlens.plans import producers
 from fleetlens.session import new_run_dir
 from fleetlens.sources import dimensions
+from fleetlens.sources.versioned import VersionedTable
 from fleetlens.streaming import stateful
 from tests.compare import assert_same_rows, data_dir, rows_of_spark
 
@@ -87,4 +88,4 @@ def test_failed_build_keeps_the_stored_dimension(spark, tmp_path):
     before = dimensions.build_car_colors(spark, path).count()
     with pytest.raises(Exception, match="null value"):
         dimensions.build_car_colors(spark, path, [(1, "Black"), (2, None)])
-    assert spark.read.parquet(path).count() == before
+    assert VersionedTable(path).read(spark).count() == before

@@ -85,8 +85,7 @@ def test_late_alerts_per_output_mode(spark, mode, expected):
         rows = [(f"e{i}", t, 1, 100, 3000, 3, "B", "M", "Black", 3.0) for i, t in enumerate(batch)]
         encode_rows(spark.createDataFrame(rows, schemas.ALERT)).coalesce(1).write.mode("append").text(topic.path)
         stages.run(stages.start_counter(spark, topic, result, os.path.join(root, "ckpt"), mode))
-    out = result.read(spark) if mode == "complete" else result.latest(spark, ["window_start"])
-    got = {r.window_start.strftime("%H:%M"): r.num_of_rows for r in out.collect()}
+    got = {r.window_start.strftime("%H:%M"): r.num_of_rows for r in result.read(spark).collect()}
     assert got == expected
 
 
