@@ -56,17 +56,27 @@ def ends_object(payload: Column) -> Column:
     return F.rtrim(payload, F.lit(" \t\r\n")).endswith("}")
 
 
+def one_object(payload: Column) -> Column:
+    """The payload if it can be one JSON object, else null.
+
+    The parser stops at the end of the first object.  Text after it is ruled out beforehand, and a payload with an earlier
+    closing brace, which few have, is checked whole, as the only entry of a list.
+    """
+    closes_once = F.instr(payload, "}") == F.length(F.rtrim(payload, F.lit(" \t\r\n")))
+    return F.when(ends_object(payload) & (closes_once | F.try_parse_json(
+        F.concat(F.lit("["), payload, F.lit("]"))).isNotNull()), payload)
+
+
 def decode_payload_columns(df: DataFrame, payload: str = "payload",
                            keep: tuple[str, ...] = ()) -> DataFrame:
     """Replace the payload column by the six reading fields.
 
     ``keep`` lists the columns carried through unchanged (such as the topic
     position).  The parse runs inside a generator so the optimizer cannot copy
-    it once per field reference.  The parser stops at the end of the object, so
-    text after it is ruled out beforehand.
+    it once per field reference.
     """
     parsed = df.select(*keep, F.inline(F.array(
-        F.from_json(F.when(ends_object(F.col(payload)), F.col(payload)), PARSE_SCHEMA, STRICT_JSON))))
+        F.from_json(one_object(F.col(payload)), PARSE_SCHEMA, STRICT_JSON))))
     return parsed.select(
         *keep,
         json_string(F.col("event_id")).alias("event_id"),
@@ -96,13 +106,13 @@ def quarantine_reason(payload: Column) -> Column:
     (a field present with the wrong type or unparsable time text).
     Evaluate it only for rows that have a null field.
     """
-    doc = F.try_parse_json(payload)
+    doc = F.try_parse_json(one_object(payload))
     missing = None
     for name in READING_FIELDS:
         field = F.try_variant_get(doc, f"$.{name}", "variant")
         c = field.isNull() | F.is_variant_null(field)
         missing = c if missing is None else (missing | c)
     return (F.when(payload.isNull(), F.lit("null_payload"))
-            .when(doc.isNull() | ~ends_object(payload) | ~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not_object"))
+            .when(doc.isNull() | ~F.schema_of_variant(doc).startswith("OBJECT"), F.lit("not_object"))
             .when(missing, F.lit("missing_field"))
             .otherwise(F.lit("bad_type")))

@@ -16,6 +16,8 @@ from fleetlens.operators.joins import (DIMENSION_BROADCAST_MAX_ROWS,
                                        FLEET_BROADCAST_MAX_ROWS, has_at_most, maybe_broadcast)
 from fleetlens.schemas import ENRICHED_COLUMNS
 
+SALTS = 8
+
 FLEET_COLUMNS = ("car_id", "driver_id", "model_id", "color_id",
                  "brand_name", "model_name", "color_name")
 
@@ -74,22 +76,28 @@ def streaming_fleet(cars: DataFrame, models: DataFrame, colors: DataFrame,
     """The fleet view as the static side of a stream-static join.
 
     A stream re-plans its static side on every micro-batch.  A small fleet is
-    broadcast; a large one is hash-partitioned on ``car_id`` once, with the
+    broadcast; a large one is hash-partitioned once, with the
     session's shuffle partition count, and kept (memory, spilling to disk), so
-    each micro-batch shuffles only its own readings to meet it.  A lost cached
-    partition is rebuilt from the stored tables.
+    each micro-batch shuffles only its own readings to meet it.  Each car stands there under
+    ``SALTS`` numbers, over which its readings are dealt, so a busy car's readings spread over as many tasks.  A
+    lost cached partition is rebuilt from the stored tables.
     """
     fleet = fleet_view(cars, models, colors, keep_unmatched)
     if has_at_most(cars, fleet_broadcast_max_rows):
         return F.broadcast(fleet)
     partitions = int(cars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return fleet.repartition(partitions, "car_id").persist(StorageLevel.MEMORY_AND_DISK)
+    salted = fleet.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)).cast("array<long>")))
+    return salted.repartition(partitions, "car_id", "salt").persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def enrich_with_fleet(readings: DataFrame, fleet: DataFrame, speed_per_gear: int = SPEED_PER_GEAR,
                       keep_unmatched: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Enrich readings against a prepared fleet view (see :func:`enrich`)."""
-    joined = readings.join(fleet, "car_id", "left" if keep_unmatched else "inner")
+    """Enrich readings against a prepared fleet view (see :func:`enrich`), salted or not."""
+    keys = ["car_id"]
+    if "salt" in fleet.columns:
+        readings = readings.withColumn("salt", F.pmod(F.xxhash64("event_id", "event_time", "speed", "rpm"), F.lit(SALTS)))
+        keys.append("salt")
+    joined = readings.join(fleet, keys, "left" if keep_unmatched else "inner")
     return joined.select(
         *[c for c in ENRICHED_COLUMNS if c != "expected_gear"],
         expected_gear(F.col("speed"), speed_per_gear).alias("expected_gear"),

@@ -28,16 +28,16 @@ NEVER = -2**62     # quiet until long before any reading
 class Blocks:
     """Rows of (car, block, at), sorted, with all rows of each block."""
 
-    def __init__(self, rows: pd.DataFrame, quiet: int):
+    def __init__(self, rows: pd.DataFrame, quiet: int, length: int):
         self.at = rows["at"].to_numpy()
         new = np.append(True, (rows["car_id"].to_numpy()[1:] != rows["car_id"].to_numpy()[:-1])
                         | (rows["block"].to_numpy()[1:] != rows["block"].to_numpy()[:-1]))
         self.starts = np.flatnonzero(new)
         self.ends = np.append(self.starts[1:], len(rows))
         self.of = np.cumsum(new) - 1
-        self.inside = self.at - rows["block"].to_numpy() * BLOCK_MICROS
+        self.inside = self.at - rows["block"].to_numpy() * length
         # One rising axis for all blocks, on which a block's quiet times end before the next block starts.
-        self.width = BLOCK_MICROS + quiet + 1
+        self.width = length + quiet + 1
         self.axis = self.of * self.width + self.inside
         self.quiet = quiet
 
@@ -60,13 +60,13 @@ def whole_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield rows.iloc[:whole]
 
 
-def steps_of_blocks(batches: Iterator[pd.DataFrame], quiet: int) -> Iterator[pd.DataFrame]:
+def steps_of_blocks(batches: Iterator[pd.DataFrame], quiet: int, length: int) -> Iterator[pd.DataFrame]:
     """Steps (upto, exit) of each block: a car quiet until ``upto`` or earlier leaves it quiet until ``exit``.
 
     A quiet time reaches at most its own length into a block, so only the alerts up to there can be the first pick.
     """
     for rows in whole_blocks(batches):
-        b = Blocks(rows, quiet)
+        b = Blocks(rows, quiet, length)
         before = np.append(-1, b.inside[:-1])
         before[b.starts] = -1
         first = np.flatnonzero(before < quiet)
@@ -99,10 +99,10 @@ def entries_of_blocks(steps: DataFrame) -> DataFrame:
     return cars.select("car_id", F.inline(F.aggregate("steps", start, run, lambda state: state["entries"])))
 
 
-def pick(batches: Iterator[pd.DataFrame], quiet: int) -> Iterator[pd.DataFrame]:
+def pick(batches: Iterator[pd.DataFrame], quiet: int, length: int) -> Iterator[pd.DataFrame]:
     """Alerts added up per notification that each block's rows belong to."""
     for rows in whole_blocks(batches):
-        b = Blocks(rows, quiet)
+        b = Blocks(rows, quiet, length)
         entry = rows["quiet_until"].to_numpy()[b.starts]
         reached = np.arange(len(b.starts)) * b.width + np.maximum(entry - (b.at - b.inside)[b.starts], 0)
         picked = np.searchsorted(b.axis, reached)
@@ -120,20 +120,21 @@ def pick(batches: Iterator[pd.DataFrame], quiet: int) -> Iterator[pd.DataFrame]:
                .groupby(["car_id", "notified"], as_index=False).agg({"alerts": "sum", "max_speed": "max"}))
 
 
-def notifications(alerts: DataFrame, quiet: int = QUIET_MICROS) -> DataFrame:
+def notifications(alerts: DataFrame, quiet: int = QUIET_MICROS, length: int = BLOCK_MICROS) -> DataFrame:
     """(car_id, notified_at, alerts, max_speed) from stored rows (car_id, at, alerts, max_speed).
 
     ``at`` is the event time in microseconds, once per car; ``alerts`` says how many alerts have it.
+    A task holds a car's alerts of ``length`` microseconds at most.
     """
-    if quiet > BLOCK_MICROS:
+    if quiet > length:
         raise ValueError("the quiet time must not exceed a block")
-    blocked = alerts.withColumn("block", F.floor(F.col("at") / F.lit(BLOCK_MICROS)))
+    blocked = alerts.withColumn("block", F.floor(F.col("at") / F.lit(length)))
     keys = ["car_id", "block"]
     steps = (blocked.select(*keys, "at").repartition(*keys).sortWithinPartitions(*keys, "at")
-             .mapInPandas(partial(steps_of_blocks, quiet=quiet), "car_id long, block long, upto long, exit long"))
+             .mapInPandas(partial(steps_of_blocks, quiet=quiet, length=length), "car_id long, block long, upto long, exit long"))
     found = (blocked.join(entries_of_blocks(steps), keys).repartition(*keys).sortWithinPartitions(*keys, "at")
              .select("car_id", "block", "at", "quiet_until", "alerts", F.col("max_speed").cast("double").alias("max_speed"))
-             .mapInPandas(partial(pick, quiet=quiet), "car_id long, notified long, alerts long, max_speed double"))
+             .mapInPandas(partial(pick, quiet=quiet, length=length), "car_id long, notified long, alerts long, max_speed double"))
     return (found.groupBy("car_id", "notified").agg(
         F.sum("alerts").alias("alerts"), F.max(F.when(~F.isnan("max_speed"), F.col("max_speed"))).cast("int").alias("max_speed"))
         .select("car_id", F.timestamp_micros("notified").alias("notified_at"), "alerts", "max_speed"))

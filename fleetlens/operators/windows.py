@@ -60,15 +60,6 @@ def sort_by_window(summary: DataFrame) -> DataFrame:
     return summary.orderBy("window_start")
 
 
-def windowed_counts(df: DataFrame, *measures: Column, keys: tuple[str, ...] = (),
-                    size: str = WINDOW) -> DataFrame:
-    """Group rows with non-null event time by window (and ``keys``)."""
-    agg = (df.where(F.col("event_time").isNotNull())
-           .groupBy(event_window("event_time", size).alias("window"), *keys)
-           .agg(*measures))
-    return flatten_window(agg, *keys, *[c for c in agg.columns if c not in ("window", *keys)])
-
-
 def alert_summary_rollup(flagged: DataFrame, fleet: DataFrame, size: str = WINDOW,
                          slide: str | None = None,
                          colors: tuple[str, ...] = SUMMARY_COLORS) -> DataFrame:

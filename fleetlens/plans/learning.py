@@ -53,8 +53,12 @@ TRAIN_SHARE_PERCENT = 80
 
 
 def split_column() -> F.Column:
-    """A stable train/test split from a hash of the message position."""
-    h = F.pmod(F.xxhash64("topic_partition", "topic_offset", "event_id"), F.lit(100))
+    """A stable train/test split by event, so that copies of one event fall on one side.
+
+    Readings without an event id are split by their message position.
+    """
+    position = F.concat_ws(":", "topic_partition", "topic_offset")
+    h = F.pmod(F.xxhash64(F.coalesce("event_id", position)), F.lit(100))
     return F.when(h < TRAIN_SHARE_PERCENT, F.lit("train")).otherwise(F.lit("test"))
 
 

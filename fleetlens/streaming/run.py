@@ -81,8 +81,12 @@ def main(argv=None) -> None:
             stages.run(queries.pop())
         queries.append(stages.start_counter(spark, flow.alert_topic, None if args.console else flow.summary,
                                             flow.checkpoint("counter"), trigger=trigger))
-    for q in queries:
-        stages.run(q)
+    if trigger.available_now:
+        for q in queries:
+            stages.run(q)
+    else:
+        # The first stage to end, which none should, ends the program and names its failure.
+        spark.streams.awaitAnyTermination()
 
 
 def _fused_console(spark, source, dims, flow, trigger):

@@ -8,7 +8,7 @@
 3. **Counting** reads the alert topic and keeps the 15-minute window summary.
 
 Each stage has its own checkpoint, so a stop and restart resumes from the
-saved offsets; file and Kafka sinks commit each micro-batch once.  The fused
+saved offsets.  File sinks commit each micro-batch once; the Kafka sink may repeat messages after a failure.  The fused
 query runs decode, enrichment, detection and counting as one plan, with no
 intermediate topics.
 """

@@ -63,7 +63,7 @@ def test_missing_and_null_fields(spark):
     (None, "null_payload"), ("not json", "not_object"), ("", "not_object"), ("[1, 2, 3]", "not_object"),
     ("null", "not_object"), ('{"car_id": , "speed": 80}', "not_object"), (BASE[:40], "not_object"),
     ("{}", "missing_field"), (BASE + " xyz", "not_object"), (BASE.replace('"', "'"), "not_object"),
-    (BASE.replace("3000", "NaN"), "not_object"),
+    (BASE.replace("3000", "NaN"), "not_object"), (BASE + BASE, "not_object"), (BASE + " }", "not_object"),
 ])
 def test_unusable_payloads_give_all_null_fields(spark, payload, reason):
     r = decode(spark, [payload])[0]
@@ -77,6 +77,11 @@ def test_escapes_are_decoded_and_field_names_are_case_sensitive(spark):
     assert rows[1].car_id is None and rows[1].reason == "missing_field"
 
 
+def test_nested_objects_and_braces_in_text_decode(spark):
+    rows = decode(spark, [BASE.replace("}", ', "diag": {"a": {"b": 1}}}'), BASE.replace('"e02"', '"e}2"')])
+    assert (rows[0].speed, rows[1].speed, rows[1].event_id) == (121, 121, "e}2")
+
+
 def test_out_of_range_values_are_kept(spark):
     r = decode(spark, [BASE.replace('"speed": 121', '"speed": -1').replace('"rpm": 3000', '"rpm": 65535')])[0]
     assert (r.speed, r.rpm) == (-1, 65535)

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 from fleetlens import schemas
 from fleetlens.functions.decode import decode_messages
 from fleetlens.functions.encode import encode_rows
+from fleetlens.operators.enrich import enrich_with_fleet, streaming_fleet
 from fleetlens.plans import base, pipeline
 from fleetlens.session import new_run_dir
 from fleetlens.sources.fleet_versions import load_fleet_version, publish_fleet_version, versions
 from fleetlens.sources.tables import FleetTables
 from fleetlens.sources.topics import SensorTopic, Topic, export_topic, from_offsets
 from fleetlens.streaming import flows, stages, stateful
+from fleetlens.streaming.display import SummaryDisplay
 from fleetlens.streaming.sinks import ResultTable
 from tests.compare import assert_same_rows, data_dir, rows_of_spark
 
@@ -103,8 +105,7 @@ def test_replay_starts_from_given_offsets(spark):
 def test_landing_splits_every_message_exactly_once(spark):
     d = data_dir("odd")
     landing = stateful.Landing(new_run_dir(spark, "landing-test"))
-    for q in landing.start(spark, export_topic(spark, d)):
-        stages.run(q)
+    stages.run(landing.start(spark, export_topic(spark, d)))
     landed = landing.readings(spark).select("topic_partition", "topic_offset")
     quarantined = landing.quarantine(spark).select("topic_partition", "topic_offset")
     total = FleetTables(spark, d).messages.count()
@@ -114,17 +115,39 @@ def test_landing_splits_every_message_exactly_once(spark):
     assert reasons <= {"null_payload", "not_object", "missing_field", "bad_type"}
 
 
+def test_landing_repeats_nothing_after_a_stop_between_its_writes(spark, monkeypatch):
+    d = data_dir("odd")
+    landing = stateful.Landing(new_run_dir(spark, "landing-stop"))
+
+    with monkeypatch.context() as stop:
+        # No file system has this name, so the second write fails after the first one is done.
+        stop.setattr(stateful.Landing, "quarantine_path", property(lambda self: "nowhere://quarantine"))
+        with pytest.raises(Exception):
+            stages.run(landing.start(spark, export_topic(spark, d)))
+    for _ in range(2):
+        stages.run(landing.start(spark, export_topic(spark, d)))
+        assert landing.readings(spark).count() + landing.quarantine(spark).count() == FleetTables(spark, d).messages.count()
+
+
 def test_stream_dedup_keeps_one_copy_per_event_inside_lateness(spark):
     d = data_dir("odd")
     out = stateful.stream_dedup_events(spark, d)
-    keyed = out.where(F.col("event_id").isNotNull() & F.col("event_time").isNotNull())
     all_readings = base.readings(spark, d)
-    # Redeliveries in one run fall in one batch, so each keyed event id stays once.
-    assert keyed.groupBy("event_id").count().where("count > 1").count() == 0
-    assert keyed.select("event_id").distinct().count() == all_readings.where(
-        F.col("event_id").isNotNull() & F.col("event_time").isNotNull()).select("event_id").distinct().count()
-    assert out.where(F.col("event_id").isNull() | F.col("event_time").isNull()).count() == all_readings.where(
-        F.col("event_id").isNull() | F.col("event_time").isNull()).count()
+    # Redeliveries in one run fall in one batch, so each event id stays once, also with an unreadable event time.
+    assert out.where("event_id is not null").groupBy("event_id").count().where("count > 1").count() == 0
+    assert out.select("event_id").distinct().count() == all_readings.select("event_id").distinct().count()
+    assert out.where("event_id is null").count() == all_readings.where("event_id is null").count()
+
+
+def test_large_fleet_spreads_a_busy_car(spark):
+    d = data_dir("odd")
+    t = FleetTables(spark, d)
+    fleet = streaming_fleet(t.cars, t.models, t.colors, fleet_broadcast_max_rows=1)
+    readings = base.readings(spark, d)
+    assert_same_rows(rows_of_spark(enrich_with_fleet(readings, fleet)), rows_of_spark(base.enriched(spark, d)))
+    busy = fleet.where("car_id = 1000000").select(F.spark_partition_id()).distinct().count()
+    fleet.unpersist()
+    assert busy > 1
 
 
 def test_fleet_reload_applies_to_later_readings_only(spark):
@@ -214,3 +237,22 @@ def test_stream_dedup_loses_no_event_over_several_batches(spark, data_root, tmp_
     events = {r[0] for r in decode_messages(messages).select("event_id").collect()}
     rows = [r[0] for r in spark.read.parquet(str(tmp_path / "out")).select("event_id").collect()]
     assert set(rows) == events and len(rows) < messages.count()
+
+
+def test_display_prints_every_window_sorted_and_uncut(spark, capsys):
+    d = data_dir("sf0.001")
+    root = new_run_dir(spark, "display-test")
+    topic, display = SensorTopic(path=os.path.join(root, "topic")), SummaryDisplay(root)
+    os.makedirs(topic.path)
+    messages = FleetTables(spark, d).messages
+    for day, lot in enumerate(split_by_arrival(messages, 2), 1):
+        lot.write.mode("append").parquet(topic.path)
+        capsys.readouterr()
+        stages.run(display.start(spark, topic, flows.dimensions_of(spark, d), dt.date(2024, 3, day)))
+    printed = [line.split("|")[1:-1] for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    expected = rows_of_spark(pipeline.summarize_alerts(spark, d))
+    assert len(expected) > 20 and len(printed) == len(expected) + 1
+    assert [int(row[2]) for row in printed[1:]] == [row[2] for row in expected]
+    assert [row[0].strip() for row in printed[1:]] == [str(row[0]) for row in expected]
+    last = display.shown(spark).where("arrival_date = '2024-03-02'").orderBy("position").drop("arrival_date", "position")
+    assert rows_of_spark(last) == expected
