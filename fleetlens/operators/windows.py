@@ -56,6 +56,14 @@ def summarize_alerts(alerts: DataFrame, size: str = WINDOW, slide: str | None =
     return flatten_window(agg, *names)
 
 
+def dropped_as_late(summary: DataFrame, watermarked: DataFrame) -> DataFrame:
+    """Per window, all alerts and those that a stream with a watermark left out of its own summary."""
+    counted = watermarked.select("window_start", F.col("num_of_rows").alias("in_time"))
+    return summary.join(counted, "window_start", "left").select(
+        "window_start", "window_end", F.col("num_of_rows").alias("alerts"),
+        (F.col("num_of_rows") - F.coalesce("in_time", F.lit(0))).alias("late_alerts"))
+
+
 def sort_by_window(summary: DataFrame) -> DataFrame:
     return summary.orderBy("window_start")
 

@@ -1,18 +1,17 @@
-"""Jobs that maintain results incrementally or replay the stream's timing."""
+"""Jobs that maintain stored results incrementally."""
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.decode import decode_messages
-from fleetlens.functions.timecols import MICROS_PER_SECOND, utc_date
+from fleetlens.functions.timecols import utc_date
 from fleetlens.operators.alerts import detect_alerts
 from fleetlens.operators.enrich import enrich_with_fleet, lookup_fleet
-from fleetlens.operators.windows import event_window, sort_by_window, summarize_alerts
-from fleetlens.plans import base
+from fleetlens.operators.windows import sort_by_window, summarize_alerts
 from fleetlens.session import new_run_dir
 from fleetlens.sources.summary_store import SummaryStore
 from fleetlens.sources.tables import FleetTables
@@ -63,44 +62,3 @@ def summary_incremental_merge(spark: SparkSession, data_dir: str,
         merge_arrival_day(store, tables, day, fleet)
     current = store.current()
     return sort_by_window(current) if current is not None else current
-
-
-TRIGGER_MICROS = 60 * MICROS_PER_SECOND
-LATENESS_MICROS = 15 * 60 * MICROS_PER_SECOND
-
-
-def late_drops(alerts: DataFrame, trigger_micros: int = TRIGGER_MICROS,
-               lateness_micros: int = LATENESS_MICROS) -> DataFrame:
-    """Per 15-minute window of ``alerts`` (which carry ``arrival_time``): all
-    alerts, and those a watermark of ``lateness_micros`` discards when the
-    stream is processed in micro-batches of ``trigger_micros`` of arrival time.
-
-    Entering a batch, the watermark is the greatest event time among alerts of
-    earlier batches minus the lateness; an alert is discarded when its window
-    has already closed, that is when the window end is at or before that
-    watermark.  All alerts of one batch and window share that fate, so alerts
-    are counted per (batch, window) in one pass, and the running maximum runs
-    over those cells, whose number is bounded by the arrival span.
-    """
-    a = alerts.where(F.col("event_time").isNotNull())
-    batch = F.floor(F.unix_micros("arrival_time") / F.lit(trigger_micros))
-    cells = (a.groupBy(batch.alias("batch"), event_window("event_time").alias("window"))
-             .agg(F.count(F.lit(1)).alias("alerts"),
-                  F.max(F.unix_micros("event_time")).alias("max_event")))
-    earlier = Window.orderBy("batch").rangeBetween(Window.unboundedPreceding, -1)
-    marked = cells.withColumn("watermark", F.max("max_event").over(earlier) - F.lit(lateness_micros))
-    late = F.coalesce(F.unix_micros(F.col("window.end")) <= F.col("watermark"), F.lit(False))
-    return (marked.groupBy("window")
-            .agg(F.sum("alerts").alias("alerts"),
-                 F.coalesce(F.sum(F.when(late, F.col("alerts"))), F.lit(0)).alias("late_alerts"))
-            .select(F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"),
-                    "alerts", "late_alerts")
-            .orderBy("window_start"))
-
-
-def late_alert_drops(spark: SparkSession, data_dir: str, trigger_micros: int = TRIGGER_MICROS,
-                     lateness_micros: int = LATENESS_MICROS) -> DataFrame:
-    """Per 15-minute window: alerts, and alerts a 15-minute watermark would
-    discard when the topic is processed one minute of arrivals at a time."""
-    return late_drops(base.alerts(spark, data_dir, keep=("arrival_time",)),
-                      trigger_micros, lateness_micros)

@@ -1,4 +1,4 @@
-"""Incremental summary maintenance and late-drop accounting."""
+"""Incremental summary maintenance."""
 
 import datetime as dt
 from types import SimpleNamespace
@@ -44,51 +44,3 @@ def test_day_merged_before_its_end_equals_batch(spark, tmp_path):
     whole = SummaryStore(spark, new_run_dir(spark, "whole-day"))
     incremental.merge_arrival_day(whole, tables, day)
     assert_same_rows(rows_of_spark(store.current()), rows_of_spark(whole.current()))
-
-
-def test_late_drops_never_exceed_alerts_and_cover_all_windows(spark):
-    d = data_dir("sf0.01")
-    drops = incremental.late_alert_drops(spark, d)
-    summary = pipeline.summarize_alerts(spark, d)
-    assert drops.count() == summary.count()
-    assert drops.where(F.col("late_alerts") > F.col("alerts")).count() == 0
-    joined = drops.join(summary, "window_start")
-    assert joined.where(F.col("alerts") != F.col("num_of_rows")).count() == 0
-    # Device clocks reset to 1970 always arrive after the watermark has passed them.
-    old = drops.where(F.col("window_start") < F.lit(dt.datetime(2000, 1, 1)))
-    assert old.where(F.col("late_alerts") != F.col("alerts")).count() == 0
-
-
-def test_late_drops_match_a_replay_of_the_batches(spark):
-    import random
-    from fleetlens.plans.incremental import late_drops
-    rnd = random.Random(3)
-    base_t = dt.datetime(2024, 3, 4, 10)
-    rows = []
-    for i in range(300):
-        arrival = base_t + dt.timedelta(seconds=rnd.randint(0, 4 * 3600))
-        delay = rnd.choice([0, 5, 30, 600, 1200, 2400, 7200])
-        event = arrival - dt.timedelta(seconds=delay)
-        rows.append((event if i % 50 else None, arrival))
-    alerts = spark.createDataFrame(rows, "event_time timestamp, arrival_time timestamp")
-    got = {(r.window_start, r.alerts, r.late_alerts) for r in late_drops(alerts).collect()}
-
-    epoch = dt.datetime(1970, 1, 1)
-    def micros(t):
-        return int((t - epoch).total_seconds() * 1_000_000)
-    batches = {}
-    for ev, ar in rows:
-        if ev is not None:
-            batches.setdefault(micros(ar) // 60_000_000, []).append(ev)
-    seen_max, per_window = None, {}
-    for b in sorted(batches):
-        wm = None if seen_max is None else seen_max - 15 * 60_000_000
-        for ev in batches[b]:
-            start = micros(ev) - micros(ev) % (15 * 60_000_000)
-            end = start + 15 * 60_000_000
-            n, late = per_window.get(start, (0, 0))
-            per_window[start] = (n + 1, late + (wm is not None and end <= wm))
-        top = max(micros(ev) for ev in batches[b])
-        seen_max = top if seen_max is None else max(seen_max, top)
-    expected = {(epoch + dt.timedelta(microseconds=s), n, late) for s, (n, late) in per_window.items()}
-    assert got == expected

@@ -79,8 +79,8 @@ def test_no_python_in_the_hot_path(spark):
 SINGLE_PASS = ["decode_sensor_messages", "enrich_readings", "summarize_alerts", "alerts_per_car",
                "window_alert_share", "trip_sessions", "reading_gaps", "alert_streaks",
                "rolling_car_speed_average", "dedup_readings", "duplicate_event_report",
-               "heavy_hitter_cars", "late_alert_drops", "summarize_alerts_distinct_events",
-               "sender_quality_report"]
+               "heavy_hitter_cars", "summarize_alerts_distinct_events",
+               "sender_quality_report", "daily_car_mileage", "message_flow_audit", "alert_threshold_sweep"]
 
 
 def test_jobs_read_the_topic_once(spark):
@@ -98,7 +98,9 @@ def test_jobs_read_the_topic_once(spark):
         "dedup_readings": quality.dedup_readings,
         "duplicate_event_report": quality.duplicate_event_report,
         "heavy_hitter_cars": quality.heavy_hitter_cars,
-        "late_alert_drops": incremental.late_alert_drops,
+        "daily_car_mileage": sequences.daily_car_mileage,
+        "message_flow_audit": quality.message_flow_audit,
+        "alert_threshold_sweep": reports.alert_threshold_sweep,
         "summarize_alerts_distinct_events": window_reports.summarize_alerts_distinct_events,
         "sender_quality_report": quality.sender_quality_report,
     }

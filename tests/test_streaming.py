@@ -10,6 +10,7 @@ from fleetlens import schemas
 from fleetlens.functions.decode import decode_messages
 from fleetlens.functions.encode import encode_rows
 from fleetlens.operators.enrich import enrich_with_fleet, streaming_fleet
+from fleetlens.operators.windows import dropped_as_late, summarize_alerts
 from fleetlens.plans import base, pipeline
 from fleetlens.session import new_run_dir
 from fleetlens.sources.fleet_versions import load_fleet_version, publish_fleet_version, versions
@@ -91,6 +92,16 @@ def test_late_alerts_per_output_mode(spark, mode, expected):
     assert got == expected
 
 
+def test_late_alerts_are_those_that_the_stream_left_out(spark):
+    alerts = [t for batch in late_data_batches() for t in batch if t is not None]
+    rows = spark.createDataFrame([(t, 100, 3, 3000, "Black") for t in alerts],
+                                 "event_time timestamp, speed int, gear int, rpm int, color_name string")
+    everything = summarize_alerts(rows)
+    in_time = everything.where("num_of_rows <> 1").withColumn("num_of_rows", F.col("num_of_rows") - 1)
+    got = {r.window_start.strftime("%H:%M"): (r.alerts, r.late_alerts) for r in dropped_as_late(everything, in_time).collect()}
+    assert got == {"10:00": (3, 1), "10:15": (1, 1), "11:00": (2, 1)}
+
+
 def test_replay_starts_from_given_offsets(spark):
     d = data_dir("sf0.001")
     offsets = {0: 100, 2: 50}
