@@ -10,7 +10,9 @@ from __future__ import annotations
 
 import bisect
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache, partial
 
@@ -18,39 +20,70 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from fleetlens.llm.common import field, packed, stored
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 RANK_BUCKETS = 64
-KNOWN_WORDS = 500_000
+KNOWN_WORDS, KNOWN_PIECES = 400_000, 600_000
+
+# Bytes that are no visible Latin-1 letter are written as the letters from 256 on, in order.
+BYTE_LETTERS = {byte: 256 + n for n, byte in enumerate([*range(33), *range(127, 161), 173])}
+# Lower-case words of Latin letters, digits and symbols, but for "<", with which special tokens start.
+PLAIN = re.compile("[!-;=-~\u00a1-\u024f\u2010-\u2027\u2030-\u205e\u20a0-\u20bf]+").fullmatch
+# The tokenizer's own pieces of such words: endings, runs of letters, single digits, runs of symbols.
+LETTER, DIGIT = "a-zA-Z\u00aa\u00b5\u00ba\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f", "0-9\u00b2\u00b3\u00b9\u00bc-\u00be"
+PIECES_OF_WORD = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{LETTER}]+|[{DIGIT}]|[^{LETTER}{DIGIT}]+").findall
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
 SLOTS = "length long, first_rank long, next_rank long, first_sequence long, offset long"
 
 
-class WordIds:
+class PieceIds(dict):
+    """Token ids of the tokenizer's pieces, as little-endian 32-bit bytes, looked up once each."""
+
+    def __init__(self, model: Model):
+        self.model = model
+
+    def __missing__(self, piece: str) -> bytes:
+        # The model reads bytes written as letters.
+        written = piece if piece.isascii() else piece.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = self[piece] = array("I", [token.id for token in self.model.tokenize(written)]).tobytes()
+        return ids
+
+
+class WordIds(dict):
     """Token ids of white-space separated words, as little-endian 32-bit bytes.
 
     The vocabulary never joins text across white space, so a text's ids are its
-    words' ids in a row, and a word seen before need not be tokenised again.
+    words' ids in a row.  Inside a word it never joins letters, digits and symbols, so a new word's ids are those of its
+    pieces, most of which are known.  Words with other than ``PLAIN`` characters are left to the tokenizer as they are.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[bytes, bytes] = {}
-
-    def learn(self, texts: list[list[bytes]]) -> None:
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        new = list(set().union(*texts).difference(self.known))
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, found):
-            self.known[word] = b"".join([i.to_bytes(4, "little") for i in encoding.ids])
+        self.pieces = PieceIds(self.tokenizer.model)
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode(errors="replace")
+        lower = text.lower()
+        if PLAIN(lower):
+            ids = b"".join(map(self.pieces.__getitem__, PIECES_OF_WORD(lower)))
+        else:
+            ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self[word] = ids
+        return ids
 
     def of(self, text: list[bytes]) -> bytes:
-        return b"".join(map(self.known.__getitem__, text))
+        return b"".join(map(self.__getitem__, text))
+
+    def forget(self) -> None:
+        """Keep the memory bounded; what is forgotten is found again."""
+        for known, most in ((self, KNOWN_WORDS), (self.pieces, KNOWN_PIECES)):
+            if len(known) > most:
+                known.clear()
 
 
 @lru_cache(maxsize=2)
@@ -65,7 +98,7 @@ def cut_pieces(batches: Iterator[pd.DataFrame], path: str, tokens: int, keep_ids
         for at in range(0, len(batch), 500):
             part = batch.iloc[at:at + 500]
             texts = [bytes(t).split() for t in part["text"]]
-            ids_of.learn(texts)
+            ids_of.forget()
             rows = []
             for doc_id, text in zip(part["doc_id"], texts):
                 ids = ids_of.of(text) + end
