@@ -54,11 +54,6 @@ def runs(tokens: Column, size: int) -> Column:
             .otherwise(F.array().cast("array<bigint>")))
 
 
-def shingles(text: Column, size: int) -> Column:
-    """Hashes of all runs of ``size`` words of a text."""
-    return bound(words(text), lambda tokens: runs(tokens, size))
-
-
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared scratch folder and read it back.
 

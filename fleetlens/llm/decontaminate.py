@@ -16,17 +16,23 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import field, packed, shingles, shipped_if_small, stored
+from fleetlens.llm.common import bound, field, packed, runs, shipped_if_small, stored, words
 
 SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 MISS_CHANCE = 1e-9
 
 
-def shingle_sets(table: DataFrame, key: str, name: str) -> DataFrame:
-    """Per row of ``table``: its key as ``name`` and its distinct shingle hashes, case ignored."""
-    return packed(table).select(field(key).alias(name), F.array_distinct(
-        shingles(F.lower(field("text")), SHINGLE_WORDS)).alias("found"))
+def shingle_set(sizes: list[int]) -> Column:
+    """The distinct hashes of a text's runs of so many words, case ignored."""
+    return F.array_distinct(bound(words(F.lower(field("text"))), lambda tokens: F.concat(
+        *[runs(tokens, size) for size in sizes])))
+
+
+def short_sizes(items: DataFrame) -> list[int]:
+    """The lengths below ``SHINGLE_WORDS`` that items have; such an item is one run of its own length."""
+    sizes = packed(items).select(F.size(words(field("text"))).alias("size")).where(f"size between 1 and {SHINGLE_WORDS - 1}")
+    return [r["size"] for r in sizes.distinct().collect()]
 
 
 def sketch_size(items: Column, containment: float, miss: float) -> Column:
@@ -44,24 +50,25 @@ def find_items(docs: DataFrame, items: DataFrame, containment: float = MIN_CONTA
                miss: float = MISS_CHANCE) -> DataFrame:
     """Pairs (doc_id, item_id) where the document holds at least ``containment`` of the item.
 
-    Texts under five words match only as a whole.  Null and blank texts match
+    An item under five words is looked for as a run of its own length.  Null and blank texts match
     nothing.  Repeated rows count once, rows without an id never.
     """
-    known = (shingle_sets(items, "item_id", "item_id").where("item_id is not null and size(found) > 0")
+    sizes = [SHINGLE_WORDS, *short_sizes(items)]
+    known = (packed(items).select(field("item_id").alias("item_id"), shingle_set([SHINGLE_WORDS]).alias("found")).where("item_id is not null and size(found) > 0")
              .withColumn("n_shingles", F.size("found")).distinct())
     known = stored(known, "benchmark-shingles")
     sketch = stored(known.select("item_id", F.explode(F.slice(
         F.sort_array("found"), F.lit(1), sketch_size(F.col("n_shingles"), containment, miss))).alias("shingle")),
         "benchmark-sketch")
-    texts = shingle_sets(docs, "doc_id", "doc_id").where("doc_id is not null")
+    texts = packed(docs).select(field("doc_id").alias("doc_id"), shingle_set(sizes).alias("found")).where(
+        "doc_id is not null")
     near = (texts.select("doc_id", F.explode_outer("found").alias("shingle"))
             .join(shipped_if_small(sketch), "shingle").select("doc_id", "item_id").distinct())
     near = stored(near, "benchmark-candidates")
     held = F.size(F.array_intersect(F.col("d.found"), F.col("i.found")))
     suspects = packed(docs).join(
         shipped_if_small(near.withColumnRenamed("doc_id", "near_id")), field("doc_id") == F.col("near_id"))
-    suspects = suspects.select("near_id", "item_id",
-                               shingles(F.lower(field("text")), SHINGLE_WORDS).alias("found"))
+    suspects = suspects.select("near_id", "item_id", shingle_set(sizes).alias("found"))
     return (suspects.alias("d").join(shipped_if_small(known, 20_000).alias("i"), "item_id")
             .select(F.col("near_id").alias("doc_id"), "item_id", F.col("n_shingles").cast("long").alias("n_shingles"),
                     held.cast("long").alias("n_found"))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from fleetlens.llm.common import field, packed, shipped_if_small, stored
 
 CALLS = "array<struct<id string, name string, arguments string>>"
-PARAMETERS = "struct<properties map<string, struct<type string>>, required array<string>>"
+PARAMETERS = ("struct<properties map<string, struct<type string, enum array<string>>>, required array<string>, "
+              "additionalProperties string>")
 REFERENCE = r'"\$result"\s*:\s*"([^"]*)"'
 
 # JSON Schema type: the SQL types that its values have when parsed.
@@ -63,7 +64,10 @@ def steps(calls: DataFrame) -> DataFrame:
 
 
 def problems(arguments: Column, known: Column, parameters: Column) -> Column:
-    """What is wrong with a call's arguments under its tool's schema, as a sorted list; empty when nothing is."""
+    """What is wrong with a call's arguments under its tool's schema, as a sorted list; empty when nothing is.
+
+    Further arguments are faults only where the schema rules them out.  Inside objects and arrays nothing is checked.
+    """
     given = F.try_parse_json(arguments).try_cast("map<string, variant>")
     types = F.transform_values(given, lambda _, v: F.schema_of_variant(v))
     missing = F.transform(F.filter(F.coalesce(parameters["required"], F.array().cast("array<string>")),
@@ -77,13 +81,18 @@ def problems(arguments: Column, known: Column, parameters: Column) -> Column:
                 & ~entry["value"].startswith("OBJECT<`$result`") & ~entry["value"].startswith("OBJECT<$result"))
 
     entries = F.map_entries(types)
-    unknown = F.transform(F.filter(entries, lambda e: ~F.coalesce(F.map_contains_key(
+    closed = F.coalesce(parameters["additionalProperties"] == "false", F.lit(False))
+    unknown = F.transform(F.filter(entries, lambda e: closed & ~F.coalesce(F.map_contains_key(
         parameters["properties"], e["key"]), F.lit(False))), lambda e: F.concat(F.lit("unknown "), e["key"]))
+    texts = F.map_entries(F.transform_values(given, lambda _, v: v.try_cast("string")))
+    unlisted = F.transform(F.filter(texts, lambda e: F.coalesce(
+        ~F.array_contains(parameters["properties"][e["key"]]["enum"], e["value"]) & ~e["value"].startswith('{"$result"'),
+        F.lit(False))), lambda e: F.concat(F.lit("value of "), e["key"]))
     wrong = F.transform(F.filter(entries, lambda e: F.coalesce(wrong_type(e), F.lit(False))),
                         lambda e: F.concat(F.lit("type of "), e["key"]))
     return (F.when(known.isNull(), F.array(F.lit("unknown tool")))
             .when(given.isNull(), F.array(F.lit("arguments are no JSON object")))
-            .otherwise(F.sort_array(F.concat(missing, unknown, wrong))))
+            .otherwise(F.sort_array(F.concat(missing, unknown, wrong, unlisted))))
 
 
 def linked_calls(messages: DataFrame, tools: DataFrame) -> DataFrame:

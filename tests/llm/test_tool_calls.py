@@ -3,9 +3,11 @@ import json
 from fleetlens.llm import tool_calls as t
 
 # Made-up tool schemas and chat turns for these tests.
-TOOLS = [("search", json.dumps({"type": "object", "required": ["query"], "properties": {
+TOOLS = [("search", json.dumps({"type": "object", "required": ["query"], "additionalProperties": False, "properties": {
     "query": {"type": "string"}, "limit": {"type": "integer"}, "share": {"type": "number"}, "tags": {"type": "array"},
-    "near": {"type": "object"}, "exact": {"type": "boolean"}}})), ("now", '{"type": "object"}'), ("odd", None)]
+    "near": {"type": "object"}, "exact": {"type": "boolean"}}})), ("now", '{"type": "object"}'), ("odd", None),
+    ("book", json.dumps({"properties": {"seat": {"enum": ["aisle", "window"]}, "row": {"type": "integer", "enum": [1, 2]}},
+                         "additionalProperties": {"type": "string"}}))]
 SCHEMA = "conv_id long, turn int, role string, text string, tool_calls string, tool_call_id string, row string, step string"
 
 
@@ -51,3 +53,11 @@ def test_arguments_are_checked(spark):
     assert got[1, None].problems == ["unknown tool"]
     assert all(json.loads(r.json) for r in got.values())
     assert run(spark, [(1, 0, "user", "x", None, None)]) == {}
+
+
+def test_schemas_may_allow_further_arguments_and_list_values(spark):
+    got = run(spark, [(1, 0, "assistant", None, call(
+        ("a", "book", {"seat": "window", "row": 2, "note": "late"}), ("b", "book", {"seat": "roof", "row": 3}),
+        ("c", "book", {"seat": {"$result": "a"}}), ("d", "now", {"zone": "UTC"})), None)])
+    assert {k: r.problems for (_, k), r in got.items()} == {
+        "a": [], "b": ["value of row", "value of seat"], "c": [], "d": []}
