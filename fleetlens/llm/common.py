@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.session import new_run_dir
@@ -68,3 +69,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def shipped_if_small(table: DataFrame, most: int = BROADCAST_ROWS) -> DataFrame:
     """Broadcast a stored table when a count shows that it is small, else leave it to the join."""
     return F.broadcast(table) if table.count() <= most else table
+
+
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Delete each query's shuffle files when it ends, not when the session happens to collect garbage."""
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, None)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(setting)
+        else:
+            spark.conf.set(setting, before)

@@ -1,15 +1,19 @@
-"""Katz back-off language model over words: training and scoring as joins of n-gram tables.
+"""Katz back-off language model over words: trained and scored where all n-grams of a middle word meet.
 
 A word's probability after the two words before it comes from the counts of the three together, discounted
 after Good-Turing, where they were seen; otherwise from the last two alone, and then from the word alone,
 each time with a back-off weight that makes the probabilities after each context sum to one exactly.
 All words never seen in training count as one more word, which has the share of tokens seen once.
 
-The logarithm of a text's probability is a sum over its words, pairs and triples: each known one adds
-what it changes in the value of the shorter one, and each known context adds its back-off weight.  So
-texts meet a single table of values by one key per n-gram.  Training is partitioned by the hash of a triple's
-middle word, scoring by that of the n-gram, one partition after the other, which bounds the disk that shuffles hold.
-Each partition reads the texts once.
+Three passes over the texts:
+
+1. how many words, pairs and triples have each small count, for the discounts, and which words are very frequent;
+2. the pairs' counts, with the count of their second word;
+3. every three words in a row go to a bucket of their middle word, with that word's pairs.  All else that
+   their value needs is counted there.  A very frequent middle word is spread over several buckets by the word
+   before it.  The buckets are worked off in some rounds, which bounds the disk that the shuffle holds.
+
+Words travel as 64-bit hashes, many to a row.
 """
 
 from __future__ import annotations
@@ -25,16 +29,24 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetlens.llm.common import field, packed, stored
+from fleetlens.llm.common import field, packed, shuffles_removed, stored
 
 END, START = 0, 1       # codes of the end of a text and of its start; two starts stand before each text
-PARTITIONS = 4
+ROUNDS = 4
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
-TEXTS = 200             # texts whose n-grams one task counts at a time, at most 256
+BUCKET_TOKENS = 400_000     # tokens that meet in one task, on average
+CHUNK = 1_000_000           # tokens that a task reads before it deals them out
+TOKEN_BYTES = 6
 
-COUNTS = "pair long, context long, word long, n long"
-TEXT_GRAMS = "doc_id long, gram long, is_word boolean, n long"
+FACTOR, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
+
+GRAMS = "bucket long, words long, gram binary, n binary"
+SPREAD = "words long, n long, types long, tokens long, hot long"
+PAIRS = "bucket long, context binary, word binary, n binary"
+COUNTED_PAIRS = PAIRS + ", word_n binary"
+TRIPLES = "bucket long, doc_id binary, held_out binary, before binary, context binary, word binary"
+SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
 def codes(text: bytes) -> np.ndarray:
@@ -42,74 +54,143 @@ def codes(text: bytes) -> np.ndarray:
     return np.array([START, START, *map(xxhash.xxh3_64_intdigest, text.lower().split()), END], np.uint64)
 
 
-def turned(code: np.ndarray, bits: int) -> np.ndarray:
-    return code << np.uint64(bits) | code >> np.uint64(64 - bits)
-
-
-def triples(found: list[np.ndarray]) -> tuple[np.ndarray, ...]:
-    """Key of the two words before, the last of them, and the word, for every word and end."""
-    code = np.concatenate(found)
-    before, context, word = code[:-2], code[1:-1], code[2:]
-    real = word != START
-    before, context, word = before[real], context[real], word[real]
-    return before ^ turned(context, 1), context, word
-
-
-def count_triples(batches: Iterator[pd.DataFrame], part: int, parts: int) -> Iterator[pd.DataFrame]:
-    """Triples with counts for some texts together, of one partition of the middle word."""
-    for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            pair, context, word = triples([codes(bytes(t)) for t in batch["text"].iloc[at:at + TEXTS]])
-            own = context % np.uint64(parts) == part
-            pair, context, word = pair[own], context[own], word[own]
-            _, first, n = np.unique(turned(pair, 21) ^ turned(word, 1), return_index=True, return_counts=True)
-            yield pd.DataFrame({"pair": pair[first].view(np.int64), "context": context[first].view(np.int64),
-                                "word": word[first].view(np.int64), "n": n})
-
-
-def grams_in(batches: Iterator[pd.DataFrame], part: int, parts: int) -> Iterator[pd.DataFrame]:
-    """Keys of each text's words, pairs and triples with counts, of one partition of the key.
-
-    The pair of starts is among them.  It stands for the start as a context.
-    """
+def gram(*words: np.ndarray) -> np.ndarray:
+    """One key for several words in this order."""
+    key = np.zeros(len(words[0]), np.uint64)
+    for word in words:
+        key = (key ^ word) * FACTOR
+        key ^= key >> SHIFT
+    return key
+
+
+def triples(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[np.ndarray, ...]]:
+    """Every word and end with its document's id and mark and the two words before, many texts at a time."""
+    def joined_up(texts: list) -> Iterator[tuple[np.ndarray, ...]]:
+        code = np.concatenate([t[2] for t in texts])
+        real = np.flatnonzero(code[2:] != START)
+        lengths = [len(t[2]) - 2 for t in texts]
+        doc_id = np.repeat(np.array([t[0] for t in texts], np.int64), lengths)
+        held_out = np.repeat(np.array([t[1] for t in texts], bool), lengths)
+        for at in range(0, len(real), CHUNK):
+            own = real[at:at + CHUNK]
+            yield doc_id[at:at + CHUNK], held_out[at:at + CHUNK], code[own], code[own + 1], code[own + 2]
+
+    texts, size = [], 0
     for batch in batches:
-        for at in range(0, len(batch), TEXTS):
-            piece = batch.iloc[at:at + TEXTS]
-            found = [codes(bytes(t)) for t in piece["text"]]
-            pair, _, word = triples(found)
-            text = np.repeat(np.arange(len(found), dtype=np.uint64), [len(f) - 2 for f in found])
-            starts = np.full(len(found), START ^ START << 1, np.uint64)
-            gram = np.concatenate([turned(word, 1), starts, pair_keys(found), turned(pair, 21) ^ turned(word, 1)])
-            text = np.concatenate([text, np.arange(len(found), dtype=np.uint64), text, text])
-            is_word = np.arange(len(gram)) < len(word)
-            own = gram.view(np.int64) % parts == part
-            gram, text, is_word = gram[own], text[own], is_word[own]
-            # Text by text, so that neighbouring rows compress well.  Grams that agree in these leading bits
-            # may mix and then come out in several rows, whose counts add up all the same.
-            order = np.argsort(text << np.uint64(56) | gram >> np.uint64(8))
-            gram, text, is_word = gram[order], text[order], is_word[order]
-            new = np.ones(len(gram), bool)
-            new[1:] = (gram[1:] != gram[:-1]) | (text[1:] != text[:-1])
-            first = np.flatnonzero(new)
-            yield pd.DataFrame({"doc_id": piece["doc_id"].to_numpy()[text[first].astype(int)],
-                                "gram": gram[first].view(np.int64), "is_word": is_word[first],
-                                "n": np.diff(np.append(first, len(gram)))})
-
-
-def pair_keys(found: list[np.ndarray]) -> np.ndarray:
-    """Keys of every word and end with the word before it."""
-    code = np.concatenate(found)
-    return (code[1:-1] ^ turned(code[2:], 1))[code[2:] != START]
-
-
-def turn(code: Column, bits: int) -> Column:
-    return F.shiftleft(code, bits).bitwiseOR(F.shiftrightunsigned(code, 64 - bits))
-
-
-def key(word: str, before: Column | None = None) -> Column:
-    """Key of a word, alone or after others, the same as in :func:`grams_in`."""
-    alone = turn(F.col(word), 1)
-    return (alone if before is None else before.bitwiseXOR(alone)).alias("gram")
+        for doc_id, held_out, text in zip(batch["doc_id"], batch["held_out"], batch["text"]):
+            texts.append((doc_id, held_out, codes(bytes(text))))
+            size += len(texts[-1][2])
+            if size >= CHUNK:
+                yield from joined_up(texts)
+                texts, size = [], 0
+    if texts:
+        yield from joined_up(texts)
+
+
+def dealt(bucket: np.ndarray, **columns: np.ndarray) -> pd.DataFrame:
+    """One row per bucket, with its values of each column as bytes."""
+    order = np.argsort(bucket, kind="stable")
+    bucket = bucket[order]
+    starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+    ends = [*starts[1:], len(bucket)]
+    rows = {"bucket": bucket[starts]}
+    for name, values in columns.items():
+        values = values[order]
+        rows[name] = [values[a:b].tobytes() for a, b in zip(starts, ends)]
+    return pd.DataFrame(rows)
+
+
+def gathered(rows: pd.DataFrame, name: str, kind: type = np.uint64) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name]), kind)
+
+
+def places(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where ``wanted`` stand in the sorted ``keys``, and whether they do."""
+    if not len(keys):
+        return np.zeros(len(wanted), int), np.zeros(len(wanted), bool)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return at, keys[at] == wanted
+
+
+def values_at(values: np.ndarray, at: np.ndarray, known: np.ndarray, otherwise: float | np.ndarray) -> np.ndarray:
+    return np.where(known, values[at], otherwise) if len(values) else np.broadcast_to(otherwise, len(at))
+
+
+class Frequent:
+    """Words that would fill much of a bucket alone, with their counts and the buckets they are spread over."""
+
+    def __init__(self, counts: dict[int, int], limit: int):
+        self.word = np.array(sorted(counts), np.uint64)
+        self.n = np.array([counts[w] for w in sorted(counts)], np.int64)
+        self.limit = limit
+
+    def count(self, word: np.ndarray, otherwise: np.ndarray) -> np.ndarray:
+        return values_at(self.n, *places(self.word, word), otherwise)
+
+    def shares(self, word: np.ndarray) -> np.ndarray:
+        return (self.count(word, np.int64(1)) // self.limit + 1).astype(np.uint64)
+
+
+def bucket_of(key: np.ndarray, buckets: int) -> np.ndarray:
+    return (key % np.uint64(buckets)).astype(np.int64)
+
+
+def deal_grams(batches: Iterator[pd.DataFrame], buckets: int) -> Iterator[pd.DataFrame]:
+    """Keys and counts of words, pairs and triples."""
+    for _, _, before, context, word in triples(batches):
+        for words, key in enumerate([word, gram(context, word), gram(before, context, word)], 1):
+            key, n = np.unique(key, return_counts=True)
+            yield dealt(bucket_of(key, buckets), gram=key, n=n).assign(words=words)[["bucket", "words", "gram", "n"]]
+
+
+def count_of_counts(rows: pd.DataFrame, limit: int) -> pd.DataFrame:
+    """How many n-grams have each small count, larger ones together; frequent words have rows of their own."""
+    found = []
+    for words, own in rows.groupby("words"):
+        key, at = np.unique(gathered(own, "gram"), return_inverse=True)
+        n = np.bincount(at, gathered(own, "n", np.int64)).astype(np.int64)
+        often = (n >= limit) & (words == 1)
+        small = np.minimum(n[~often], DISCOUNT_UP_TO + 2)
+        types, tokens = np.bincount(small), np.bincount(small, n[~often]).astype(np.int64)
+        found += [(words, c, types[c], tokens[c], None) for c in np.flatnonzero(types)]
+        found += [(words, DISCOUNT_UP_TO + 2, 1, c, w) for w, c in zip(key[often].view(np.int64), n[often])]
+    return pd.DataFrame(found, columns=["words", "n", "types", "tokens", "hot"]).astype({"hot": "Int64"})
+
+
+def deal_pairs(batches: Iterator[pd.DataFrame], buckets: int, frequent: Frequent) -> Iterator[pd.DataFrame]:
+    """Pairs with counts by their second word, or by both words where the count of the second is known."""
+    for _, _, _, context, word in triples(batches):
+        key, first, n = np.unique(gram(context, word), return_index=True, return_counts=True)
+        context, word = context[first], word[first]
+        meet = np.where(places(frequent.word, word)[1], key, gram(word))
+        yield dealt(bucket_of(meet, buckets), context=context, word=word, n=n)
+
+
+def count_pairs(rows: pd.DataFrame, buckets: int, frequent: Frequent) -> pd.DataFrame:
+    """Each pair's count and that of its second word, dealt to all buckets of the first one."""
+    context, word = gathered(rows, "context"), gathered(rows, "word")
+    _, first, at = np.unique(gram(context, word), return_index=True, return_inverse=True)
+    n = np.bincount(at, gathered(rows, "n", np.int64)).astype(np.int64)
+    context, word = context[first], word[first]
+    _, at = np.unique(word, return_inverse=True)
+    word_n = frequent.count(word, np.bincount(at, n).astype(np.int64)[at])
+    shares = frequent.shares(context)
+    own = np.repeat(np.arange(len(context)), shares.astype(int))
+    share = (np.arange(len(own)) - np.repeat(np.cumsum(shares) - shares, shares.astype(int)).astype(int)).astype(np.uint64)
+    return dealt(bucket_of(gram(context[own], share), buckets), context=context[own], word=word[own], n=n[own],
+                 word_n=word_n[own])
+
+
+def deal_triples(batches: Iterator[pd.DataFrame], buckets: int, frequent: Frequent, turn: int,
+                 rounds: int) -> Iterator[pd.DataFrame]:
+    """All words with the two before them, for one round's buckets."""
+    for doc_id, held_out, before, context, word in triples(batches):
+        # What follows the start is known from its pairs, so these need not meet.
+        share = gram(np.where(context == START, word, before)) % frequent.shares(context)
+        bucket = bucket_of(gram(context, share), buckets)
+        own = bucket % rounds == turn
+        yield dealt(bucket[own], doc_id=doc_id[own], held_out=held_out[own], before=before[own], context=context[own],
+                    word=word[own])
 
 
 def discounts(counts: dict[int, int]) -> dict[int, float]:
@@ -127,90 +208,119 @@ def discounts(counts: dict[int, int]) -> dict[int, float]:
     return found
 
 
-def discounted(n: Column, factors: dict[int, float]) -> Column:
-    value = n.cast("double")
+def backed_off(n: np.ndarray, shorter: np.ndarray, context: np.ndarray,
+               factors: dict[int, float]) -> tuple[np.ndarray, np.ndarray]:
+    """The chances of n-grams after their contexts, and the logarithms of the contexts' back-off weights.
+
+    ``shorter`` is the chance of the word after a context that is one word shorter.  Known n-grams leave the rest
+    of a context's words at least the mass of one more token.
+    """
+    kept = n.astype(float)
     for r, factor in factors.items():
-        value = F.when(n == r, r * factor).otherwise(value)
-    return value
+        kept[n == r] = r * factor
+    followed, mass, covered = (np.bincount(context, v) for v in (n, kept, shorter))
+    scale = np.minimum(1 / followed, followed / (followed + 1) / mass)
+    return kept * scale[context], np.log10((1 - mass * scale) / (1 - covered))
+
+
+class Model:
+    """What a bucket needs to know of the whole corpus."""
 
+    def __init__(self, counts: list[Counter], types: int, tokens: int, ends: int):
+        self.types, self.tokens, self.ends = types, tokens, ends
+        # One unseen word holds the mass of the words seen once; all others shrink alike.
+        self.unseen = (counts[0][1] + 1) / (tokens + 2)
+        self.of_pairs, self.of_triples = discounts(counts[1]), discounts(counts[2])
 
-def histogram(tables: list[DataFrame]) -> Counter:
-    """How many n-grams have each small count."""
-    return sum((Counter({r["n"]: r["count"] for r in t.where(F.col("n") <= DISCOUNT_UP_TO + 1).groupBy("n").count()
-                         .collect()}) for t in tables), Counter())
+    def chance(self, n: np.ndarray) -> np.ndarray:
+        return np.where(n > 0, n / max(1, self.tokens) * (1 - self.unseen), self.unseen)
 
 
-def backed_off(known: DataFrame, context: str, factors: dict[int, float]) -> tuple[DataFrame, DataFrame]:
-    """The chances of n-grams after their contexts, and the contexts' back-off weights.
+def score_bucket(pairs: pd.DataFrame, found: pd.DataFrame, model: Model) -> pd.DataFrame:
+    """Per document, the sums over its words that stand in this bucket.
 
-    ``known`` has the counts ``n`` and, as ``shorter``, the chance of the word after a context that is one word
-    shorter.  Known n-grams leave the rest of a context's words at least the mass of one more token.
+    A word's own value is added where it is the middle one; as the last one it adds what the words before it change.
     """
-    kept = discounted(F.col("n"), factors)
-    sums = known.groupBy(context).agg(F.sum("n").alias("followed"), F.sum(kept).alias("kept"),
-                                      F.sum("shorter").alias("covered"))
-    scale = F.least(1 / F.col("followed"), 1 / (F.col("followed") + 1) * F.col("followed") / F.col("kept"))
-    weights = stored(sums.select(context, scale.alias("scale"), F.log10(
-        (1 - F.col("kept") * scale) / (1 - F.col("covered"))).alias("back_off")), "back-off-weights")
-    chances = known.join(weights, context).withColumn("chance", kept * F.col("scale")).withColumn(
-        "value", F.log10("chance") - F.col("back_off") - F.log10("shorter"))
-    return chances, weights
-
-
-def scored(docs: DataFrame, held_out: Column, partitions: int = PARTITIONS) -> DataFrame:
+    context, word = gathered(pairs, "context"), gathered(pairs, "word")
+    pair_key, first = np.unique(gram(context, word), return_index=True)
+    context, word = context[first], word[first]
+    n, single = gathered(pairs, "n", np.int64)[first], model.chance(gathered(pairs, "word_n", np.int64)[first])
+    contexts, at = np.unique(context, return_inverse=True)
+    context_n = np.bincount(at, n)
+    after_one, weight_one = backed_off(n, single, at, model.of_pairs)
+
+    doc_id, held_out = gathered(found, "doc_id", np.int64), gathered(found, "held_out", bool)
+    one, two, three = (gathered(found, c) for c in ("before", "context", "word"))
+    context_at, context_known = places(contexts, two)
+    pair_at, pair_known = places(pair_key, gram(two, three))
+    score = values_at(np.log10(after_one / single), pair_at, pair_known,
+                      values_at(weight_one, context_at, context_known, 0.0))
+
+    # Triples of the training texts.  Two starts are followed by what one start is followed by.
+    key, before = gram(one, two, three), gram(one, two)
+    trained, start = np.flatnonzero(~held_out & (two != START)), np.flatnonzero(context == START)
+    starts = np.full(len(start), START, np.uint64)
+    triple_key, first, triple_n = np.unique(key[trained], return_index=True, return_counts=True)
+    triple_key = np.concatenate([triple_key, gram(starts, starts, word[start])])
+    triple_n = np.concatenate([triple_n, n[start]])
+    shorter = after_one[np.concatenate([pair_at[trained[first]], start])]
+    befores, at = np.unique(np.concatenate([before[trained[first]], gram(starts, starts)]), return_inverse=True)
+    after_two, weight_two = backed_off(triple_n, shorter, at, model.of_triples)
+    order = np.argsort(triple_key)
+    score = score + values_at(np.log10(after_two / shorter)[order], *places(triple_key[order], key),
+                              values_at(weight_two, *places(befores, before), 0.0))
+
+    n_known, base, n_tokens = np.zeros(len(score)), np.zeros(len(score)), np.zeros(len(score))
+    for own, count in [(two != START, values_at(context_n, context_at, context_known, 0)),
+                       (three == END, np.full(len(score), model.ends))]:
+        n_tokens += own
+        n_known += own & (count > 0)
+        base += own * np.log10((count + 1) / (model.tokens + model.types + 1))
+        score = score + own * np.log10(model.chance(count))
+    docs, at = np.unique(doc_id, return_inverse=True)
+    return pd.DataFrame({"doc_id": docs, "n_tokens": np.bincount(at, n_tokens).astype(np.int64),
+                         "n_known": np.bincount(at, n_known).astype(np.int64),
+                         "base_score": np.bincount(at, base), "score": np.bincount(at, score)})
+
+
+def scored(docs: DataFrame, held_out: Column, rounds: int = ROUNDS, bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
     """Per document: doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score.
 
     ``held_out`` marks, by ``doc_id``, the documents that the counts leave out.  Null text is empty and has the end
-    token alone.  Rows that repeat an id are scored as one text of all their tokens.
+    token alone.  Rows that repeat an id are scored as one text of all their tokens.  Rows without an id are left out.
     """
     texts = packed(docs).select(field("doc_id").cast("long").alias("doc_id"),
                                 F.coalesce(field("text"), F.lit("")).cast("binary").alias("text"))
-    texts = texts.where("doc_id is not null")
-
-    # Sorted, because equal neighbours compress well.
-    counted = [stored(texts.where(~held_out).mapInPandas(partial(count_triples, part=part, parts=partitions), COUNTS)
-                      .groupBy("pair", "context", "word").agg(F.sum("n").alias("n"))
-                      .sortWithinPartitions("context", "word"), "triple-counts") for part in range(partitions)]
-    pairs = [stored(c.groupBy("context", "word").agg(F.sum("n").alias("n")), "pair-counts") for c in counted]
-    # Every word is followed by one other or the end, and every text has one start and one end.
-    single = stored(reduce(DataFrame.union, pairs).groupBy(F.when(F.col("context") == START, END).otherwise(
-        F.col("context")).cast("long").alias("word")).agg(F.sum("n").alias("n")), "word-counts")
-    size = single.agg(F.count("*").alias("types"), F.coalesce(F.sum("n"), F.lit(0)).alias("tokens")).first()
-    # One unseen word holds the mass of the words seen once; all others shrink alike.
-    unseen = (histogram([single])[1] + 1) / (size["tokens"] + 2)
-    chance = F.col("n") / max(1, size["tokens"]) * (1 - unseen)
-    of_pairs, of_triples = discounts(histogram(pairs)), discounts(histogram(counted))
-
-    no_count = F.lit(None).cast("long").alias("c")
-    values = [single.select(key("word"), F.col("n").alias("c"), F.log10(chance).alias("value"))]
-    for triple, pair in zip(counted, pairs):
-        known, after_one = backed_off(pair.join(single.select("word", chance.alias("shorter")), "word"), "context", of_pairs)
-        known = stored(known.select("context", "word", "chance", "value"), "pair-chances")
-        longer, after_two = backed_off(triple.join(known.select("context", "word", F.col("chance").alias("shorter")),
-                                                   ["context", "word"]), "pair", of_triples)
-        of_context = F.when(F.col("context") == START, F.lit(START ^ START << 1).cast("long")).otherwise(
-            turn(F.col("context"), 1))
-        values.append(stored(
-            known.select(key("word", F.col("context")), no_count, "value")
-            .union(after_one.select(of_context, no_count, "back_off"))
-            .union(after_two.select("pair", no_count, "back_off"))
-            .union(longer.select(key("word", turn(F.col("pair"), 21)), no_count, "value")), "gram-values"))
-    values = reduce(DataFrame.union, values)
-
-    base = F.log10((F.coalesce("c", F.lit(0)) + 1) / (size["tokens"] + size["types"] + 1))
-    sums = []
-    for part in range(partitions):
-        # A gram has one row here, so its hash table is dealt evenly, whatever the texts repeat.
-        own = (values.where(F.pmod("gram", F.lit(partitions)) == part).groupBy("gram")
-               .agg(F.max("c").alias("c"), F.sum("value").alias("value")))
-        met = (texts.mapInPandas(partial(grams_in, part=part, parts=partitions), TEXT_GRAMS)
-               .join(own.hint("shuffle_hash"), "gram", "left").where(F.col("is_word") | F.col("value").isNotNull()))
-        sums.append(stored(met.groupBy("doc_id").agg(
-            F.sum(F.when(F.col("is_word"), F.col("n")).otherwise(0)).alias("n_tokens"),
-            F.sum(F.when(F.col("is_word") & (F.col("c") > 0), F.col("n")).otherwise(0)).alias("n_known"),
-            F.sum(F.when(F.col("is_word"), F.col("n") * base).otherwise(0.0)).alias("base_score"),
-            F.sum(F.col("n") * F.coalesce("value", F.lit(math.log10(unseen)))).alias("score")), "text-scores"))
+    texts = texts.where("doc_id is not null").withColumn("held_out", held_out)
+    training = texts.where("not held_out")
+    size = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count_if(~F.col("held_out"))).first()
+    buckets, limit = size[0] // (TOKEN_BYTES * bucket_tokens) + 1, max(1, bucket_tokens // 2)
+
+    with shuffles_removed(docs.sparkSession):
+        spread = (training.mapInPandas(partial(deal_grams, buckets=buckets), GRAMS).groupBy("bucket")
+                  .applyInPandas(lambda rows: count_of_counts(rows, limit), SPREAD)
+                  .groupBy("words", "n", "hot").agg(F.sum("types").alias("types"), F.sum("tokens").alias("tokens")).collect())
+        counts = [Counter(), Counter(), Counter()]
+        for r in spread:
+            counts[r["words"] - 1][r["n"]] += r["types"]
+        single = [r for r in spread if r["words"] == 1]
+        model = Model(counts, sum(r["types"] for r in single), sum(r["tokens"] for r in single), size[1])
+        often = {r["hot"] % 2**64: r["tokens"] for r in single if r["hot"] is not None}
+        if END in often:
+            often[START] = often[END]
+        frequent = Frequent(often, limit)
+
+        pairs = stored(training.mapInPandas(partial(deal_pairs, buckets=buckets, frequent=frequent), PAIRS).groupBy("bucket")
+                       .applyInPandas(lambda rows: count_pairs(rows, buckets, frequent), COUNTED_PAIRS), "pair-counts")
+        sums = []
+        for turn in range(rounds):
+            found = texts.mapInPandas(partial(deal_triples, buckets=buckets, frequent=frequent, turn=turn, rounds=rounds),
+                                      TRIPLES)
+            own = pairs.where(F.col("bucket") % rounds == turn)
+            values = own.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInPandas(
+                lambda known, met: score_bucket(known, met, model), SCORES)
+            sums.append(stored(values.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in values.columns[1:]]), "text-scores"))
     total = reduce(DataFrame.union, sums)
     return (total.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in total.columns[1:]])
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
-                    F.lit(size["tokens"]).cast("long").alias("train_tokens"), "base_score", "score"))
+                    F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"))

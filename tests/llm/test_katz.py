@@ -41,8 +41,9 @@ class Plain:
         return self.after(context[1:], word) * (1 - sum(known.values()) * scale) / rest
 
 
-@pytest.mark.parametrize("partitions", [1, 3])
-def test_scores_equal_a_plain_model_that_sums_to_one(spark, partitions):
+@pytest.mark.parametrize("rounds, bucket_tokens", [(1, k.BUCKET_TOKENS), (3, 40)])
+def test_scores_equal_a_plain_model_that_sums_to_one(spark, rounds, bucket_tokens):
+    """With small buckets, many words are frequent enough to be spread over several."""
     rng = random.Random(9)
     texts = [None, "", " \n", "É é A a", *[sentence(rng, rng.randrange(1, 60)) for _ in range(80)],
              *["ka loen mi ru " * 9] * 4, "never seen ka LOEN mi"]
@@ -51,7 +52,7 @@ def test_scores_equal_a_plain_model_that_sums_to_one(spark, partitions):
     model = Plain([t for i, t in enumerate(tokens) if i % 7 != 5])
     for context in [("<start>", "<start>"), ("<start>", b"ka"), (b"ka", b"loen"), (b"never", b"ka"), tuple(tokens[10][:2])]:
         assert math.isclose(sum(model.after(context, w) for w in [*model.single, "<unseen>"]), 1, rel_tol=1e-9)
-    rows = {r.doc_id: r for r in k.scored(docs, F.col("doc_id") % 7 == 5, partitions).collect()}
+    rows = {r.doc_id: r for r in k.scored(docs, F.col("doc_id") % 7 == 5, rounds, bucket_tokens).collect()}
     assert len(rows) == len(texts)
     for i, t in enumerate(tokens):
         r = rows[i]
