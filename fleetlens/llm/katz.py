@@ -36,7 +36,7 @@ ROUNDS = 4
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
 BUCKET_TOKENS = 400_000     # tokens that meet in one task, on average
-CHUNK = 1_000_000           # tokens that a task reads before it deals them out
+CHUNK = 250_000             # tokens that a task reads before it deals them out
 TOKEN_BYTES = 6
 
 FACTOR, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
