@@ -36,7 +36,7 @@ ROUNDS = 4
 DISCOUNT_UP_TO = 5      # larger counts are taken as they are
 
 BUCKET_TOKENS = 400_000     # tokens that meet in one task, on average
-CHUNK = 250_000             # tokens that a task reads before it deals them out
+CHUNK = 400_000             # tokens that a task reads before it deals them out
 TOKEN_BYTES = 6
 
 FACTOR, SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(29)
@@ -46,6 +46,7 @@ SPREAD = "words long, n long, types long, tokens long, hot long"
 PAIRS = "bucket long, context binary, word binary, n binary"
 COUNTED_PAIRS = PAIRS + ", word_n binary"
 TRIPLES = "bucket long, doc_id binary, held_out binary, before binary, context binary, word binary"
+PARTIAL_SCORES = "block long, doc_id binary, n_tokens binary, n_known binary, base_score binary, score binary"
 SCORES = "doc_id long, n_tokens long, n_known long, base_score double, score double"
 
 
@@ -236,8 +237,22 @@ class Model:
         return np.where(n > 0, n / max(1, self.tokens) * (1 - self.unseen), self.unseen)
 
 
-def score_bucket(pairs: pd.DataFrame, found: pd.DataFrame, model: Model) -> pd.DataFrame:
-    """Per document, the sums over its words that stand in this bucket.
+def sums_by_document(doc_id: np.ndarray, n_tokens: np.ndarray, n_known: np.ndarray, base_score: np.ndarray,
+                     score: np.ndarray) -> dict[str, np.ndarray]:
+    docs, at = np.unique(doc_id, return_inverse=True)
+    return {"doc_id": docs, "n_tokens": np.bincount(at, n_tokens).astype(np.int64),
+            "n_known": np.bincount(at, n_known).astype(np.int64),
+            "base_score": np.bincount(at, base_score), "score": np.bincount(at, score)}
+
+
+def sum_scores(rows: pd.DataFrame) -> pd.DataFrame:
+    """Sums per document over all buckets that its words stand in."""
+    return pd.DataFrame(sums_by_document(*[gathered(rows, c, np.int64) for c in ("doc_id", "n_tokens", "n_known")],
+                                         *[gathered(rows, c, np.float64) for c in ("base_score", "score")]))
+
+
+def score_bucket(pairs: pd.DataFrame, found: pd.DataFrame, model: Model, blocks: int) -> pd.DataFrame:
+    """Per document, the sums over its words that stand in this bucket, dealt to blocks of documents.
 
     A word's own value is added where it is the middle one; as the last one it adds what the words before it change.
     """
@@ -277,10 +292,9 @@ def score_bucket(pairs: pd.DataFrame, found: pd.DataFrame, model: Model) -> pd.D
         n_known += own & (count > 0)
         base += own * np.log10((count + 1) / (model.tokens + model.types + 1))
         score = score + own * np.log10(model.chance(count))
-    docs, at = np.unique(doc_id, return_inverse=True)
-    return pd.DataFrame({"doc_id": docs, "n_tokens": np.bincount(at, n_tokens).astype(np.int64),
-                         "n_known": np.bincount(at, n_known).astype(np.int64),
-                         "base_score": np.bincount(at, base), "score": np.bincount(at, score)})
+    sums = sums_by_document(doc_id, n_tokens, n_known, base, score)
+    block = bucket_of(gram(sums["doc_id"].view(np.uint64)), blocks)
+    return dealt(block, **sums).rename(columns={"bucket": "block"})
 
 
 def scored(docs: DataFrame, held_out: Column, rounds: int = ROUNDS, bucket_tokens: int = BUCKET_TOKENS) -> DataFrame:
@@ -318,8 +332,8 @@ def scored(docs: DataFrame, held_out: Column, rounds: int = ROUNDS, bucket_token
                                       TRIPLES)
             own = pairs.where(F.col("bucket") % rounds == turn)
             values = own.groupBy("bucket").cogroup(found.groupBy("bucket")).applyInPandas(
-                lambda known, met: score_bucket(known, met, model), SCORES)
-            sums.append(stored(values.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in values.columns[1:]]), "text-scores"))
+                lambda known, met: score_bucket(known, met, model, buckets // rounds + 1), PARTIAL_SCORES)
+            sums.append(stored(values.groupBy("block").applyInPandas(sum_scores, SCORES), "text-scores"))
     total = reduce(DataFrame.union, sums)
     return (total.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in total.columns[1:]])
             .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
