@@ -23,6 +23,7 @@ from fleetlens.llm.pairs import Joined, blocks, components, whole_cells
 EDITS = 2
 MIN_CHARS = 20  # shorter lines must be equal
 CELL_ROWS = 500
+SHIPPED_IDS = 1_000_000  # single hashes, up to so many of which are shipped to every executor
 NO_CHARACTER = "\ud800"  # half a surrogate pair, which no text holds
 
 
@@ -133,13 +134,17 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
     """
     lines = lines_of(docs)
     long = lines.where(F.col("n_chars") >= min_chars)
-    keyed = long.select("line_id", "line", F.posexplode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias(
-        "place", "key")).select("line_id", "line", "key", (F.col("place") <= edits).alias("own_segment"))
+    keyed = long.select("line_id", F.posexplode(match_keys(F.col("line"), F.col("n_chars"), edits)).alias(
+        "place", "key")).select("line_id", "key", (F.col("place") <= edits).alias("own_segment"))
     shared = stored(keyed.groupBy("key").agg(F.min("line_id").alias("low"), F.max("line_id").alias("high"),
                                              F.max("own_segment").alias("found"))
                     .where("found and low <> high").select("key"), "shared-segments")
-    members = stored(keyed.join(shipped_if_small(shared, 1_000_000), "key").groupBy("key", "line_id").agg(
-        F.max("own_segment").alias("own_segment"), F.first("line").alias("line")), "segment-members")
+    # A line has a dozen keys and can be long, so only ids meet the keys; the texts of the lines found follow once each.
+    members = stored(keyed.join(shipped_if_small(shared, SHIPPED_IDS), "key").groupBy("key", "line_id").agg(
+        F.max("own_segment").alias("own_segment")), "segment-members")
+    found = stored(members.select("line_id").distinct(), "lines-found")
+    texts = stored(long.select("line_id", "line").join(shipped_if_small(found, SHIPPED_IDS), "line_id", "left_semi")
+                   .dropDuplicates(["line_id"]), "texts-found")
 
     cell = ["key", "cell_a", "cell_b"]
 
@@ -149,7 +154,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHA
                 yield pd.DataFrame(found, columns=["a", "b"])
 
     # Most cells have two or three lines, too few for a call of their own from Spark.
-    links = (blocks(members, "key", "line_id", CELL_ROWS).repartition(*cell).sortWithinPartitions(*cell)
+    links = (blocks(members, "key", "line_id", CELL_ROWS).join(texts, "line_id").repartition(*cell).sortWithinPartitions(*cell)
              .mapInPandas(link, "a long, b long"))
     linked = shipped_if_small(stored(components(links), "line-classes"))
     placed = lines.select("line_id", "doc_id", "line_no").join(linked, F.col("line_id") == linked["id"], "left")

@@ -68,3 +68,20 @@ def test_classes_equal_brute_force(spark, monkeypatch, cell):
 def test_empty_table(spark):
     docs = documents(spark, [(1, "a")]).limit(0)
     assert m.repeated_lines(docs).count() == 0 and m.without_repeated_lines(docs).count() == 0
+
+
+def test_texts_do_not_travel_with_each_key(spark, monkeypatch):
+    """Also where too many keys are shared to be shipped to every executor."""
+    steps = {}
+
+    def noted(df, purpose):
+        steps[purpose] = df.columns
+        return keep(df, purpose)
+
+    keep = m.stored
+    monkeypatch.setattr(m, "stored", noted)
+    monkeypatch.setattr(m, "SHIPPED_IDS", 0, raising=False)
+    line = "ka loen mi ru te kaben dor"
+    rows = m.repeated_lines(documents(spark, [(1, line), (2, line + "s"), (3, "something else entirely")])).collect()
+    assert {r.doc_id: r.first_doc_id for r in rows} == {1: 1, 2: 1, 3: 3}
+    assert [step for step, columns in steps.items() if {"key", "line"} <= set(columns)] == []
