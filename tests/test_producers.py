@@ -5,6 +5,7 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlens.operators.generate import generate_cars, generate_readings
 from fleetlens.plans import producers
@@ -89,3 +90,9 @@ def test_failed_build_keeps_the_stored_dimension(spark, tmp_path):
     with pytest.raises(Exception, match="null value"):
         dimensions.build_car_colors(spark, path, [(1, "Black"), (2, None)])
     assert VersionedTable(path).read(spark).count() == before
+
+
+def test_readings_of_many_ticks_spread_over_tasks(spark):
+    cars = spark.range(200).withColumnRenamed("id", "car_id")
+    per_task = generate_readings(cars, 5000).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in per_task) == 1_000_000 and len(per_task) >= 3
