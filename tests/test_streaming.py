@@ -267,3 +267,16 @@ def test_display_prints_every_window_sorted_and_uncut(spark, capsys):
     assert [row[0].strip() for row in printed[1:]] == [str(row[0]) for row in expected]
     last = display.shown(spark).where("arrival_date = '2024-03-02'").orderBy("position").drop("arrival_date", "position")
     assert rows_of_spark(last) == expected
+
+
+def test_tasks_grow_in_number_with_the_topic(spark, tmp_path):
+    rows = spark.range(20_000).selectExpr("0 AS topic_partition", "id AS topic_offset", "timestamp_seconds(id) AS arrival_time",
+                                          "sha2(string(id), 256) AS payload")
+    rows.coalesce(1).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    cores = spark.sparkContext.defaultParallelism
+    assert export_topic(spark, str(tmp_path)).min_partitions == cores
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        assert export_topic(spark, str(tmp_path)).min_partitions > 2 * cores
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
