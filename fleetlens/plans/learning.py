@@ -14,32 +14,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlens.functions.rules import MAX_RPM
-from fleetlens.operators.alerts import with_rule_flags
+from fleetlens.operators.rollups import fleet_rollup
 from fleetlens.plans import base
+from fleetlens.session import scratch_root
 
 PROFILE_FEATURES = ("mean_speed", "high_rpm_share", "alert_share", "overspeed_share")
 PROFILES = 4
 SEED = 42
 
 
-def car_features(enriched: DataFrame) -> DataFrame:
-    """Per car: mean speed, share of readings above the rpm limit, alert share
+def car_features(flagged: DataFrame, fleet: DataFrame) -> DataFrame:
+    """Per car of the fleet: mean speed, share of readings above the rpm limit, alert share
     and speeding share.  Cars with no non-null speed are left out."""
-    f = with_rule_flags(enriched)
-    n = F.count(F.lit(1))
-    agg = f.groupBy("car_id").agg(
-        F.avg("speed").alias("mean_speed"),
-        (F.count_if(F.col("rpm") > MAX_RPM) / n).alias("high_rpm_share"),
-        (F.count_if("is_alert") / n).alias("alert_share"),
-        (F.count_if("overspeed") / n).alias("overspeed_share"),
-        n.alias("readings"))
+    partial = {"n": F.count(F.lit(1)), "speeds": F.count("speed"), "speed_sum": F.sum("speed"),
+               "high_rpm": F.count_if(F.col("rpm") > MAX_RPM), "alerts": F.count_if("is_alert"),
+               "overspeeds": F.count_if("overspeed")}
+    n = F.sum("n")
+    agg = fleet_rollup(flagged, fleet, {}, partial, ["car_id"], [
+        F.try_divide(F.sum("speed_sum"), F.sum("speeds")).alias("mean_speed"),
+        (F.sum("high_rpm") / n).alias("high_rpm_share"),
+        (F.sum("alerts") / n).alias("alert_share"),
+        (F.sum("overspeeds") / n).alias("overspeed_share"),
+        n.alias("readings")])
     return agg.where(F.col("mean_speed").isNotNull())
 
 
 def cluster_driving_profiles(spark: SparkSession, data_dir: str, k: int = PROFILES) -> DataFrame:
     """Group cars into ``k`` driving profiles by k-means on standardised
-    per-car features; one row per car with its features and profile."""
-    feats = car_features(base.enriched(spark, data_dir))
+    per-car features; one row per car with its features and profile.
+
+    Fitting reads the features several times, so they are checkpointed to the shared folder and
+    the messages are decoded once.
+    """
+    scratch_root(spark)
+    feats = car_features(base.flagged(spark, data_dir), base.fleet(spark, data_dir)).checkpoint()
     model = Pipeline(stages=[
         VectorAssembler(inputCols=list(PROFILE_FEATURES), outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
