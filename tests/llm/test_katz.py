@@ -2,6 +2,8 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +73,21 @@ def test_words_and_pairs_seen_once_count(spark):
 
 def test_empty_table(spark):
     assert k.scored(documents(spark, [(1, "a")]).limit(0), F.lit(False)).count() == 0
+
+
+def test_no_bucket_fills_up_with_a_frequent_word_pair_or_triple():
+    """Neither with the places where it stands, nor with copies of all that follows it."""
+    rng = random.Random(4)
+    texts = [f"{sentence(rng, 20)} ka loen mi w{i} ka loen x{i} ka y{i}" for i in range(2000)]
+    docs = pd.DataFrame({"doc_id": range(2000), "held_out": False, "text": [t.encode() for t in texts]})
+    buckets, limit = 100, 500
+    _, _, before, context, word = next(k.triples(iter([docs])))
+    grams = np.concatenate([word, k.gram(context, word), k.gram(before, context, word)])
+    counts = {g: n for g, n in zip(*[v.tolist() for v in np.unique(grams, return_counts=True)]) if n >= limit}
+    frequent = k.Frequent(counts, limit)
+    met = pd.concat(k.deal_triples(iter([docs]), buckets, frequent, 0, 1)).groupby("bucket")["word"].sum().str.len() // 8
+    assert met.sum() == len(word) and met.max() < 8 * len(word) / buckets
+    model = k.Model([Counter({1: 1})] * 3, len(counts), len(word), 2000)
+    pairs = pd.concat(k.deal_pairs(iter([docs]), buckets, frequent)).groupby("bucket")
+    sent = pd.concat([k.count_pairs(rows, buckets, frequent, model) for _, rows in pairs]).dropna(subset="bucket")
+    assert sent["word"].str.len().sum() // 8 <= len(word)
