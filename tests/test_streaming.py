@@ -280,3 +280,16 @@ def test_tasks_grow_in_number_with_the_topic(spark, tmp_path):
         assert export_topic(spark, str(tmp_path)).min_partitions > 2 * cores
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+def test_a_task_takes_only_a_part_of_a_split(spark, tmp_path):
+    """Messages of a compressed export take several times its room, so a whole split would be much for one task."""
+    rows = spark.range(40_000).selectExpr("0 AS topic_partition", "id AS topic_offset", "timestamp_seconds(id) AS arrival_time",
+                                          "sha2(string(id), 256) AS payload")
+    rows.coalesce(1).write.parquet(str(tmp_path / "sensor_messages.parquet"))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        splits = spark.read.parquet(str(tmp_path / "sensor_messages.parquet")).rdd.getNumPartitions()
+        assert export_topic(spark, str(tmp_path)).min_partitions >= 3 * splits > spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
