@@ -75,6 +75,45 @@ def test_empty_table(spark):
     assert k.scored(documents(spark, [(1, "a")]).limit(0), F.lit(False)).count() == 0
 
 
+def test_words_are_told_apart_whatever_their_length():
+    """Also by null bytes at their end, and from the marks of a text's start and end."""
+    rng = random.Random(7)
+    made_up = [bytes(rng.choice(b"aAb\0\x85\xc3\xa9 \t\n\v\f\r") for _ in range(n)) for n in range(90)]
+    texts = [b"", b" ", *made_up, *[b"x" * n + b" " + b"x" * n + b"\0" for n in range(20)]]
+    code, n = k.codes(texts)
+    plain = [w for t in texts for w in ["start", "start", *t.lower().split(), "end"]]
+    assert n.tolist() == [len(t.split()) for t in texts]
+    assert len(code) == len(plain) and len(set(plain)) == len(set(code.tolist())) == len(set(zip(plain, code.tolist())))
+
+
+def test_keys_that_differ_at_their_end_only_are_put_in_order():
+    key = np.random.default_rng(1).permutation(np.arange(5000, dtype=np.uint64)) // np.uint64(2)
+    assert (key[k.in_order(key)] == np.sort(key)).all()
+
+
+def test_a_large_bucket_is_scored_in_parts(monkeypatch):
+    """With the same sums, and never more than some words at a time."""
+    rng = random.Random(3)
+    docs = pd.DataFrame({"doc_id": range(300), "held_out": [i % 5 == 0 for i in range(300)],
+                         "text": [sentence(rng, 40).encode() for _ in range(300)]})
+    frequent, model = k.Frequent({}, 10**9), k.Model([Counter({1: 9, 2: 5, 3: 2})] * 3, 50, 12_000, 240)
+    follow = k.Followers(pd.DataFrame({c: [] for c in ("gram", "context", "n", "kept", "covered")}))
+    pairs = pd.concat([k.count_pairs(rows, 1, frequent, model) for rows in k.deal_pairs(iter([docs]), 1, frequent)])
+    found = pd.concat(k.deal_triples(iter([docs]), 1, frequent, 0, 1))
+    sizes, score_part = [], k.score_part
+
+    def sums():
+        scores = k.score_bucket(pairs, found, model, frequent, follow, 1)
+        return pd.DataFrame({c: k.gathered(scores, c, kind) for c, kind in
+                             (("doc_id", np.int64), ("n_tokens", np.int64), ("n_known", np.int64), ("score", float))})
+
+    whole = sums()
+    monkeypatch.setattr(k, "PART_TOKENS", 2000)
+    monkeypatch.setattr(k, "score_part", lambda known, met, *more: sizes.append(len(met[0])) or score_part(known, met, *more))
+    pd.testing.assert_frame_equal(whole.set_index("doc_id").sort_index(), sums().set_index("doc_id").sort_index())
+    assert len(sizes) > 3 and max(sizes) < sum(sizes) / 2
+
+
 def test_no_bucket_fills_up_with_a_frequent_word_pair_or_triple():
     """Neither with the places where it stands, nor with copies of all that follows it."""
     rng = random.Random(4)
